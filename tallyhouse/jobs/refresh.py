@@ -30,6 +30,9 @@ _STAGE_TABLES = {
 }
 STAGES = tuple(_STAGE_TABLES)
 
+# The report of each stage that was run, by the name of the stage.
+StageReports = dict[str, DataFrame]
+
 
 @dataclass(frozen=True)
 class FullRefresh:
@@ -44,15 +47,15 @@ class FullRefresh:
     warehouse: Warehouse
     rules: CleansingRules = DEFAULT_RULES
 
-    def run(self, run_time: datetime | None = None, until: str = STAGES[-1]) -> None:
+    def run(self, run_time: datetime | None = None, until: str = STAGES[-1]) -> StageReports:
         """Start from the feeds, whatever is stored, and stop after the stage ``until``."""
-        self._run_stages(0, until, run_time or datetime.now(UTC))
+        return self._run_stages(0, until, run_time or datetime.now(UTC))
 
-    def resume(self, until: str = STAGES[-1]) -> None:
+    def resume(self, until: str = STAGES[-1]) -> StageReports:
         """Continue the last run, with its run time, from its first unfinished stage."""
         run_time, finished = self._load_progress()
         is_done = [stage in finished and self._is_stored(stage) for stage in STAGES]
-        self._run_stages([*is_done, False].index(False), until, run_time)
+        return self._run_stages([*is_done, False].index(False), until, run_time)
 
     def summary(self) -> DataFrame:
         """The row count of each stored table, and its GMV where it has one."""
@@ -72,24 +75,22 @@ class FullRefresh:
         layers = [describe(*table) for stage in STAGES[:-1] for table in _STAGE_TABLES[stage]]
         return union_all([*layers, marts])
 
-    def _run_stages(self, first: int, until: str, run_time: datetime) -> None:
+    def _run_stages(self, first: int, until: str, run_time: datetime) -> StageReports:
+        feeds, warehouse = (self.transactions_folder, self.merchants_folder), self.warehouse
+        jobs = {
+            "bronze": lambda: ingest(*feeds, warehouse, run_time),
+            "silver": lambda: cleanse(*self._read_stage("bronze"), warehouse, run_time, self.rules),
+            "gold": lambda: enrich(*self._read_stage("silver"), warehouse, run_time),
+            "marts": lambda: publish_marts(*self._read_stage("gold"), warehouse, self.rules),
+        }
         # Written first, so that tables left by an earlier run never pass for this run's.
         self._save_progress(run_time, STAGES[:first])
-        for index in range(first, STAGES.index(until) + 1):
-            self._run_stage(STAGES[index], run_time)
-            self._save_progress(run_time, STAGES[: index + 1])
-            logger.info("Stored the %s stage in %s", STAGES[index], self.warehouse.root)
-
-    def _run_stage(self, stage: str, run_time: datetime) -> None:
-        match stage:
-            case "bronze":
-                ingest(self.transactions_folder, self.merchants_folder, self.warehouse, run_time)
-            case "silver":
-                cleanse(*self._read_stage("bronze"), self.warehouse, run_time, self.rules)
-            case "gold":
-                enrich(*self._read_stage("silver"), self.warehouse, run_time)
-            case "marts":
-                publish_marts(*self._read_stage("gold"), self.warehouse, self.rules)
+        reports = {}
+        for stage in STAGES[first : STAGES.index(until) + 1]:
+            reports[stage] = jobs[stage]()
+            self._save_progress(run_time, (*STAGES[:first], *reports))
+            logger.info("Stored the %s stage in %s", stage, warehouse.root)
+        return reports
 
     def _read_stage(self, stage: str) -> list[DataFrame]:
         return [self.warehouse.read(*table) for table in _STAGE_TABLES[stage]]

@@ -1,8 +1,9 @@
 """Gold: each clean payment with its merchant's attributes and its time and amount features."""
 
 from datetime import datetime
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse import schemas
@@ -21,26 +22,29 @@ def with_merchant_attributes(
     return lookup_join(rows, dimension, ["merchant_id"], spread_by).fillna(MERCHANT_DEFAULTS)
 
 
-def with_features(payments: DataFrame) -> DataFrame:
-    """Add calendar parts in UTC, the time of day, the peak flag and the amount bucket."""
+@cache
+def _features() -> dict[str, Column]:
     date = times.utc_date("transaction_timestamp")
     hour = times.utc_hour("transaction_timestamp")
     segment = times.time_segment(hour)
-    return payments.withColumns(
-        {
-            "transaction_date": date,
-            "transaction_hour": hour,
-            "transaction_day_name": times.day_name(date),
-            "transaction_month": F.month(date),
-            "transaction_quarter": F.quarter(date),
-            "transaction_year": F.year(date),
-            "transaction_week_of_year": F.weekofyear(date),
-            "is_weekend": times.is_weekend(date),
-            "time_segment": segment,
-            "is_peak_hour": segment.isin(*PEAK_SEGMENTS),
-            "amount_bucket": band_label(F.col("amount"), AMOUNT_BUCKETS, OVERSIZE_BUCKET),
-        }
-    )
+    return {
+        "transaction_date": date,
+        "transaction_hour": hour,
+        "transaction_day_name": times.day_name(date),
+        "transaction_month": F.month(date),
+        "transaction_quarter": F.quarter(date),
+        "transaction_year": F.year(date),
+        "transaction_week_of_year": F.weekofyear(date),
+        "is_weekend": times.is_weekend(date),
+        "time_segment": segment,
+        "is_peak_hour": segment.isin(*PEAK_SEGMENTS),
+        "amount_bucket": band_label(F.col("amount"), AMOUNT_BUCKETS, OVERSIZE_BUCKET),
+    }
+
+
+def with_features(payments: DataFrame) -> DataFrame:
+    """Add calendar parts in UTC, the time of day, the peak flag and the amount bucket."""
+    return payments.withColumns(_features())
 
 
 def enrich_transactions(

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -49,9 +50,10 @@ def has_valid_amount(rules: CleansingRules = DEFAULT_RULES) -> Column:
     return (F.col("amount") > 0) & (F.col("amount") <= rules.max_amount)
 
 
-def standardize_transactions(bronze: DataFrame, rules: CleansingRules = DEFAULT_RULES) -> DataFrame:
-    """Give each row its silver names, values and types. Further columns pass through."""
-    values = {
+@lru_cache
+def _standard_values(rules: CleansingRules) -> dict[str, Column]:
+    # Building these takes hundreds of calls into the JVM, and streams ask again for every batch.
+    return {
         "transaction_currency": standard_currency("currency", rules),
         "transaction_timestamp": parse_time(F.col("transaction_timestamp"), rules.time_formats),
         "payment_method": standard_method("payment_method", rules),
@@ -59,8 +61,16 @@ def standardize_transactions(bronze: DataFrame, rules: CleansingRules = DEFAULT_
         "customer_city": title_case("city"),
         "device_type": standard_device("device_type", rules),
     }
-    typed = enforce_types(bronze, schemas.BRONZE_TRANSACTIONS)
-    return typed.withColumns(values).drop("currency", "city").fillna(TRANSACTION_DEFAULTS)
+
+
+def standardize_transactions(bronze: DataFrame, rules: CleansingRules = DEFAULT_RULES) -> DataFrame:
+    """Give each row its silver names, values and types. Further columns pass through."""
+    return (
+        enforce_types(bronze, schemas.BRONZE_TRANSACTIONS)
+        .withColumns(_standard_values(rules))
+        .drop("currency", "city")
+        .fillna(TRANSACTION_DEFAULTS)
+    )
 
 
 def valid_copies(bronze: DataFrame, rules: CleansingRules = DEFAULT_RULES) -> DataFrame:

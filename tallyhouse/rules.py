@@ -91,7 +91,7 @@ AMOUNT_BUCKETS = {
 OVERSIZE_BUCKET = "Above 1L"
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class CleansingRules:
     """The rules that a caller may replace, for example to accept a new spelling."""
 
@@ -106,5 +106,10 @@ class CleansingRules:
         """Every value that a cleaned payment method can have."""
         return (*self.payment_methods, OTHER_METHOD)
 
+    @property
+    def device_names(self) -> tuple[str, ...]:
+        """Every value that a cleaned device type can have."""
+        return (*self.devices, UNKNOWN_DEVICE)
+
 
 DEFAULT_RULES = CleansingRules()

@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 
 from tallyhouse.operators.skew import HOT_KEY_ROWS
 from tallyhouse.session import temporary_settings
+from tests.rows import write_awkward_landing
 
 
 @pytest.fixture(scope="session")
@@ -27,8 +28,13 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def data_root() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
+def data_dir() -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    return write_awkward_landing(tmp_path_factory.mktemp("awkward"))
 
 
 @pytest.fixture
