@@ -1,11 +1,13 @@
 """Rankings, growth and health of merchants. Payments are totalled before any join."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import gmv, percent, status_count, status_units, total_units
 from tallyhouse.functions.money import for_ranking, from_units
-from tallyhouse.functions.predicates import has_merchant, has_status, has_time
+from tallyhouse.functions.predicates import has_customer, has_merchant, has_status, has_time
 from tallyhouse.functions.times import utc_month
 from tallyhouse.operators.calendars import fill_gaps
 from tallyhouse.operators.joins import join_on, lookup_join
@@ -138,7 +140,6 @@ def dormant(payments: DataFrame, merchants: DataFrame, idle_days: int = 90) -> D
 def city_drill_down(gold: DataFrame) -> DataFrame:
     """Volume, GMV, refunds and reach by merchant city, category and tier, with subtotals."""
     levels = ["merchant_city", "merchant_category", "merchant_tier"]
-    depth = (len(levels) - F.bit_count(F.grouping_id())).alias("depth")
     # A merchant lies in one group per depth, so only the customers need a distinct count.
     per_merchant = gold.groupBy(*levels, "merchant_id").agg(
         F.count("*").alias("payments"),
@@ -146,13 +147,36 @@ def city_drill_down(gold: DataFrame) -> DataFrame:
         status_units(REFUNDED).alias("refunded_units"),
     )
     totals = per_merchant.rollup(levels).agg(
-        depth,
+        _depth(levels).alias("depth"),
         F.sum("payments").alias("payments"),
         from_units(F.sum("gmv_units")).alias("gmv"),
         from_units(F.sum("refunded_units")).alias("refunded_amount"),
         F.count("merchant_id").alias("unique_merchants"),
     )
-    customers = F.count_distinct("customer_id").alias("unique_customers")
-    reach = gold.rollup(levels).agg(depth, customers)
+    reach = _customers_by_level(gold, levels)
     measures = ["payments", "gmv", "refunded_amount", "unique_customers", "unique_merchants"]
     return join_on(totals, reach, ["depth", *levels]).select("depth", *levels, *measures)
+
+
+def _depth(levels: Sequence[str]) -> Column:
+    return len(levels) - F.bit_count(F.grouping_id())
+
+
+def _customers_by_level(gold: DataFrame, levels: Sequence[str]) -> DataFrame:
+    """Distinct customers at each depth of a rollup, without a copy of the payments per depth.
+
+    In a customer's sorted groups, the customer is new at a depth wherever the levels down to it
+    differ from the row before. Such marks simply add up.
+    """
+    in_order = Window.partitionBy("customer_id").orderBy(*levels)
+    is_new = [F.row_number().over(in_order) == 1]
+    for level in levels:
+        is_new.append(is_new[-1] | (F.col(level) != F.lag(level).over(in_order)))
+    visits = gold.where(has_customer()).select("customer_id", *levels).distinct()
+    marks = {f"is_new_{depth}": mark for depth, mark in enumerate(is_new)}
+    customers = F.get(F.array(*map(F.count_if, marks)), _depth(levels))
+    return (
+        visits.withColumns(marks)
+        .rollup(*levels)
+        .agg(_depth(levels).alias("depth"), customers.alias("unique_customers"))
+    )

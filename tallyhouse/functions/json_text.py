@@ -58,12 +58,16 @@ def other_fields(record: Column, known: Sequence[str] = ()) -> Column:
     """The fields of a parsed object that are not ``known``, each once with its last value."""
     rest = F.map_filter(record, lambda name, _: ~name.isin(*known)) if known else record
 
-    def first_of_each_name(entries: Column) -> Column:
-        return F.filter(
-            entries, lambda entry, at: F.array_position(entries["key"], entry["key"]) == at + 1
+    def last_of_each_name(fields: Column) -> Column:
+        names = F.reverse(F.map_keys(fields))
+        survivors = F.filter(
+            F.reverse(F.map_entries(fields)),
+            lambda entry, at: F.array_position(names, entry["key"]) == at + 1,
         )
+        has_repeats = F.size(F.array_distinct(F.map_keys(fields))) < F.size(fields)
+        return F.when(has_repeats, F.map_from_entries(survivors)).otherwise(fields)
 
-    return F.map_from_entries(_let(F.reverse(F.map_entries(rest)), first_of_each_name))
+    return _let(rest, last_of_each_name)
 
 
 def field_types(line: Column) -> Column:

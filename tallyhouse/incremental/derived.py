@@ -4,58 +4,36 @@ Version *n* of a derived table reflects version *n* of the payments. A refresh w
 versions that are missing, so it can be repeated, or resumed after a stop, at any time.
 """
 
-from collections.abc import Iterable
-from functools import reduce
-from itertools import pairwise
-from operator import or_
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import TOTAL_UNITS, from_units, to_units
 from tallyhouse.functions.predicates import has_status
-from tallyhouse.functions.times import DAY, utc_date
-from tallyhouse.operators.joins import lookup_join
 from tallyhouse.plans.gold import with_features
 from tallyhouse.plans.marts import daily_figures
 from tallyhouse.rules import PENDING, REFUNDED, SUCCESS
-from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.versioned import SIGN, VersionedTable
 
-_MAX_SCAN_RANGES = 16
 _MERCHANT_AMOUNTS = {"gmv": SUCCESS, "refunded_amount": REFUNDED, "pending_amount": PENDING}
 
 
 def refresh_daily_trend(trend: VersionedTable, payments: VersionedTable) -> None:
     """Recompute the days that changed payments left or entered. An emptied day is removed."""
     for version in range(trend.next_version(), payments.next_version()):
-        current = with_features(payments.read(version))
         if version == 0:
-            trend.create(daily_figures(current))
+            trend.create(daily_figures(with_features(payments.read(version))))
             continue
-        date = utc_date("transaction_timestamp").alias("transaction_date")
-        days = materialize(payments.changes(version).select(date).distinct())
-        # The calendar bounds this list, however many payments changed.
-        day_numbers = [row[0] for row in days.select(F.unix_date("transaction_date")).collect()]
-        nearby = current.where(_covering_ranges(day_numbers))
-        affected = lookup_join(nearby, days, ["transaction_date"], "transaction_id", "left_semi")
-        trend.put(daily_figures(affected), replacing=trend.lookup(days))
+        is_touched = _on_days_of(payments.changes(version))
+        affected = with_features(payments.read(version).where(is_touched))
+        trend.insert(daily_figures(affected), replacing=trend.read().where(is_touched))
 
 
-def _covering_ranges(day_numbers: Iterable[int | None]) -> Column:
-    """A few time ranges that cover the days, in a form that lets the scan skip the other files."""
-    time = F.col("transaction_timestamp")
-    days = sorted(day for day in day_numbers if day is not None)
-    gaps = [(day, following) for day, following in pairwise(days) if following > day + 1]
-    widest = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _MAX_SCAN_RANGES - 1])
-    firsts = days[:1] + [following for _, following in widest]
-    lasts = [day for day, _ in widest] + days[-1:]
-    ranges = [
-        (time >= F.timestamp_seconds(F.lit(first * DAY)))
-        & (time < F.timestamp_seconds(F.lit((last + 1) * DAY)))
-        for first, last in zip(firsts, lasts)
-    ]
-    return reduce(or_, ranges, time.isNull())
+def _on_days_of(rows: DataFrame) -> Column:
+    """A filter that the scan can use for the dates in ``rows``, which the calendar bounds."""
+    days = [day for (day,) in rows.select("transaction_date").distinct().collect()]
+    listed = ", ".join(f"DATE '{day}'" for day in days if day)
+    on_listed_day = F.expr(f"transaction_date IN ({listed})") if listed else F.lit(False)
+    return on_listed_day | F.col("transaction_date").isNull() if None in days else on_listed_day
 
 
 def refresh_merchant_totals(totals: VersionedTable, payments: VersionedTable) -> None:
@@ -71,7 +49,7 @@ def refresh_merchant_totals(totals: VersionedTable, payments: VersionedTable) ->
             ),
         )
         if version > 0:
-            terms = terms.unionByName(totals.lookup(terms))
+            terms = terms.unionByName(totals.read(matching=terms))
         units = [f"{name}_units" for name in _MERCHANT_AMOUNTS]
         totals.put(
             terms.groupBy("merchant_id").agg(

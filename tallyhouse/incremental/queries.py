@@ -15,8 +15,8 @@ from tallyhouse.sources.versioned import VersionedTable
 from tallyhouse.sources.warehouse import Warehouse
 
 
-def _store_payments(spark: SparkSession, data_dir: str, by_time: bool = False) -> VersionedTable:
-    table = transactions.payments_table(spark, scratch_folder(spark, "payments"), by_time)
+def _store_payments(spark: SparkSession, data_dir: str, by_date: bool = False) -> VersionedTable:
+    table = transactions.payments_table(spark, scratch_folder(spark, "payments"), by_date)
     table.create(transactions.uncorrected(load_payments(spark, data_dir, through="device_type")))
     return table
 
@@ -34,12 +34,12 @@ def transactions_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored payments after merging settlements, refunds, corrections and missed payments."""
     table = _store_payments(spark, data_dir)
     transactions.apply_corrections(table, read_landed(spark, data_dir, "transaction_updates"))
-    return table.read()
+    return table.read().drop("transaction_date")
 
 
 def daily_trend_incremental(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
     """The stored daily trend after batches of corrections, each refreshing only its days."""
-    payments = _store_payments(spark, data_dir, by_time=True)
+    payments = _store_payments(spark, data_dir, by_date=True)
     trend = VersionedTable(spark, scratch_folder(spark, "trend"), ["transaction_date"])
     derived.refresh_daily_trend(trend, payments)
     updates = read_landed(spark, data_dir, "transaction_updates")

@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.json_text import field_types
 from tallyhouse.jobs.together import for_each_table
+from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.ordered import with_running_totals
 from tallyhouse.operators.shaping import union_all
 from tallyhouse.plans import bronze
 from tallyhouse.schemas import FEEDS
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import Warehouse
 
 
@@ -27,7 +29,7 @@ def ingest_leniently(
     def land(feed: str) -> DataFrame:
         parsed = bronze.parse_lines(feeds[feed])
         warehouse.replace("bronze", feed, bronze.records(parsed, FEEDS[feed], run_time))
-        return bronze.malformed_lines(_with_line_numbers(parsed)).select(
+        return _with_line_numbers(materialize(bronze.malformed_lines(parsed)), feeds[feed]).select(
             F.lit(feed).alias("feed"), "line_id", "file_name", "line_number", "line_text", "reason"
         )
 
@@ -35,17 +37,14 @@ def ingest_leniently(
     return warehouse.replace("quarantine", "feed_lines", union_all(set_aside.values()))
 
 
-def _with_line_numbers(parsed: DataFrame) -> DataFrame:
-    """Number the lines of each file. Only malformed lines take their text through the sort."""
-    slim = parsed.select(
-        "line_id",
-        "file_name",
-        "is_malformed",
-        F.when(F.col("is_malformed"), F.col("line_text")).alias("line_text"),
-        F.lit(1).alias("lines"),
+def _with_line_numbers(malformed: DataFrame, lines: DataFrame) -> DataFrame:
+    """Add each malformed line's place in its file. Only the ids of such files are sorted."""
+    broken_files = malformed.select("file_name").distinct()
+    places = lookup_join(lines, broken_files, ["file_name"], "line_id", "left_semi").select(
+        "file_name", "line_id", F.lit(1).alias("lines")
     )
-    numbered = with_running_totals(slim, ["file_name"], ["line_id"], ["lines"])
-    return numbered.withColumnRenamed("running_lines", "line_number")
+    numbers = with_running_totals(places, ["file_name"], ["line_id"], ["lines"])
+    return malformed.join(numbers.selectExpr("line_id", "running_lines AS line_number"), "line_id")
 
 
 def observed_fields(feed: str, lines: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse import schemas
 from tallyhouse.incremental.derived import refresh_daily_trend, refresh_merchant_totals
-from tallyhouse.incremental.transactions import apply_corrections
+from tallyhouse.incremental.transactions import apply_corrections, with_date
 from tallyhouse.operators.dedup import least_first
 from tallyhouse.operators.shaping import stamp_layer
 from tallyhouse.plans import bronze
@@ -64,7 +64,7 @@ def maintain_daily_trend(
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
         copies = valid_copies(batch, rules).select("transaction_id", *preference)
-        payments.merge(copies, least_first(preference))
+        payments.merge(with_date(copies), least_first(preference))
         refresh_daily_trend(trend, payments)
 
     return for_each_batch(landed, trend.folder, merge)

@@ -59,7 +59,7 @@ def _merge_outcomes(
     outcomes: VersionedTable, waiting: DataFrame, settlements: DataFrame, within_seconds: int
 ) -> None:
     if outcomes.next_version() > 0:
-        waiting = outcomes.lookup(settlements).select(waiting.columns).unionByName(waiting)
+        waiting = outcomes.read(matching=settlements).select(waiting.columns).unionByName(waiting)
     waiting = waiting.groupBy("transaction_id").agg(F.min("pending_since").alias("pending_since"))
     with cached(waiting):
         in_time = seconds_between("pending_since", "resolved_at").between(0, within_seconds)

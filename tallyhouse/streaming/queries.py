@@ -41,7 +41,7 @@ def stream_gold_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily trend mart after keeping it current as payments land."""
-    payments = payments_table(spark, scratch_folder(spark, "payments"), by_time=True)
+    payments = payments_table(spark, scratch_folder(spark, "payments"), by_date=True)
     trend = VersionedTable(spark, scratch_folder(spark, "trend"), ["transaction_date"])
     _replay_payments(
         spark, data_dir, lambda landed: layers.maintain_daily_trend(landed, payments, trend)

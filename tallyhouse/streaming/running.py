@@ -11,16 +11,23 @@ from tallyhouse.sources.scratch import scratch_folder
 
 StreamJob = Callable[..., DataStreamWriter | Sequence[DataStreamWriter]]
 
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def stream_settings(spark: SparkSession) -> dict[str, str]:
-    """The session settings that suit the jobs of this package."""
-    partitions = "spark.sql.shuffle.partitions"
-    return {
-        # State partitions are never coalesced. Unless their number is set, use one per core.
-        partitions: spark.conf.get(partitions, str(spark.sparkContext.defaultParallelism)),
+    """The settings that suit the jobs of this package, as far as the session leaves them open."""
+    preferred = {
+        # State partitions are never coalesced, and each has a cost in every batch.
+        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        # A day of events need not fit on the heap.
+        f"{_STATE_STORE}.providerClass": _ROCKSDB,
+        f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+        f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
         # No job waits for the watermark to emit a row, so a batch without data has no use.
         "spark.sql.streaming.noDataMicroBatches.enabled": "false",
     }
+    return {key: spark.conf.get(key, value) for key, value in preferred.items()}
 
 
 def drain(spark: SparkSession, *writers: DataStreamWriter) -> None:

@@ -16,7 +16,7 @@ from tests.rows import at, frame, gold_frame, merchant, payment
 
 @pytest.fixture
 def table(spark, tmp_path) -> VersionedTable:
-    return transactions.payments_table(spark, str(tmp_path / "payments"), by_time=True)
+    return transactions.payments_table(spark, str(tmp_path / "payments"), by_date=True)
 
 
 def test_a_load_that_stops_before_its_mark_is_repeated_safely(spark, awkward_dir, table, monkeypatch):

@@ -103,7 +103,7 @@ class TestVersionedTable:
         assert table.changes(2).isEmpty()
 
     def test_compaction_keeps_every_version_readable(self, table, rows):
-        table.put(rows(("a", 1)), replacing=rows(("a", 5), ("b", 5)))
+        table.insert(rows(("a", 1)), replacing=rows(("a", 5), ("b", 5)))
         table.put(rows(("c", 1)))
         table.put(rows(("c", 2)))
         table.put(rows(("b", 3)))
@@ -111,7 +111,8 @@ class TestVersionedTable:
         assert sorted_tuples(table.read()) == [("a", 1), ("b", 3), ("c", 2), (None, 5)]
         assert {Path(name).parent.name[-1] for name in table.read().inputFiles()} == {"3", "4"}
         assert sorted_tuples(table.read(1)) == [("a", 1), (None, 5)]
-        assert sorted_tuples(table.lookup(rows(("c", 0), (None, 0)))) == [("c", 2), (None, 5)]
+        wanted = rows(("c", 0), (None, 0))
+        assert sorted_tuples(table.read(matching=wanted)) == [("c", 2), (None, 5)]
 
     def test_an_interrupted_write_is_invisible_and_is_redone(self, spark, table, rows, tmp_path):
         torn = tmp_path / "changes" / "0000000001"
