@@ -9,7 +9,7 @@ from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.pagerank import bipartite_pagerank
 from tallyhouse.operators.similarity import one_edit_links, similar_sets
 from tallyhouse.rules import UNKNOWN_CITY, UNKNOWN_MERCHANT
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import keep_only_result, materialize
 
 
 def overlapping_audiences(
@@ -17,7 +17,10 @@ def overlapping_audiences(
 ) -> DataFrame:
     """Every pair of merchants that share at least ``min_similarity`` of their joint customers."""
     purchases = payments.where(is_purchase())
-    pairs = similar_sets(purchases, "merchant_id", "customer_id", min_similarity, min_audience)
+    pairs = keep_only_result(
+        payments.sparkSession,
+        lambda: similar_sets(purchases, "merchant_id", "customer_id", min_similarity, min_audience),
+    )
     return pairs.toDF("merchant_a", "merchant_b", "similarity")
 
 
@@ -57,5 +60,8 @@ def influence(payments: DataFrame) -> DataFrame:
         .groupBy("customer_id", "merchant_id")
         .agg(F.count("*").alias("weight"))
     )
-    scores = bipartite_pagerank(edges, ranked="merchant_id", other="customer_id")
+    scores = keep_only_result(
+        payments.sparkSession,
+        lambda: bipartite_pagerank(edges, ranked="merchant_id", other="customer_id"),
+    )
     return scores.withColumnRenamed("neighbors", "customers")

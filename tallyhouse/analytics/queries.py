@@ -104,6 +104,11 @@ def suspected_double_charges(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.double_charges(load_payments(spark, data_dir))
 
 
+def card_testing_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five or more payments of up to 50 by one customer, each within five minutes of the last."""
+    return risk.small_attempt_bursts(load_payments(spark, data_dir))
+
+
 def amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments of more than ten times their merchant's median amount."""
     return risk.outsized_amounts(load_payments(spark, data_dir, through="transaction_currency"))

@@ -1,8 +1,9 @@
-"""Single payments that need a second look: retries, double charges and outsized amounts."""
+"""Payments that need a second look: retries, double charges, bursts and outsized amounts."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.analytics.sessions import join_pieces, session_pieces, with_spend
 from tallyhouse.functions.predicates import (
     has_customer,
     has_merchant,
@@ -67,6 +68,17 @@ def double_charges(payments: DataFrame, within_seconds: int = 2 * MINUTE) -> Dat
     )
 
 
+def small_attempt_bursts(
+    payments: DataFrame,
+    max_amount: float = 50,
+    gap_seconds: int = 5 * MINUTE,
+    min_attempts: int = 5,
+) -> DataFrame:
+    """Quick series of tiny payments by one customer, the pattern of trying out stolen cards."""
+    pieces = session_pieces(payments.where(F.col("amount") <= max_amount), gap_seconds)
+    return with_spend(join_pieces(pieces, gap_seconds)).where(F.col("payments") >= min_attempts)
+
+
 def outsized_amounts(payments: DataFrame, min_group: int = 20, min_ratio: float = 10) -> DataFrame:
     """Payments of more than ``min_ratio`` times their merchant's median in the same currency."""
     keys = ["merchant_id", "transaction_currency"]

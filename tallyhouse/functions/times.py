@@ -19,7 +19,8 @@ _DAY_NAMES = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday"
 
 def _parse_exactly(text: Column, time_format: str) -> Column:
     # Checking the shape first spares the parser an exception for each row in another format.
-    shape = re.sub("[yMdHms]", "[0-9]", re.escape(time_format.replace("'", "")))
+    fields = re.escape(time_format.replace("'", "")).replace("yyyy", "(?!0000)yyyy")
+    shape = re.sub("[yMdHms]+", lambda field: f"[0-9]{{{len(field[0])}}}", fields)
     in_utc = F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit(f"{time_format}X"))
     return F.when(text.rlike(rf"\A{shape}\z"), in_utc)
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.incremental import derived, merchants, transactions
 from tallyhouse.operators.batching import range_ends, range_filters
 from tallyhouse.plans import bronze, gold, silver
-from tallyhouse.plans.inputs import load_merchants, load_payments
+from tallyhouse.plans.inputs import load_enriched_payments, load_merchants, load_payments
 from tallyhouse.schemas import MERCHANT_FEED
 from tallyhouse.sources.landing import read_landed, read_landed_lines
 from tallyhouse.sources.scratch import materialize, scratch_folder
@@ -55,6 +55,12 @@ def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return transactions.count_status_changes(load_payments(spark, data_dir), updates)
 
 
+def refund_turnaround(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each category's GMV is refunded later, and how many days later."""
+    updates = read_landed(spark, data_dir, "transaction_updates")
+    return transactions.later_refunds(load_enriched_payments(spark, data_dir), updates)
+
+
 def merchants_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored merchant dimension after merging inserts, changes and removals."""
     table = VersionedTable(spark, scratch_folder(spark, "merchants"), ["merchant_id"])

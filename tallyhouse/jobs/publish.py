@@ -54,9 +54,20 @@ def control_totals(marts: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(describe(name, mart) for name, mart in marts.items())
 
 
-def export_marts(spark: SparkSession, marts: Mapping[str, DataFrame], folder: str) -> None:
-    """Write each mart as CSV to ``<folder>/<name>``, replacing an earlier export."""
-    for_each_table(spark, marts, lambda name: write_csv(marts[name], f"{folder}/{name}"))
+def export_marts(
+    spark: SparkSession, marts: Mapping[str, DataFrame], folder: str
+) -> dict[str, DataFrame]:
+    """Replace the CSV export of the five marts in ``folder``, and return them as read back.
+
+    Marts that disagree on the number of transactions, as when one is left from an earlier
+    refresh, would give a dashboard that contradicts itself, so that is an error.
+    """
+    for_each_table(spark, MARTS, lambda name: write_csv(marts[name], f"{folder}/{name}"))
+    exported = read_exported_marts(spark, folder)
+    totals = dict(control_totals(exported).select("mart_name", "transactions").collect())
+    if len(set(totals.values())) > 1:
+        raise ValueError(f"The exported marts count different transactions: {totals}")
+    return exported
 
 
 def read_exported_marts(spark: SparkSession, folder: str) -> dict[str, DataFrame]:

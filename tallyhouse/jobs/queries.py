@@ -104,6 +104,5 @@ def full_refresh_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the five marts as CSV and return the merchants mart as it is read back."""
-    folder = scratch_folder(spark, "dashboard")
-    export_marts(spark, all_marts(materialize(load_enriched_payments(spark, data_dir))), folder)
-    return read_exported_marts(spark, folder)["merchants_mart"]
+    marts = all_marts(materialize(load_enriched_payments(spark, data_dir)))
+    return export_marts(spark, marts, scratch_folder(spark, "dashboard"))["merchants_mart"]

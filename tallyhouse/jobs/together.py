@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -15,7 +16,11 @@ def for_each_table(
 ) -> dict[str, Result]:
     """Call ``action`` on every name at once. All are tried before any failure is raised."""
     with ThreadPoolExecutor() as pool:
-        runs = {name: pool.submit(inheritable_thread_target(spark)(action), name) for name in names}
+        # Each thread takes over the caller's job group and scratch scope.
+        runs = {
+            name: pool.submit(copy_context().run, inheritable_thread_target(spark)(action), name)
+            for name in names
+        }
     failures = {name: run.exception() for name, run in runs.items() if run.exception()}
     if failures:
         raise ExceptionGroup(f"Failed tables: {', '.join(failures)}", list(failures.values()))

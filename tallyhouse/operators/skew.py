@@ -9,23 +9,25 @@ from tallyhouse.sources.scratch import materialize
 
 HOT_KEY_ROWS = "spark.tallyhouse.hotKeyRows"
 _DEFAULT_HOT_KEY_ROWS = 200_000
-_BUCKETS = 1 << 14
+_MIN_BUCKETS = 1 << 14
 _HOT_FACTOR = 4
 
 
 def split_hot_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
     """Divide ``rows`` into those of ordinary keys and those of hot keys, if there are any.
 
-    Keys are hashed into a fixed number of buckets. A bucket is hot if it has several times its
-    fair share of the rows and more than the session's ``spark.tallyhouse.hotKeyRows``. All rows
-    of a key end up on the same side, so the split changes no result.
+    Keys are hashed into buckets, a few per shuffle partition. A bucket is hot if it has several
+    times its fair share of the rows and more than the session's ``spark.tallyhouse.hotKeyRows``.
+    All rows of a key end up on the same side, so the split changes no result.
     """
+    settings = rows.sparkSession.conf
+    buckets = max(_MIN_BUCKETS, _HOT_FACTOR * int(settings.get("spark.sql.shuffle.partitions")))
+    floor = int(settings.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
+
     stored = materialize(rows)
-    bucket = F.pmod(F.xxhash64(*keys), F.lit(_BUCKETS))
-    floor = int(rows.sparkSession.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
-    sizes = stored.groupBy(bucket.alias("bucket")).count()
-    large = dict(sizes.where(F.col("count") > floor).collect())
-    fair_share = stored.count() / _BUCKETS if large else 0
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets))
+    large = dict(stored.groupBy(bucket).count().where(F.col("count") > floor).collect())
+    fair_share = stored.count() / buckets if large else 0
     hot = [number for number, size in large.items() if size > _HOT_FACTOR * fair_share]
     if not hot:
         return stored, None

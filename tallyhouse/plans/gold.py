@@ -1,8 +1,9 @@
 """Gold: each clean payment with its merchant's attributes and its time and amount features."""
 
 from datetime import datetime
-from functools import cache
+from functools import lru_cache
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,8 +23,9 @@ def with_merchant_attributes(
     return lookup_join(rows, dimension, ["merchant_id"], spread_by).fillna(MERCHANT_DEFAULTS)
 
 
-@cache
-def _features() -> dict[str, Column]:
+@lru_cache
+def _features(_application: SparkContext) -> dict[str, Column]:
+    """Built once per application, as it takes hundreds of JVM calls and every batch needs it."""
     date = times.utc_date("transaction_timestamp")
     hour = times.utc_hour("transaction_timestamp")
     segment = times.time_segment(hour)
@@ -44,7 +46,7 @@ def _features() -> dict[str, Column]:
 
 def with_features(payments: DataFrame) -> DataFrame:
     """Add calendar parts in UTC, the time of day, the peak flag and the amount bucket."""
-    return payments.withColumns(_features())
+    return payments.withColumns(_features(payments.sparkSession.sparkContext))
 
 
 def enrich_transactions(

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from datetime import datetime
 from functools import lru_cache
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -51,8 +52,8 @@ def has_valid_amount(rules: CleansingRules = DEFAULT_RULES) -> Column:
 
 
 @lru_cache
-def _standard_values(rules: CleansingRules) -> dict[str, Column]:
-    # Building these takes hundreds of calls into the JVM, and streams ask again for every batch.
+def _standard_values(_application: SparkContext, rules: CleansingRules) -> dict[str, Column]:
+    """Built once per application, as it takes hundreds of JVM calls and every batch needs it."""
     return {
         "transaction_currency": standard_currency("currency", rules),
         "transaction_timestamp": parse_time(F.col("transaction_timestamp"), rules.time_formats),
@@ -67,7 +68,7 @@ def standardize_transactions(bronze: DataFrame, rules: CleansingRules = DEFAULT_
     """Give each row its silver names, values and types. Further columns pass through."""
     return (
         enforce_types(bronze, schemas.BRONZE_TRANSACTIONS)
-        .withColumns(_standard_values(rules))
+        .withColumns(_standard_values(bronze.sparkSession.sparkContext, rules))
         .drop("currency", "city")
         .fillna(TRANSACTION_DEFAULTS)
     )

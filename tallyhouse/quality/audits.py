@@ -3,14 +3,27 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.measures import gmv, percent, total_units
+from tallyhouse.functions.measures import gmv, percent, status_units, total_units
 from tallyhouse.functions.money import from_units, to_units
-from tallyhouse.functions.predicates import has_time
+from tallyhouse.functions.predicates import (
+    has_category,
+    has_customer,
+    has_merchant,
+    has_status,
+    has_time,
+)
 from tallyhouse.functions.text import band_label
 from tallyhouse.functions.times import DAY, HOUR, WEEK, seconds_between, utc_date
 from tallyhouse.operators.joins import join_on, lookup_join
 from tallyhouse.plans.silver import has_valid_amount
-from tallyhouse.rules import DEFAULT_RULES, CleansingRules
+from tallyhouse.rules import (
+    DEFAULT_RULES,
+    MEASURED_STATUSES,
+    OTHER_METHOD,
+    SUCCESS,
+    UNKNOWN_DEVICE,
+    CleansingRules,
+)
 
 # Delay bands by inclusive upper bound in seconds.
 _DELAY_BANDS = {"hour": HOUR, "day": DAY, "week": WEEK}
@@ -94,3 +107,33 @@ def arrival_delays(transactions: DataFrame) -> DataFrame:
         percent(F.count("*"), source_total).alias("share_pct"),
         F.floor(F.max(delay)).alias("max_delay_seconds"),
     )
+
+
+def remaining_issues(gold: DataFrame, rules: CleansingRules = DEFAULT_RULES) -> DataFrame:
+    """For each source, the payments and the GMV with each flaw that cleansing lets through."""
+    issues = {
+        "no_customer": ~has_customer(),
+        "no_merchant": ~has_merchant(),
+        "no_category": ~has_category(),
+        "no_time": ~has_time(),
+        "time_after_landing": F.col("transaction_timestamp") > F.col("ingested_at"),
+        "unknown_currency": ~F.col("transaction_currency").isin(*rules.currencies).eqNullSafe(True),
+        "unknown_method": F.col("payment_method") == OTHER_METHOD,
+        "unknown_device": F.col("device_type") == UNKNOWN_DEVICE,
+        "other_status": ~has_status(*MEASURED_STATUSES),
+    }
+    combinations = (
+        gold.withColumns(issues)
+        .groupBy("data_source", *issues)
+        .agg(F.count("*").alias("rows"), status_units(SUCCESS).alias("units"))
+    )
+    affected = F.sum(F.when(F.col("applies"), F.col("rows")).otherwise(0))
+    return (
+        combinations.unpivot(["data_source", "rows", "units"], list(issues), "issue", "applies")
+        .groupBy("data_source", "issue")
+        .agg(
+            affected.alias("payments"),
+            percent(affected, F.sum("rows")).alias("share_pct"),
+            from_units(F.sum(F.when(F.col("applies"), F.col("units")))).alias("gmv"),
+        )
+    )

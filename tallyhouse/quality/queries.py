@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.shaping import union_all
-from tallyhouse.plans.inputs import load_merchants, load_payments
+from tallyhouse.plans.inputs import load_enriched_payments, load_merchants, load_payments
 from tallyhouse.plans.silver import clean_transactions
 from tallyhouse.quality import audits, feed_lines, rejects, spellings
 from tallyhouse.quality.profile import profile_columns
@@ -76,6 +76,11 @@ def late_arrival_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.arrival_delays(load_payments(spark, data_dir, through="ingested_at"))
 
 
+def source_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each source's clean payments still lack a party, a time or a known value."""
+    return audits.remaining_issues(load_enriched_payments(spark, data_dir, through="ingested_at"))
+
+
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing, blank and padded values, cardinality and length of every feed column."""
     return union_all(

@@ -51,6 +51,7 @@ SUCCESS = "Success"
 FAILED = "Failed"
 REFUNDED = "Refunded"
 PENDING = "Pending"
+MEASURED_STATUSES = (SUCCESS, FAILED, REFUNDED, PENDING)
 
 # Stand-ins for missing or unrecognised values.
 OTHER_METHOD = "Other Method"

@@ -57,10 +57,15 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
-def make_transient_folder(spark: SparkSession, parent: str, label: str) -> str:
-    """Create a folder with a new name under ``parent``. It goes when the application ends."""
-    folder = f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
-    file_system, location = _resolve(spark, folder)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
-    return folder
+class TransientFolder:
+    """A folder with a new name under ``parent``. It goes when the application ends, at latest."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        self.path = f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
+        self._file_system, self._location = _resolve(spark, self.path)
+        self._file_system.mkdirs(self._location)
+        self._file_system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder that this object made, with all that was written to it."""
+        self._file_system.delete(self._location, True)

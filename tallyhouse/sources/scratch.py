@@ -2,10 +2,15 @@
 
 import re
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.sources.files import make_transient_folder
+from tallyhouse.sources.files import TransientFolder
+
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -19,9 +24,28 @@ def _shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def _new_folder(spark: SparkSession, label: str) -> TransientFolder:
+    return TransientFolder(spark, _scope.get() or _shared_root(spark), f"tallyhouse-{label}")
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
-    return make_transient_folder(spark, _shared_root(spark), f"tallyhouse-{label}")
+    """A new folder under ``spark.checkpoint.dir``.
+
+    It lasts until the end of the enclosing :func:`scratch_scope`, or else of the application.
+    """
+    return _new_folder(spark, label).path
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch space that a block takes. Its results must be used or stored within it."""
+    folder = _new_folder(spark, "scope")
+    token = _scope.set(folder.path)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        folder.remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -30,7 +54,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage like a checkpoint. In addition, later steps read only the columns
     they need, and joins are planned from the table's true size.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'step')}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store(rows, scratch_folder(rows.sparkSession, "step"))
+
+
+def keep_only_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``compute`` returns, and free the scratch tables that it made on the way."""
+    folder = scratch_folder(spark, "result")
+    with scratch_scope(spark):
+        return _store(compute(), folder)
+
+
+def _store(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.operators.batching import range_filters
 from tallyhouse.session import temporary_settings
-from tallyhouse.sources.scratch import scratch_folder
+from tallyhouse.sources.scratch import scratch_folder, scratch_scope
 
 StreamJob = Callable[..., DataStreamWriter | Sequence[DataStreamWriter]]
 
@@ -53,11 +53,12 @@ def replay(tables: Sequence[DataFrame], order_by: str, job: StreamJob, batches:
     up, just as a scheduled run would be.
     """
     spark = tables[0].sparkSession
-    inboxes = {scratch_folder(spark, "inbox"): table for table in tables}
-    writers = job(
-        *(spark.readStream.schema(table.schema).parquet(inbox) for inbox, table in inboxes.items())
-    )
-    for in_batch in range_filters(tables[0], order_by, batches):
-        for inbox, table in inboxes.items():
-            table.where(in_batch).write.parquet(inbox, mode="append")
-        drain(spark, *(writers if isinstance(writers, Sequence) else [writers]))
+    with scratch_scope(spark):
+        inboxes = {scratch_folder(spark, "inbox"): table for table in tables}
+        writers = job(
+            *(spark.readStream.schema(table.schema).parquet(box) for box, table in inboxes.items())
+        )
+        for in_batch in range_filters(tables[0], order_by, batches):
+            for inbox, table in inboxes.items():
+                table.where(in_batch).write.parquet(inbox, mode="append")
+            drain(spark, *(writers if isinstance(writers, Sequence) else [writers]))

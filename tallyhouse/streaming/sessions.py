@@ -1,13 +1,11 @@
-"""Customer sessions: payments that follow each other by at most half an hour."""
+"""Customer sessions, kept current as events arrive."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallyhouse.functions.money import TOTAL_UNITS, from_units, to_units
-from tallyhouse.functions.predicates import has_customer, has_status
-from tallyhouse.functions.times import MINUTE, period_number, seconds_between
-from tallyhouse.rules import FAILED, SUCCESS
+from tallyhouse.analytics.sessions import join_pieces, session_pieces, with_spend
+from tallyhouse.functions.times import MINUTE
 from tallyhouse.streaming.events import horizon
 from tallyhouse.streaming.sinks import SettlingTable, cached, for_each_batch
 
@@ -17,56 +15,21 @@ def maintain_sessions(
 ) -> DataStreamWriter:
     """Keep a table of sessions. A late event can extend a session or join two.
 
-    Spark's ``session_window`` would show a session only a day after its end and would send all
-    of a customer's events to one task. Here events are first added up per slot of the length of
-    the gap, within which they always share a session, so the calendar bounds a customer's rows.
+    Spark's ``session_window`` would show a session only a day after its end, and would send all
+    of a customer's events to one task. So each batch is joined to the open sessions instead.
     """
 
     def extend(batch: DataFrame, batch_id: int) -> None:
-        slot = period_number("first_payment_at", gap_seconds)
-        with cached(_combine(_single_payment_sessions(batch), slot)) as slots:
-            closed_before = horizon(slots, "last_payment_at") - gap_seconds
+        with cached(session_pieces(batch, gap_seconds)) as arrived:
+            closed_before = horizon(arrived, "last_payment_at") - gap_seconds
             still_open = sessions.open_before(batch_id)
-            pieces = slots if still_open is None else still_open.unionByName(slots)
+            pieces = arrived if still_open is None else still_open.unionByName(arrived)
             is_closed = F.unix_seconds("last_payment_at") < closed_before
-            sessions.write(batch_id, _join_neighbors(pieces, gap_seconds), is_closed)
+            sessions.write(batch_id, join_pieces(pieces, gap_seconds), is_closed)
 
-    return for_each_batch(events.where(has_customer()), sessions.folder, extend)
+    return for_each_batch(events, sessions.folder, extend)
 
 
 def read_sessions(sessions: SettlingTable) -> DataFrame:
     """All sessions so far, open ones included."""
-    return sessions.read().withColumn("spend", from_units(F.col("units"))).drop("units")
-
-
-def _single_payment_sessions(events: DataFrame) -> DataFrame:
-    return events.select(
-        "customer_id",
-        F.col("transaction_timestamp").alias("first_payment_at"),
-        F.col("transaction_timestamp").alias("last_payment_at"),
-        F.lit(1).alias("payments"),
-        has_status(FAILED).cast("int").alias("failed"),
-        F.when(has_status(SUCCESS), to_units(F.col("amount"))).alias("units"),
-    )
-
-
-def _combine(pieces: DataFrame, group: Column) -> DataFrame:
-    return (
-        pieces.withColumn("group", group)
-        .groupBy("customer_id", "group")
-        .agg(
-            F.min("first_payment_at").alias("first_payment_at"),
-            F.max("last_payment_at").alias("last_payment_at"),
-            F.sum("payments").alias("payments"),
-            F.sum("failed").alias("failed"),
-            F.sum("units").cast(TOTAL_UNITS).alias("units"),
-        )
-        .drop("group")
-    )
-
-
-def _join_neighbors(pieces: DataFrame, gap_seconds: int) -> DataFrame:
-    in_order = Window.partitionBy("customer_id").orderBy("first_payment_at")
-    reached = F.max("last_payment_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    is_new = seconds_between(reached, "first_payment_at") > gap_seconds
-    return _combine(pieces.withColumn("is_new", is_new), F.count_if("is_new").over(in_order))
+    return with_spend(sessions.read())

@@ -9,6 +9,17 @@ from tallyhouse.session import temporary_settings
 from tests.rows import write_awkward_landing
 
 
+def pytest_addoption(parser):
+    parser.addoption("--exhaustive", action="store_true", help="also run the slow sweeps")
+
+
+def pytest_collection_modifyitems(config, items):
+    if not config.getoption("--exhaustive"):
+        sweeps = [item for item in items if item.get_closest_marker("exhaustive")]
+        config.hook.pytest_deselected(items=sweeps)
+        items[:] = [item for item in items if item not in sweeps]
+
+
 @pytest.fixture(scope="session")
 def spark():
     session = (
@@ -18,7 +29,10 @@ def spark():
         .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        # Many short queries spend most of their time on planning and compiling.
         .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.sql.artifact.isolation.enabled", "false")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         # A zone with daylight saving and an odd offset shows any result that depends on it.
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .getOrCreate()

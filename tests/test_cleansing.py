@@ -85,6 +85,7 @@ def test_times_must_be_real_and_in_exactly_one_of_three_formats(spark):
             "2024-05-01 23:59:60",
             "2024-02-30 10:00:00",
             "0000-00-00 00:00:00",
+            "0000-01-01 00:00:00",
             "२०२४-05-01 10:00:00",
             "",
             None,

@@ -7,6 +7,7 @@ from tallyhouse.definitions import has_definition
 from tests.comparing import assert_matches_definition
 
 EXACT = [name for name in QUERIES if has_definition(name)]
+CORE = ("bronze_transactions", "gold_transactions", "mart_")
 
 # These do something else once a key is hot or a lookup is too large to broadcast.
 SIZE_DEPENDENT = [
@@ -27,7 +28,13 @@ SIZE_DEPENDENT = [
 ]
 
 
-@pytest.mark.parametrize("name", EXACT)
+@pytest.mark.parametrize(
+    "name",
+    [
+        name if name.startswith(CORE) else pytest.param(name, marks=pytest.mark.exhaustive)
+        for name in EXACT
+    ],
+)
 def test_supplied_tables(spark, data_dir, name):
     assert_matches_definition(QUERIES[name](spark, data_dir), data_dir, name)
 

@@ -15,6 +15,7 @@ FIXED_ROW_COUNTS = {
 }
 
 
+@pytest.mark.exhaustive
 @pytest.mark.parametrize("name", QUERIES)
 def test_empty_tables(spark, tmp_path, name):
     result = QUERIES[name](spark, write_landing(tmp_path))

@@ -4,6 +4,7 @@ import gzip
 import random
 from datetime import date
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from tallyhouse.session import temporary_settings
 from tallyhouse.sources.csv_files import read_csv, write_csv
 from tallyhouse.sources.feeds import read_feed_lines, write_feed_files
-from tallyhouse.sources.scratch import scratch_folder
+from tallyhouse.sources.scratch import keep_only_result, materialize, scratch_folder
 from tallyhouse.sources.versioned import VersionedTable
 from tallyhouse.sources.warehouse import UnfinishedTableError, Warehouse
 from tests.comparing import sorted_tuples
@@ -81,6 +82,17 @@ def test_scratch_folders_are_new_and_lie_in_the_checkpoint_folder(spark):
     assert first != second and Path(first).parent == Path(root)
 
 
+def test_intermediate_tables_are_freed_and_the_result_is_kept(spark):
+    outside, inside = scratch_folder(spark, "x"), []
+
+    def compute():
+        inside.append(scratch_folder(spark, "x"))
+        return materialize(spark.range(3))
+
+    assert keep_only_result(spark, compute).count() == 3
+    assert Path(urlparse(outside).path).exists() and not Path(urlparse(inside[0]).path).exists()
+
+
 class TestVersionedTable:
     @pytest.fixture
     def rows(self, spark):
