@@ -12,7 +12,7 @@ from tallyhouse.functions.times import utc_month
 from tallyhouse.operators.calendars import fill_gaps
 from tallyhouse.operators.joins import join_on, lookup_join
 from tallyhouse.operators.ordered import with_running_totals
-from tallyhouse.plans.gold import with_merchant_attributes
+from tallyhouse.plans.gold import describe_merchants
 from tallyhouse.rules import FAILED, REFUNDED, SUCCESS
 from tallyhouse.sources.scratch import materialize
 
@@ -21,7 +21,7 @@ def category_leaders(payments: DataFrame, merchants: DataFrame, count: int = 10)
     """The ``count`` merchants with the most GMV in each category, with their share of it."""
     takings = payments.where(has_merchant()).groupBy("merchant_id")
     takings = takings.agg(status_units(SUCCESS).alias("units"), gmv().alias("gmv"))
-    takings = materialize(with_merchant_attributes(takings, merchants, spread_by="merchant_id"))
+    takings = materialize(describe_merchants(takings, merchants))
     totals = takings.groupBy("merchant_category").agg(from_units(F.sum("units")).alias("total"))
     best_first = Window.partitionBy("merchant_category").orderBy(
         for_ranking("gmv").desc(), "merchant_id"
@@ -86,7 +86,7 @@ def failing_more_than_peers(
     counts = payments.where(has_merchant()).groupBy("merchant_id")
     counts = counts.agg(F.count("*").alias("payments"), status_count(FAILED).alias("failed"))
     counts = materialize(
-        with_merchant_attributes(counts, merchants, spread_by="merchant_id").select(
+        describe_merchants(counts, merchants).select(
             "merchant_id", "merchant_category", "payments", "failed"
         )
     )

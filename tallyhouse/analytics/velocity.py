@@ -37,7 +37,7 @@ def recent_activity(payments: DataFrame) -> DataFrame:
         has_status(FAILED).cast("int").alias("failures"),
         to_units(F.col("amount")).alias("units"),
     )
-    ordinary, hot = split_hot_keys(visits, ["customer_id"])
+    ordinary, hot = split_hot_keys(materialize(visits), ["customer_id"])
     result = _with_trailing_windows(ordinary, ["customer_id"]).select(*identity, *_FEATURES)
     if hot is None:
         return result

@@ -6,7 +6,7 @@ from tallyhouse import schemas
 from tallyhouse.jobs.cleanse import cleanse
 from tallyhouse.jobs.enrich import GOLD_TABLE, enrich
 from tallyhouse.jobs.ingest import ingest, ingest_feed
-from tallyhouse.jobs.publish import export_marts, publish_marts, read_exported_marts
+from tallyhouse.jobs.publish import export_marts, publish_marts
 from tallyhouse.jobs.refresh import FullRefresh
 from tallyhouse.jobs.together import for_each_table
 from tallyhouse.plans import silver

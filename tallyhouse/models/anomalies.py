@@ -15,10 +15,20 @@ from tallyhouse.operators.joins import lookup_join
 from tallyhouse.rules import UNKNOWN_CITY, UNKNOWN_DEVICE
 from tallyhouse.sources.scratch import materialize
 
-_IDENTITY = ["transaction_id", "customer_id", "merchant_id", "transaction_timestamp", "amount"]
+_DESCRIPTION = [
+    "transaction_id",
+    "customer_id",
+    "merchant_id",
+    "merchant_category",
+    "transaction_timestamp",
+    "amount",
+    "transaction_currency",
+]
 _HABITS = ("time", "device", "city")
 # Log amounts follow a Student distribution whose variance starts at 1 with this much weight.
 _PRIOR_PAYMENTS = 4
+# Twice a customer's usual number of payments in one hour is taken to be 2**3 times rarer.
+_PACE_EXPONENT = 3
 
 
 def anomaly_scores(gold: DataFrame) -> DataFrame:
@@ -26,52 +36,57 @@ def anomaly_scores(gold: DataFrame) -> DataFrame:
 
     What is unknown about a payment, or has no other payments to be compared with, scores 0.
     """
-    currency = "transaction_currency"
-    payments = gold.select(
-        *_IDENTITY,
-        currency,
-        "merchant_category",
-        F.log("amount").alias("size"),
-        period_number("transaction_timestamp", HOUR).alias("hour"),
-        F.when(has_time(), F.col("time_segment")).alias("time"),
-        F.nullif("device_type", F.lit(UNKNOWN_DEVICE)).alias("device"),
-        F.nullif("customer_city", F.lit(UNKNOWN_CITY)).alias("city"),
+    scores = {aspect: F.greatest(value, F.lit(0.0)) for aspect, value in _surprises().items()}
+    scored = _with_baselines(gold).select(
+        *_DESCRIPTION, *(score.alias(f"{aspect}_score") for aspect, score in scores.items())
     )
-    hours_observed = F.col("last_hour") - F.col("first_hour") + 24
-    groupings = {
-        (): {f"with_{trait}": F.count(trait) for trait in (*_HABITS, "hour")}
-        | {"first_hour": F.min("hour"), "last_hour": F.max("hour")},
-        (currency,): _moments("customer"),
-    } | {(trait,): {f"same_{trait}": F.count(trait)} for trait in (*_HABITS, "hour")}
-    payments = materialize(payments)
-    merchant_moments = (agg.alias(name) for name, agg in _moments("merchant").items())
-    compared = lookup_join(
-        with_group_stats(payments, "customer_id", groupings, spread_by="transaction_id"),
-        materialize(payments.groupBy("merchant_id", currency).agg(*merchant_moments)),
-        ["merchant_id", currency],
+    parts = [F.col(f"{aspect}_score") for aspect in scores]
+    strongest = F.array_position(F.array(*parts), F.greatest(*parts)).cast("int")
+    reason = F.when(sum(parts) > 0, F.element_at(F.lit(list(scores)), strongest))
+    return scored.withColumns({"anomaly_score": sum(parts), "main_reason": reason})
+
+
+def _with_baselines(gold: DataFrame) -> DataFrame:
+    """Each payment's traits, with counts and sums over its customer's and merchant's payments."""
+    payments = materialize(
+        gold.select(
+            *_DESCRIPTION,
+            F.log("amount").alias("size"),
+            period_number("transaction_timestamp", HOUR).alias("hour"),
+            F.when(has_time(), F.col("time_segment")).alias("time"),
+            F.nullif("device_type", F.lit(UNKNOWN_DEVICE)).alias("device"),
+            F.nullif("customer_city", F.lit(UNKNOWN_CITY)).alias("city"),
+        )
+    )
+    traits = (*_HABITS, "hour")
+    span = {"first_hour": F.min("hour"), "last_hour": F.max("hour")}
+    per_customer = {
+        (): span | {f"with_{trait}": F.count(trait) for trait in traits},
+        ("transaction_currency",): _moments("customer"),
+        **{(trait,): {f"same_{trait}": F.count(trait)} for trait in traits},
+    }
+    till = ["merchant_id", "transaction_currency"]
+    moments = (aggregate.alias(name) for name, aggregate in _moments("merchant").items())
+    return lookup_join(
+        with_group_stats(payments, "customer_id", per_customer, spread_by="transaction_id"),
+        materialize(payments.groupBy(till).agg(*moments)),
+        till,
         spread_by="transaction_id",
     )
 
+
+def _surprises() -> dict[str, Column]:
+    hours_observed = F.col("last_hour") - F.col("first_hour") + 24
     usual_per_hour = 1 + F.col("with_hour") / hours_observed
-    customer_surprises = {
+    for_customer = {
         "customer_amount": _amount_surprise("customer"),
         **{trait: F.log(F.try_divide(f"with_{trait}", f"same_{trait}")) for trait in _HABITS},
-        "pace": 3 * F.log(F.col("same_hour") / usual_per_hour),
+        "pace": _PACE_EXPONENT * F.log(F.col("same_hour") / usual_per_hour),
     }
-    surprises = {"merchant_amount": F.when(has_merchant(), _amount_surprise("merchant"))} | {
-        aspect: F.when(has_customer(), value) for aspect, value in customer_surprises.items()
+    return {
+        "merchant_amount": F.when(has_merchant(), _amount_surprise("merchant")),
+        **{aspect: F.when(has_customer(), value) for aspect, value in for_customer.items()},
     }
-    scored = compared.select(
-        *_IDENTITY,
-        "merchant_category",
-        *(F.greatest(value, F.lit(0.0)).alias(f"{name}_score") for name, value in surprises.items()),
-    )
-    scores = [F.col(f"{aspect}_score") for aspect in surprises]
-    strongest = F.array_position(F.array(*scores), F.greatest(*scores)).cast("int")
-    return scored.withColumn("anomaly_score", sum(scores)).withColumn(
-        "main_reason",
-        F.when(F.col("anomaly_score") > 0, F.element_at(F.lit(list(surprises)), strongest)),
-    )
 
 
 def _moments(owner: str) -> dict[str, Column]:

@@ -34,7 +34,7 @@ def assign_personas(payments: DataFrame, personas: int = 4, starts: int = 3) ->
     scaler = StandardScaler(inputCol="habits", outputCol="features", withMean=True)
     scaled = scaler.fit(customers).transform(customers)
     # With as many seeding steps as personas, even a lone customer who differs is found.
-    learner = KMeans(k=personas, initSteps=personas, tol=0.005, maxIter=100, predictionCol="persona")
+    learner = KMeans(k=personas, initSteps=personas, tol=0.005, maxIter=100)
     fits = (learner.fit(scaled, {learner.seed: seed}) for seed in range(starts))
     best = min(fits, key=lambda model: model.summary.trainingCost)
-    return best.transform(scaled).select("customer_id", "payments", "persona")
+    return best.transform(scaled).selectExpr("customer_id", "payments", "prediction AS persona")

@@ -46,7 +46,7 @@ def _votes(purchases: DataFrame) -> DataFrame:
     cities = purchases.groupBy("customer_id", "customer_city").count()
     homes = first_per_key(cities, ["customer_id"], [F.desc("count"), F.asc("customer_city")])
     # Exact votes add up alike in any order, so that rankings do not change from run to run.
-    vote = F.greatest(F.pow(0.5, F.min("age") / _HALF_LIFE_DAYS), F.lit(1e-6)).cast("decimal(7,6)")
+    vote = F.greatest(F.pow(0.5, F.min("age") / _HALF_LIFE_DAYS), F.lit(1e-6)).cast("decimal(9,6)")
     votes = purchases.groupBy("customer_id", "merchant_id").agg(vote.alias("vote"))
     return lookup_join(votes, materialize(homes.drop("count")), ["customer_id"], "merchant_id")
 

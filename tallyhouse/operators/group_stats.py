@@ -18,14 +18,13 @@ def with_group_stats(
     """Add named aggregates over the rows that share ``key`` and a grouping's further columns.
 
     Ordinary keys need one shuffle for all groupings. The rows of a hot key stay where they are:
-    they are aggregated in parts, and the results are joined back.
+    they are aggregated in parts, and the results are joined back. ``rows`` should be stored.
     """
     ordinary, hot = split_hot_keys(rows, [key])
     ordinary = ordinary.repartition(key)
     for columns, aggregates in groupings.items():
-        group = [key, *columns]
-        window = Window.partitionBy(group)
-        ordinary = ordinary.withColumns({name: agg.over(window) for name, agg in aggregates.items()})
+        peers = Window.partitionBy(key, *columns)
+        ordinary = ordinary.withColumns({name: agg.over(peers) for name, agg in aggregates.items()})
     if hot is None:
         return ordinary
 

@@ -105,7 +105,7 @@ def _by_group_size(
     """Apply ``whole`` to the groups that fit in a task and ``sliced`` to slices of the rest."""
     if not keys:
         return sliced(_slice(rows, order))
-    ordinary, hot = split_hot_keys(rows, keys)
+    ordinary, hot = split_hot_keys(materialize(rows), keys)
     if hot is None:
         return whole(ordinary)
     return whole(ordinary).unionByName(sliced(_slice(hot, [*keys, *order])))

@@ -5,8 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.sources.scratch import materialize
-
 HOT_KEY_ROWS = "spark.tallyhouse.hotKeyRows"
 _DEFAULT_HOT_KEY_ROWS = 200_000
 _MIN_BUCKETS = 1 << 14
@@ -18,17 +16,17 @@ def split_hot_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Dat
 
     Keys are hashed into buckets, a few per shuffle partition. A bucket is hot if it has several
     times its fair share of the rows and more than the session's ``spark.tallyhouse.hotKeyRows``.
-    All rows of a key end up on the same side, so the split changes no result.
+    All rows of a key end up on the same side, so the split changes no result. ``rows`` is read
+    several times, so it should be a stored table.
     """
     settings = rows.sparkSession.conf
     buckets = max(_MIN_BUCKETS, _HOT_FACTOR * int(settings.get("spark.sql.shuffle.partitions")))
     floor = int(settings.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
 
-    stored = materialize(rows)
     bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets))
-    large = dict(stored.groupBy(bucket).count().where(F.col("count") > floor).collect())
-    fair_share = stored.count() / buckets if large else 0
+    large = dict(rows.groupBy(bucket).count().where(F.col("count") > floor).collect())
+    fair_share = rows.count() / buckets if large else 0
     hot = [number for number, size in large.items() if size > _HOT_FACTOR * fair_share]
     if not hot:
-        return stored, None
-    return stored.where(~bucket.isin(hot)), stored.where(bucket.isin(hot))
+        return rows, None
+    return rows.where(~bucket.isin(hot)), rows.where(bucket.isin(hot))

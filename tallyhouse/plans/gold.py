@@ -15,12 +15,17 @@ from tallyhouse.operators.shaping import stamp_layer
 from tallyhouse.rules import AMOUNT_BUCKETS, MERCHANT_DEFAULTS, OVERSIZE_BUCKET, PEAK_SEGMENTS
 
 
-def with_merchant_attributes(
-    rows: DataFrame, merchants: DataFrame, spread_by: str = "transaction_id"
-) -> DataFrame:
+def with_merchant_attributes(payments: DataFrame, merchants: DataFrame) -> DataFrame:
     """Add name, category, city and tier. An unlisted merchant keeps its id and gets defaults."""
     dimension = merchants.select(schemas.MERCHANT.names)
-    return lookup_join(rows, dimension, ["merchant_id"], spread_by).fillna(MERCHANT_DEFAULTS)
+    joined = lookup_join(payments, dimension, ["merchant_id"], spread_by="transaction_id")
+    return joined.fillna(MERCHANT_DEFAULTS)
+
+
+def describe_merchants(totals: DataFrame, merchants: DataFrame) -> DataFrame:
+    """:func:`with_merchant_attributes` for one row per merchant, where no key can be hot."""
+    dimension = merchants.select(schemas.MERCHANT.names)
+    return totals.join(dimension, "merchant_id", "left").fillna(MERCHANT_DEFAULTS)
 
 
 @lru_cache

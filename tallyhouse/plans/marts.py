@@ -22,7 +22,7 @@ from tallyhouse.functions.measures import (
     value_with_top_count,
 )
 from tallyhouse.functions.money import from_units
-from tallyhouse.plans.gold import with_merchant_attributes
+from tallyhouse.plans.gold import describe_merchants
 from tallyhouse.rules import (
     DEFAULT_RULES,
     FAILED,
@@ -77,7 +77,7 @@ def merchant_performance(gold: DataFrame) -> DataFrame:
 def merchant_performance_from_payments(payments: DataFrame, merchants: DataFrame) -> DataFrame:
     """:func:`merchant_performance` without a gold table: attributes are joined to the totals."""
     totals = _merchant_measures(payments, ["merchant_id"])
-    mart = with_merchant_attributes(totals, merchants, spread_by="merchant_id")
+    mart = describe_merchants(totals, merchants)
     return mart.select(schemas.MARTS["merchants_mart"].names).orderBy("merchant_id")
 
 

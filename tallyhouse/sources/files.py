@@ -26,7 +26,8 @@ def has_entry(spark: SparkSession, folder: str, pattern: str) -> bool:
 
 def is_finished(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write to ``folder`` ran to its end."""
-    return has_entry(spark, folder, _SUCCESS_MARKER)
+    file_system, marker = _resolve(spark, f"{folder}/{_SUCCESS_MARKER}")
+    return file_system.exists(marker)
 
 
 def finished_children(spark: SparkSession, folder: str) -> list[str]:

@@ -30,7 +30,7 @@ def timely_events(landed: DataFrame, rules: CleansingRules = DEFAULT_RULES) -> D
     )
 
 
-def horizon(seen: DataFrame, time: str) -> Column:
+def horizon(seen: DataFrame, second: Column) -> Column:
     """The second before which no event can come any more, given event times already ``seen``."""
-    latest = seen.agg(F.max(F.unix_seconds(time))).first()[0]
+    latest = seen.agg(F.max(second)).first()[0]
     return F.lit(-math.inf if latest is None else latest - MAX_DELAY)

@@ -45,7 +45,7 @@ def maintain_resolutions(
             settlements = rows.where(~has_status(PENDING)).withColumnsRenamed(
                 {"transaction_status": "outcome", "ingested_at": "resolved_at"}
             )
-            if (kept := early.read_last_before(batch_id)) is not None:
+            if (kept := early.read_before(batch_id)) is not None:
                 settlements = kept.unionByName(settlements)
             _merge_outcomes(outcomes, waiting, settlements, within_seconds)
 

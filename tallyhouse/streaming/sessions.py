@@ -21,10 +21,10 @@ def maintain_sessions(
 
     def extend(batch: DataFrame, batch_id: int) -> None:
         with cached(session_pieces(batch, gap_seconds)) as arrived:
-            closed_before = horizon(arrived, "last_payment_at") - gap_seconds
+            end = F.unix_seconds("last_payment_at")
+            is_closed = end + gap_seconds < horizon(arrived, end)
             still_open = sessions.open_before(batch_id)
             pieces = arrived if still_open is None else still_open.unionByName(arrived)
-            is_closed = F.unix_seconds("last_payment_at") < closed_before
             sessions.write(batch_id, join_pieces(pieces, gap_seconds), is_closed)
 
     return for_each_batch(events, sessions.folder, extend)

@@ -47,13 +47,15 @@ class SettlingTable:
 
     def open_before(self, batch_id: int) -> DataFrame | None:
         """The rows that were open when the batch began; ``None`` before the first."""
-        rows = self._batches.read_last_before(batch_id)
+        rows = self._batches.read_before(batch_id)
         return None if rows is None else rows.where(~F.col(_SETTLED)).drop(_SETTLED)
 
     def read(self) -> DataFrame:
         """All results so far, open ones included."""
-        *earlier, last = self._batches.numbers()
+        last = self._batches.next_number() - 1
+        if last < 0:
+            raise FileNotFoundError(f"No batch has been stored in {self.folder} yet")
         rows = self._batches.read([last])
-        if earlier:
-            rows = rows.unionByName(self._batches.read(earlier).where(_SETTLED))
+        if last > 0:
+            rows = rows.unionByName(self._batches.read(range(last)).where(_SETTLED))
         return rows.drop(_SETTLED)

@@ -6,15 +6,13 @@ Between batches, the job keeps the single steps of the last day, into which a la
 still fall, and one summed step for an unbroken streak before that.
 """
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.functions.money import TOTAL_UNITS, from_units, to_units
 from tallyhouse.functions.predicates import has_customer, has_status
-from tallyhouse.functions.times import DAY, period_number
+from tallyhouse.functions.times import DAY
 from tallyhouse.rules import FAILED
 from tallyhouse.sources.numbered import NumberedFolders
 from tallyhouse.streaming.events import horizon
@@ -26,20 +24,22 @@ def maintain_streaks(
 ) -> DataStreamWriter:
     """Keep a table of the streaks of ``min_failures`` or more. A late success can split one."""
     carried = NumberedFolders(events.sparkSession, f"{alerts.folder}/steps")
+    is_long, is_whole = F.col("failures") >= min_failures, F.col("is_whole")
 
     def advance(batch: DataFrame, batch_id: int) -> None:
-        with cached(_add_up(_single_event_steps(batch), ["until"])) as steps:
-            is_past = F.unix_seconds("until") < horizon(steps, "until")
+        with cached(_add_up(_single_event_steps(batch), "second").drop("second")) as steps:
+            is_past = F.col("until") < horizon(steps, F.col("until"))
             is_over = is_past & F.col("is_broken")
-            is_long = F.col("failures") >= min_failures
-            if (earlier := carried.read_last_before(batch_id)) is not None:
-                steps = earlier.where("NOT is_over").drop("is_over").unionByName(steps)
+            if (earlier := carried.read_before(batch_id)) is not None:
+                steps = earlier.where(~is_whole).drop(is_whole).unionByName(steps)
+            summed = _sum_history(steps.where(is_past), is_long).unionByName(steps.where(~is_past))
+            relevant = summed.where(is_long | ~is_over)
+            carried.write(batch_id, relevant.withColumn("is_whole", is_over))
 
-            # Summing day by day first bounds the rows of a customer that meet in one task.
-            past = steps.where(is_past).withColumn("day", period_number("until", DAY))
-            summed = _streaks(_streaks(past, within=["day"])).unionByName(steps.where(~is_past))
-            carried.write(batch_id, summed.withColumn("is_over", is_over).where(is_long | ~is_over))
-        alerts.write(batch_id, _streaks(carried.read([batch_id])).where(is_long), is_over)
+        stored = carried.read([batch_id])
+        provisional = _stretches(stored.where(~is_whole)).drop("breaks")
+        streaks = stored.where(is_whole).drop(is_whole).unionByName(provisional)
+        alerts.write(batch_id, streaks.where(is_long), is_settled=is_over)
 
     return for_each_batch(events.where(has_customer()), alerts.folder, advance)
 
@@ -60,7 +60,8 @@ def _single_event_steps(events: DataFrame) -> DataFrame:
     time, is_failure = F.col("transaction_timestamp"), has_status(FAILED)
     return events.select(
         "customer_id",
-        time.alias("until"),
+        F.unix_seconds(time).alias("second"),
+        F.unix_seconds(time).alias("until"),
         F.when(is_failure, time).alias("first_failed_at"),
         F.when(is_failure, time).alias("last_failed_at"),
         is_failure.cast("int").alias("failures"),
@@ -69,26 +70,32 @@ def _single_event_steps(events: DataFrame) -> DataFrame:
     )
 
 
-def _add_up(steps: DataFrame, by: Sequence[str]) -> DataFrame:
+def _add_up(steps: DataFrame, *by: str) -> DataFrame:
     """One step for each customer and value of the columns ``by``."""
-    labels = {f"_{name}": F.col(name) for name in by}
-    return (
-        steps.withColumns(labels)
-        .groupBy("customer_id", *labels)
-        .agg(
-            F.max("until").alias("until"),
-            F.min("first_failed_at").alias("first_failed_at"),
-            F.max("last_failed_at").alias("last_failed_at"),
-            F.sum("failures").alias("failures"),
-            F.sum("units").cast(TOTAL_UNITS).alias("units"),
-            F.bool_or("is_broken").alias("is_broken"),
-        )
-        .drop(*labels)
+    return steps.groupBy("customer_id", *by).agg(
+        F.max("until").alias("until"),
+        F.min("first_failed_at").alias("first_failed_at"),
+        F.max("last_failed_at").alias("last_failed_at"),
+        F.sum("failures").alias("failures"),
+        F.sum("units").cast(TOTAL_UNITS).alias("units"),
+        F.bool_or("is_broken").alias("is_broken"),
     )
 
 
-def _streaks(steps: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """Add up each stretch of steps that ends with a break, or with the last step."""
-    in_order = Window.partitionBy("customer_id", *within).orderBy(F.unix_seconds("until"))
+def _stretches(steps: DataFrame, *within: str) -> DataFrame:
+    """Add up the steps up to each break or the end, and count the ``breaks`` before them."""
+    in_order = Window.partitionBy("customer_id", *within).orderBy("until")
     breaks = F.count_if("is_broken").over(in_order.rangeBetween(Window.unboundedPreceding, -1))
-    return _add_up(steps.withColumn("breaks", breaks), [*within, "breaks"])
+    return _add_up(steps.withColumn("breaks", breaks), *within, "breaks")
+
+
+def _sum_history(steps: DataFrame, is_long: Column) -> DataFrame:
+    """Add up the stretches of a history of any length.
+
+    This is done day by day first. A stretch between two breaks of one day is complete, so at
+    most two steps per day, its first and its last, meet in the task that has the customer.
+    """
+    daily = _stretches(steps.withColumn("day", F.floor(F.col("until") / DAY)), "day")
+    is_inner = (F.col("breaks") > 0) & F.col("is_broken")
+    kept = daily.where(is_long | ~is_inner).withColumn("day", F.when(is_inner, F.col("day")))
+    return _stretches(kept, "day").drop("day", "breaks")

@@ -47,7 +47,8 @@ def test_every_alias_is_known_in_any_case_and_padding(spark, field, column, alia
             | dict.fromkeys(["net__banking", "upi\t", "Online Wallet", "", None], "Other Method"),
         ),
         ("device_type", "device_type", dict.fromkeys(["ios_app", "", None], "Unknown Device")),
-        ("city", "customer_city", {" NEW navi-ORSEL": "New Navi-orsel", " ": "", None: "Unknown City"}),
+        ("city", "customer_city", {" NEW navi-ORSEL": "New Navi-orsel", "éLAN": "Élan"}),
+        ("city", "customer_city", {" ": "", None: "Unknown City"}),
         ("status", "transaction_status", {"success\t": "Success\t", None: "Unknown Status"}),
         ("merchant_id", "merchant_id", {" m1": " m1", "": "", None: "Unknown Merchant"}),
     ],

@@ -19,7 +19,7 @@ def table(spark, tmp_path) -> VersionedTable:
     return transactions.payments_table(spark, str(tmp_path / "payments"), by_date=True)
 
 
-def test_a_load_that_stops_before_its_mark_is_repeated_safely(spark, awkward_dir, table, monkeypatch):
+def test_a_stopped_load_is_repeated_safely(spark, awkward_dir, table, monkeypatch):
     def lose_the_mark(*_):
         raise OSError("stopped")
 
@@ -44,7 +44,8 @@ def test_merchant_changes_in_reverse_order(spark, awkward_dir, tmp_path):
         merchants.apply_merchant_changes(dimension, batch)
 
     assert dimension.changes(3).isEmpty()
-    assert_matches_definition(merchants.current_merchants(dimension), awkward_dir, "merchants_upsert")
+    current = merchants.current_merchants(dimension)
+    assert_matches_definition(current, awkward_dir, "merchants_upsert")
 
 
 def test_a_moved_payment_changes_only_its_old_and_new_day_and_merchant(spark, table, tmp_path):

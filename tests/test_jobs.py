@@ -9,7 +9,7 @@ import pytest
 from tallyhouse import cli
 from tallyhouse.jobs import queries
 from tallyhouse.jobs.enrich import GOLD_TABLE, enrich
-from tallyhouse.jobs.publish import read_exported_marts
+from tallyhouse.jobs.publish import export_marts, read_exported_marts
 from tallyhouse.jobs.refresh import FullRefresh
 from tallyhouse.schemas import FEEDS, MARTS
 from tallyhouse.sources.warehouse import Warehouse
@@ -22,10 +22,8 @@ TABLES += [f"gold/{name}" for name in (GOLD_TABLE, *MARTS)]
 
 @pytest.fixture(scope="module")
 def feeds(tmp_path_factory) -> list[str]:
-    records = {
-        "transactions": [payment("t1"), payment("t1"), payment("t2", at(days=40)), payment("t3", "")],
-        "merchants": [merchant("m1"), merchant(None)],
-    }
+    payments = [payment("t1"), payment("t1"), payment("t2", at(days=40)), payment("t3", "")]
+    records = {"transactions": payments, "merchants": [merchant("m1"), merchant(None)]}
     folders = []
     for feed, rows in records.items():
         folders.append(tmp_path_factory.mktemp(feed))
@@ -113,6 +111,13 @@ def test_exported_marts_equal_the_stored_ones(spark, unbroken, tmp_path):
         assert_same_rows(mart, unbroken.read("gold", name))
 
 
+def test_an_export_of_marts_that_disagree_is_an_error(spark, unbroken, tmp_path):
+    marts = {name: unbroken.read("gold", name) for name in MARTS}
+    marts["transaction_trend_mart"] = marts["transaction_trend_mart"].dropna()
+    with pytest.raises(ValueError, match="different transactions"):
+        export_marts(spark, marts, str(tmp_path))
+
+
 def test_gold_can_be_partitioned(spark, unbroken, tmp_path):
     silver = [unbroken.read("silver", feed) for feed in FEEDS]
     report = enrich(*silver, Warehouse(spark, str(tmp_path)), partition_by=["transaction_month"])

@@ -1,6 +1,7 @@
 """The models, by held-out accuracy on the supplied tables and by their rules on small rows."""
 
 import random
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -132,7 +133,7 @@ def test_recommendations_beat_popularity(spark, data_dir, payments):
         assert row.position == list(range(1, 11))
         assert row.score == sorted(row.score, reverse=True)
         assert len(set(row.merchant_id) - known[customer]) == 10
-        baseline = [name for name in popular if name not in known[customer]][:10]
+        baseline = islice((name for name in popular if name not in known[customer]), 10)
         hits += not later.get(customer, set()).isdisjoint(row.merchant_id)
         popular_hits += not later.get(customer, set()).isdisjoint(baseline)
     assert hits > 1.2 * popular_hits
@@ -219,7 +220,7 @@ def proportional_fit(rows: pd.DataFrame) -> pd.Series:
             fitted = np.bincount(code, values.prod(axis=0))
             value *= (np.bincount(code, is_failed) / np.maximum(fitted, 1e-300))[code]
     expected = pd.Series(values[1:].prod(axis=0)).groupby(rows.merchant_id.values).sum()
-    return expected * rows.is_failed.sum() / expected.sum()
+    return expected * is_failed.sum() / expected.sum()
 
 
 def test_adjusted_risk_matches_iterative_scaling(spark, data_dir, payments):

@@ -36,10 +36,10 @@ def skewed(spark):
 
 
 def test_only_hot_keys_are_split_off(skewed, as_if_large):
-    ordinary, hot = split_hot_keys(skewed, ["key"])
-    ordinary_sizes, hot_sizes = (dict(tuples(part.groupBy("key").count())) for part in (ordinary, hot))
-    assert max(ordinary_sizes.values()) <= 3 and {"hot", None} <= set(hot_sizes)
-    assert sum((ordinary_sizes | hot_sizes).values()) == 900
+    parts = split_hot_keys(skewed, ["key"])
+    ordinary, hot = (dict(tuples(part.groupBy("key").count())) for part in parts)
+    assert max(ordinary.values()) <= 3 and {"hot", None} <= set(hot)
+    assert sum((ordinary | hot).values()) == 900
 
 
 @pytest.mark.parametrize("keys", [["key"], []])

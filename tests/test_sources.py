@@ -64,7 +64,7 @@ def test_replacing_a_table_replaces_rows_schema_and_partitions(spark, tmp_path,
         stored = warehouse.replace("gold", "t", spark.sql("SELECT 2 AS part, 7 AS new"), ["part"])
 
     assert sorted_tuples(stored) == [(2, 7)]
-    assert [row.asDict() for row in warehouse.read("gold", "t").collect()] == [{"part": 2, "new": 7}]
+    assert warehouse.read("gold", "t").toArrow().to_pylist() == [{"part": 2, "new": 7}]
 
 
 def test_a_table_whose_write_failed_is_not_read(spark, tmp_path):

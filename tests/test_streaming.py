@@ -6,12 +6,13 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.incremental.transactions import payments_table
 from tallyhouse.schemas import LANDED_TABLES
+from tallyhouse.sources.landing import read_landed
 from tallyhouse.sources.versioned import VersionedTable
 from tallyhouse.streaming import layers, pending, sessions, streaks, windows
 from tallyhouse.streaming.events import timely_events
-from tallyhouse.streaming.running import drain
+from tallyhouse.streaming.running import drain, replay
 from tallyhouse.streaming.sinks import SettlingTable
-from tests.comparing import sorted_tuples
+from tests.comparing import assert_matches_definition, sorted_tuples
 from tests.rows import at, frame, lines, payment
 
 
@@ -150,3 +151,21 @@ def test_settlements_match_whichever_stream_is_ahead(spark, tmp_path, inbox, cra
         ("b", at(), "Unresolved", None, None),
         ("c", at(hours=5), "Success", 5, at(hours=5)),
     ]
+
+
+@pytest.mark.exhaustive
+@pytest.mark.parametrize("batches", [1, 9])
+def test_sessions_and_streaks_do_not_depend_on_the_batches(spark, tmp_path, awkward_dir, batches):
+    visits, alerts = (SettlingTable(spark, str(tmp_path / name)) for name in ("visits", "alerts"))
+
+    def both_jobs(landed):
+        events = timely_events(landed)
+        return sessions.maintain_sessions(events, visits), streaks.maintain_streaks(events, alerts)
+
+    replay([read_landed(spark, awkward_dir, "raw_transactions")], "ingested_at", both_jobs, batches)
+    results = {
+        "stream_customer_sessions": sessions.read_sessions(visits),
+        "stream_failure_streaks": streaks.read_streaks(alerts),
+    }
+    for name, rows in results.items():
+        assert_matches_definition(rows, awkward_dir, name)
