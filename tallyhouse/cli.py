@@ -8,10 +8,12 @@ from datetime import datetime
 from pyspark.sql import SparkSession
 
 from tallyhouse.catalog import QUERIES
+from tallyhouse.incremental.ledger import Ledger
 from tallyhouse.jobs.publish import export_marts
 from tallyhouse.jobs.refresh import STAGES, FullRefresh
 from tallyhouse.schemas import MARTS
 from tallyhouse.session import build_session
+from tallyhouse.sources.landing import read_landed
 from tallyhouse.sources.warehouse import Warehouse
 
 
@@ -31,6 +33,14 @@ def _export(spark: SparkSession, options: argparse.Namespace) -> None:
     export_marts(spark, {name: warehouse.read("gold", name) for name in MARTS}, options.output)
 
 
+def _catch_up(spark: SparkSession, options: argparse.Namespace) -> None:
+    landed = read_landed(spark, options.landing, "raw_transactions")
+    updates = read_landed(spark, options.landing, "transaction_updates")
+    ledger = Ledger(spark, options.ledger)
+    ledger.catch_up(landed, updates, options.until)
+    ledger.daily_trend.read().orderBy("transaction_date", ascending=False).show(7)
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     result = QUERIES[options.name](spark, options.landing)
     if options.output:
@@ -59,6 +69,14 @@ def _parser() -> argparse.ArgumentParser:
     export.add_argument("--output", required=True, help="folder for the CSV files")
     export.set_defaults(run=_export)
 
+    catch_up = commands.add_parser("catch-up", help="take in new payments and corrections")
+    catch_up.add_argument("--landing", required=True, help="folder of the landed Parquet tables")
+    catch_up.add_argument("--ledger", required=True, help="folder of the tables to keep current")
+    catch_up.add_argument(
+        "--until", required=True, type=datetime.fromisoformat, help="time of the last complete load"
+    )
+    catch_up.set_defaults(run=_catch_up)
+
     query = commands.add_parser("query", help="run one query on a landing folder")
     query.add_argument("name", choices=QUERIES, metavar="name", help="see the list command")
     query.add_argument("--landing", required=True, help="folder of the landed Parquet tables")

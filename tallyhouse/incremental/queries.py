@@ -4,11 +4,12 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.incremental import derived, merchants, transactions
+from tallyhouse.incremental import derived, lifecycle, merchants, transactions
+from tallyhouse.incremental.ledger import Ledger
 from tallyhouse.operators.batching import range_ends, range_filters
 from tallyhouse.plans import bronze, gold, silver
 from tallyhouse.plans.inputs import load_enriched_payments, load_merchants, load_payments
-from tallyhouse.schemas import MERCHANT_FEED
+from tallyhouse.schemas import MERCHANT_FEED, PAYMENT
 from tallyhouse.sources.landing import read_landed, read_landed_lines
 from tallyhouse.sources.scratch import materialize, scratch_folder
 from tallyhouse.sources.versioned import VersionedTable
@@ -17,24 +18,28 @@ from tallyhouse.sources.warehouse import Warehouse
 
 def _store_payments(spark: SparkSession, data_dir: str, by_date: bool = False) -> VersionedTable:
     table = transactions.payments_table(spark, scratch_folder(spark, "payments"), by_date)
-    table.create(transactions.uncorrected(load_payments(spark, data_dir, through="device_type")))
+    table.create(transactions.uncorrected(load_payments(spark, data_dir, through="ingested_at")))
     return table
 
 
+def _run_ends(landed: DataFrame, runs: int) -> list[datetime]:
+    return range_ends(landed, "ingested_at", runs) or [datetime.now(UTC)]
+
+
 def silver_incremental_load(spark: SparkSession, data_dir: str, runs: int = 3) -> DataFrame:
     """The payments table after loading the landed rows in successive runs by arrival time."""
     landed = read_landed(spark, data_dir, "raw_transactions")
     table = transactions.payments_table(spark, scratch_folder(spark, "payments"))
-    for until in range_ends(landed, "ingested_at", runs) or [datetime.now(UTC)]:
+    for until in _run_ends(landed, runs):
         transactions.load_new_payments(table, landed, until)
-    return table.read()
+    return table.read().select(*PAYMENT.names, "ingested_at")
 
 
 def transactions_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored payments after merging settlements, refunds, corrections and missed payments."""
     table = _store_payments(spark, data_dir)
     transactions.apply_corrections(table, read_landed(spark, data_dir, "transaction_updates"))
-    return table.read().drop("transaction_date")
+    return table.read().select(*PAYMENT.names, "last_update_id")
 
 
 def daily_trend_incremental(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
@@ -49,16 +54,26 @@ def daily_trend_incremental(spark: SparkSession, data_dir: str, batches: int = 2
     return trend.read()
 
 
+def ledger_catch_up(spark: SparkSession, data_dir: str, runs: int = 2) -> DataFrame:
+    """Merchant totals after scheduled runs that each take in new payments and corrections."""
+    landed = read_landed(spark, data_dir, "raw_transactions")
+    updates = read_landed(spark, data_dir, "transaction_updates")
+    ledger = Ledger(spark, scratch_folder(spark, "ledger"))
+    for until in _run_ends(landed.unionByName(updates.drop("update_id")), runs):
+        ledger.catch_up(landed, updates, until)
+    return derived.read_merchant_totals(ledger.merchant_totals)
+
+
 def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often payments move from each status to each other."""
     updates = read_landed(spark, data_dir, "transaction_updates")
-    return transactions.count_status_changes(load_payments(spark, data_dir), updates)
+    return lifecycle.count_status_changes(load_payments(spark, data_dir), updates)
 
 
 def refund_turnaround(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each category's GMV is refunded later, and how many days later."""
     updates = read_landed(spark, data_dir, "transaction_updates")
-    return transactions.later_refunds(load_enriched_payments(spark, data_dir), updates)
+    return lifecycle.later_refunds(load_enriched_payments(spark, data_dir), updates)
 
 
 def merchants_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

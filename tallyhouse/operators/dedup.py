@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,3 +22,18 @@ def first_per_key(
     """
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("_place", place).where(F.col("_place") <= count).drop("_place")
+
+
+def drop_nearby_copies(rows: DataFrame) -> DataFrame:
+    """Drop, without a shuffle, the exact copies that lie close together in a task's input.
+
+    Unlike a batch ``distinct``, a streaming one shuffles every copy. With this step before it, a
+    flood of one row does not end up in one task.
+    """
+
+    def distinct_per_batch(batches):
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).cast(batch.schema).to_batches()
+
+    return rows.mapInArrow(distinct_per_batch, rows.schema)

@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _SALTS = 8
+# The 64-bit words of a key filter: 32 MB, which lets 3 percent through at 25 million keys.
+_FILTER_WORDS = 1 << 22
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -49,3 +51,25 @@ def lookup_join(
     salted = facts.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(_SALTS)))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
     return join_on(salted, copies, [*keys, "_salt"], how, where).drop("_salt")
+
+
+def with_keys_in(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of a large table whose ``keys`` occur in the much smaller ``wanted``.
+
+    If the wanted keys are too many to broadcast, a Bloom filter of fixed size is broadcast in
+    their place. It keeps most rows out of the shuffle, and the exact join does the rest.
+    """
+    wanted = wanted.select(*keys).distinct()
+    if fits_broadcast(wanted):
+        return join_on(rows, F.broadcast(wanted), keys, "left_semi")
+
+    digest, one = F.xxhash64(*keys), F.lit(1).cast("long")
+    word = F.pmod(digest, F.lit(_FILTER_WORDS))
+    first, second = (
+        F.call_function("shiftleft", one, F.shiftright(digest, low).bitwiseAND(63).cast("int"))
+        for low in (52, 58)
+    )
+    bits = first.bitwiseOR(second)
+    bloom = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    may_match = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return join_on(rows.join(F.broadcast(bloom), may_match, "left_semi"), wanted, keys, "left_semi")

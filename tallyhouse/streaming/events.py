@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import DAY, seconds_between
+from tallyhouse.operators.dedup import drop_nearby_copies
 from tallyhouse.plans.silver import valid_copies
 from tallyhouse.rules import DEFAULT_RULES, CleansingRules
 from tallyhouse.schemas import PAYMENT
@@ -21,13 +22,12 @@ def timely_events(landed: DataFrame, rules: CleansingRules = DEFAULT_RULES) -> D
     state: it never drops an event.
     """
     delay = seconds_between("transaction_timestamp", "ingested_at")
-    return (
-        valid_copies(landed, rules)
-        .where(delay.between(0, MAX_DELAY))
-        .select(PAYMENT.names)
-        .withWatermark("transaction_timestamp", f"{MAX_DELAY + 1} seconds")
-        .dropDuplicates()
+    copies = valid_copies(landed, rules).select(
+        *PAYMENT.names, delay.between(0, MAX_DELAY).alias("is_timely")
     )
+    timely = drop_nearby_copies(copies).where("is_timely").drop("is_timely")
+    # One second more, because Spark counts a row that lies exactly on the watermark as late.
+    return timely.withWatermark("transaction_timestamp", f"{MAX_DELAY + 1} seconds").distinct()
 
 
 def horizon(seen: DataFrame, second: Column) -> Column:

@@ -11,13 +11,11 @@ from tallyhouse import schemas
 from tallyhouse.incremental.derived import refresh_daily_trend, refresh_merchant_totals
 from tallyhouse.incremental.transactions import apply_corrections, with_date
 from tallyhouse.operators.dedup import least_first
-from tallyhouse.operators.shaping import stamp_layer
-from tallyhouse.plans import bronze
+from tallyhouse.plans import bronze, silver
 from tallyhouse.plans.gold import enrich_transactions
-from tallyhouse.plans.silver import TRANSACTION_PREFERENCE, preference_through, valid_copies
 from tallyhouse.rules import DEFAULT_RULES, CleansingRules
 from tallyhouse.sources.versioned import VersionedTable
-from tallyhouse.streaming.sinks import for_each_batch
+from tallyhouse.streaming.sinks import cached, for_each_batch
 
 
 def land_lines(lines: DataFrame, feed: str, folder: str) -> list[DataStreamWriter]:
@@ -47,8 +45,9 @@ def maintain_gold(
     """Keep one enriched row per transaction. A preferred copy replaces one that came earlier."""
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
-        copies = stamp_layer(valid_copies(batch, rules), "silver")
-        gold.merge(enrich_transactions(copies, merchants), least_first(TRANSACTION_PREFERENCE))
+        with cached(silver.clean_transactions(batch, rules=rules)) as cleaned:
+            enriched = enrich_transactions(cleaned, merchants)
+            gold.merge(enriched, least_first(silver.TRANSACTION_PREFERENCE))
 
     return for_each_batch(landed, gold.folder, merge)
 
@@ -60,10 +59,10 @@ def maintain_daily_trend(
     rules: CleansingRules = DEFAULT_RULES,
 ) -> DataStreamWriter:
     """Keep the daily trend exact, by merging into ``payments`` and redoing the days touched."""
-    preference = preference_through("transaction_status")
+    preference = silver.preference_through("transaction_status")
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
-        copies = valid_copies(batch, rules).select("transaction_id", *preference)
+        copies = silver.valid_copies(batch, rules).select("transaction_id", *preference)
         payments.merge(with_date(copies), least_first(preference))
         refresh_daily_trend(trend, payments)
 

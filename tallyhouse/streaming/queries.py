@@ -52,7 +52,7 @@ def stream_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_merchant_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each merchant's settled, refunded and pending totals after the stream of corrections."""
     payments = payments_table(spark, scratch_folder(spark, "payments"))
-    payments.create(uncorrected(load_payments(spark, data_dir, through="device_type")))
+    payments.create(uncorrected(load_payments(spark, data_dir, through="ingested_at")))
     totals = VersionedTable(spark, scratch_folder(spark, "totals"), ["merchant_id"])
     refresh_merchant_totals(totals, payments)
     replay(

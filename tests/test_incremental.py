@@ -5,13 +5,15 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.incremental import derived, merchants, transactions
+from tallyhouse import cli
+from tallyhouse.incremental import derived, merchants, progress, transactions
+from tallyhouse.incremental.ledger import Ledger
 from tallyhouse.plans.inputs import load_merchants
 from tallyhouse.plans.silver import clean_merchants
 from tallyhouse.sources.landing import read_landed
 from tallyhouse.sources.versioned import VersionedTable
 from tests.comparing import assert_matches_definition, sorted_tuples
-from tests.rows import at, frame, gold_frame, merchant, payment
+from tests.rows import at, frame, gold_frame, merchant, payment, write_landing
 
 
 @pytest.fixture
@@ -26,13 +28,28 @@ def test_a_stopped_load_is_repeated_safely(spark, awkward_dir, table, monkeypatc
     landed = read_landed(spark, awkward_dir, "raw_transactions")
     transactions.load_new_payments(table, landed, until=at(hours=1))
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(transactions, "write_text", lose_the_mark)
+        patch.setattr(progress, "write_text", lose_the_mark)
         transactions.load_new_payments(table, landed, until=at(days=30))
     for _ in range(2):
         transactions.load_new_payments(table, landed, until=at(days=999))
 
     assert table.next_version() == 3
-    assert_matches_definition(table.read(), awkward_dir, "silver_incremental_load")
+    loaded = table.read().drop("last_update_id", "transaction_date")
+    assert_matches_definition(loaded, awkward_dir, "silver_incremental_load")
+
+
+def test_scheduled_runs_keep_a_correction_that_came_before_its_payment(spark, tmp_path):
+    landing = write_landing(
+        tmp_path / "landing",
+        raw_transactions=[payment("t1"), payment("late", ingested_at=at(days=2))],
+        transaction_updates=[payment("late", update_id=1, amount=5.0, status="Refunded")],
+    )
+    folders = ["--landing", landing, "--ledger", str(tmp_path)]
+    for until in (at(days=1), at(days=2), at(days=2)):
+        cli.main(["catch-up", *folders, "--until", until.isoformat()])
+
+    totals = derived.read_merchant_totals(Ledger(spark, str(tmp_path)).merchant_totals)
+    assert sorted_tuples(totals) == [("m1", 2, 100.0, 5.0, 0.0)]
 
 
 def test_merchant_changes_in_reverse_order(spark, awkward_dir, tmp_path):

@@ -9,9 +9,10 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tallyhouse.operators import joins
 from tallyhouse.operators.as_of import join_valid_version
 from tallyhouse.operators.components import connected_components
-from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.joins import lookup_join, with_keys_in
 from tallyhouse.operators.ordered import with_previous, with_running_totals
 from tallyhouse.operators.pagerank import bipartite_pagerank
 from tallyhouse.operators.similarity import similar_sets
@@ -62,6 +63,15 @@ def test_lookup_join_matches_null_keys_and_keeps_every_fact(spark, skewed, eithe
     assert sorted_tuples(joined) == [(*row, labels.get(row[0])) for row in sorted_tuples(skewed)]
 
 
+@pytest.mark.parametrize("filter_words", [1, 1 << 22])
+def test_key_filter_is_exact_even_when_full(skewed, as_if_large, monkeypatch, filter_words):
+    monkeypatch.setattr(joins, "_FILTER_WORDS", filter_words)
+    wanted = skewed.where("place < 200")
+    keys = {key for key, *_ in tuples(wanted)}
+    expected = [row for row in sorted_tuples(skewed) if row[0] in keys]
+    assert sorted_tuples(with_keys_in(skewed, wanted, ["key"])) == expected
+
+
 @pytest.mark.parametrize("short_history", [64, 1])
 def test_valid_version_at_the_edges_of_periods(spark, as_if_large, short_history):
     versions = spark.createDataFrame(
