@@ -59,6 +59,7 @@ def most_frequent(column: str, domain: Iterable[str | int], weight: Column | int
     Spark's ``mode`` keeps a map object for each group, which rules out hash aggregation and
     code generation for the whole query. One counter per value does not.
     """
+    observed, weight = F.col(column), F.lit(weight)
     return value_with_top_count(
-        {value: F.sum(F.when(F.col(column) == value, weight)) for value in domain}
+        {value: F.sum(F.when(observed == value, weight)) for value in domain}
     )

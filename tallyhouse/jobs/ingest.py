@@ -1,5 +1,6 @@
 """Feeds to bronze: land JSON Lines files, rejecting whole any file with a malformed line."""
 
+import logging
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
@@ -11,9 +12,10 @@ from tallyhouse.plans import bronze
 from tallyhouse.rules import FEED_SOURCE
 from tallyhouse.schemas import FEEDS
 from tallyhouse.sources.feeds import read_feed_lines
-from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
 
 def ingest_feed(
     feed: str,
@@ -22,9 +24,15 @@ def ingest_feed(
     run_time: datetime | None = None,
     source: str = FEED_SOURCE,
 ) -> DataFrame:
-    """Replace the bronze table ``feed`` with the files in ``folder``, and report on each file."""
+    """Replace the bronze table ``feed`` with the files in ``folder``, and report on each file.
+
+    The report is also stored, as ``audit/<feed>_files``, so that rejected files can be asked for
+    again.
+    """
     lines = read_feed_lines(warehouse.spark, folder)
-    audit = materialize(bronze.audit_files(lines))
+    audit = warehouse.replace("audit", f"{feed}_files", bronze.audit_files(lines))
+    if rejected := bronze.rejected_files(audit).count():
+        logger.warning("Rejected %d of the files in %s for malformed lines", rejected, folder)
     parsed = bronze.parse_lines(bronze.without_rejected_files(lines, audit))
     warehouse.replace("bronze", feed, bronze.records(parsed, FEEDS[feed], run_time, source))
     return audit.select(F.lit(feed).alias("feed"), "*")

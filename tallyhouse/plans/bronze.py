@@ -75,7 +75,11 @@ def audit_files(lines: DataFrame) -> DataFrame:
     )
 
 
+def rejected_files(audit: DataFrame) -> DataFrame:
+    """The names of the files that :func:`audit_files` rejected."""
+    return audit.where(F.col("status") == "rejected").select("file_name")
+
+
 def without_rejected_files(lines: DataFrame, audit: DataFrame) -> DataFrame:
-    """The lines of the files that :func:`audit_files` did not reject."""
-    rejected = audit.where(F.col("status") == "rejected").select("file_name")
-    return lookup_join(lines, rejected, ["file_name"], spread_by="line_text", how="left_anti")
+    """The lines of all other files."""
+    return lookup_join(lines, rejected_files(audit), ["file_name"], "line_text", "left_anti")

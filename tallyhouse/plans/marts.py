@@ -127,6 +127,11 @@ def payment_behavior(gold: DataFrame) -> DataFrame:
     return mart.orderBy(keys)
 
 
+def daily_volumes(gold: DataFrame) -> DataFrame:
+    """Only the counts of :func:`daily_trend`, which need nothing but ids and dates."""
+    return gold.groupBy("transaction_date").agg(_transactions().alias("daily_transactions"))
+
+
 def daily_figures(gold: DataFrame) -> DataFrame:
     """The rows of :func:`daily_trend`, in no particular order."""
     return gold.groupBy("transaction_date").agg(

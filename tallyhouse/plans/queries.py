@@ -40,7 +40,8 @@ def report_kpi_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions per calendar month."""
-    return reports.monthly_trend(mart_daily_trend(spark, data_dir))
+    payments = load_payments(spark, data_dir, through="amount")
+    return reports.monthly_trend(marts.daily_volumes(payments))
 
 
 def report_payment_methods(spark: SparkSession, data_dir: str) -> DataFrame:

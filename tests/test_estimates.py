@@ -1,8 +1,9 @@
-"""Sketches against exact figures, and name clusters against comparing all pairs."""
+"""Sketches and scores against exact figures, and name clusters against comparing all pairs."""
 
 import random
 from itertools import combinations
 
+import pandas as pd
 import pytest
 
 from tallyhouse.analytics import queries
@@ -68,6 +69,30 @@ def test_amount_percentiles(spark, folder):
             assert any(abs(place - share * count) <= 0.001 * count + 1 for place in places)
 
 
+def test_influence_against_plain_power_iteration(spark, folder):
+    pairs = """
+        SELECT customer_id, merchant_id, count(*) AS weight
+        FROM it
+        WHERE is_success AND customer_id IS NOT NULL AND merchant_id <> 'Unknown Merchant'
+        GROUP BY ALL"""
+    edges = defined(folder, "payments", pairs).to_pandas()
+    nodes = edges.customer_id.nunique() + edges.merchant_id.nunique()
+
+    def send(scores: pd.Series, sender: str, receiver: str) -> pd.Series:
+        shares = edges.weight / edges.groupby(sender).weight.transform("sum")
+        inflow = (shares * edges[sender].map(scores)).groupby(edges[receiver]).sum()
+        return 0.15 / nodes + 0.85 * inflow
+
+    customers = edges.groupby("merchant_id").size()
+    exact = customers * 0.0
+    for _ in range(60):
+        exact = send(send(exact, "merchant_id", "customer_id"), "customer_id", "merchant_id")
+
+    found = tuples(queries.merchant_influence_rank(spark, folder))
+    assert {name: count for name, count, _ in found} == customers.to_dict()
+    assert {name: score for name, _, score in found} == pytest.approx(exact.to_dict(), rel=0.009)
+
+
 def are_one_edit_apart(first: str, second: str) -> bool:
     while first and second and first[0] == second[0]:
         first, second = first[1:], second[1:]

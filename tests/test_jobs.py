@@ -71,6 +71,11 @@ def test_summary_of_a_refresh(feeds, unbroken):
     ]
 
 
+def test_rejected_files_are_on_record(unbroken):
+    audit = unbroken.read("audit", "transactions_files").select("file_name", "status")
+    assert sorted_tuples(audit) == [("broken.jsonl", "rejected"), ("sound.jsonl", "landed")]
+
+
 def test_a_refresh_that_fails_in_every_stage_ends_like_an_unbroken_one(
     spark, feeds, unbroken, tmp_path, monkeypatch
 ):

@@ -21,6 +21,7 @@ SAMPLES = [
     '"text"',
     "null",
     "12",
+    json.dumps({"long": 'é"' * 100_000}),
 ]
 TRAPS = [
     '{"a":1} trailing',
