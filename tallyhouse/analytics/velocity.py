@@ -38,7 +38,9 @@ def recent_activity(payments: DataFrame) -> DataFrame:
         to_units(F.col("amount")).alias("units"),
     )
     ordinary, hot = split_hot_keys(materialize(visits), ["customer_id"])
-    result = _with_trailing_windows(ordinary, ["customer_id"]).select(*identity, *_FEATURES)
+    # One shuffle by customer serves both of the sorts that follow.
+    marked = _with_run_marks(ordinary.repartition("customer_id"), ["customer_id"])
+    result = _with_trailing_windows(marked, ["customer_id"]).select(*identity, *_FEATURES)
     if hot is None:
         return result
     features = materialize(_features_day_by_day(hot))
@@ -46,20 +48,35 @@ def recent_activity(payments: DataFrame) -> DataFrame:
     return result.unionByName(joined.select(*identity, *_FEATURES))
 
 
-def _with_trailing_windows(visits: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Add the features in one shuffle and in time linear in the size of a group.
+def _with_run_marks(visits: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Mark the ends of each run of visits to one merchant that lie less than a day apart.
 
-    Spark would recompute a sliding frame for every row, so each window is the difference of two
-    running sums. A merchant is in the window from the first of a run of visits less than a day
-    apart until a day after the last, which turns the distinct count into such sums as well.
+    A merchant is in the one-day window from the start of such a run until a day after its end,
+    which turns the distinct count into sums of these marks.
     """
     second = F.col("second")
     same_merchant = Window.partitionBy(*group, "merchant_id").orderBy(second)
-    timeline = Window.partitionBy(*group).orderBy(second)
 
     def is_apart(gap: Column) -> Column:
         return (gap.isNull() | (gap >= DAY)).cast("int")
 
+    return visits.withColumns(
+        {
+            "starts_run": is_apart(second - F.lag(second).over(same_merchant)),
+            "ends_run": is_apart(F.lead(second).over(same_merchant) - second),
+        }
+    )
+
+
+def _with_trailing_windows(marked: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Add the features, in time linear in the size of a group.
+
+    Spark would recompute a sliding frame for every row, so each window is the difference of two
+    running sums.
+    """
+    second = F.col("second")
+    timeline = Window.partitionBy(*group).orderBy(second)
+
     def up_to(measure: Column, seconds_ago: int) -> Column:
         return measure.over(timeline.rangeBetween(Window.unboundedPreceding, -seconds_ago))
 
@@ -67,13 +84,7 @@ def _with_trailing_windows(visits: DataFrame, group: Sequence[str]) -> DataFrame
         gone = F.zeroifnull(up_to(F.sum(leaving or entering), seconds))
         return up_to(F.sum(entering), 0) - gone
 
-    runs = visits.repartition(*group).withColumns(
-        {
-            "starts_run": is_apart(second - F.lag(second).over(same_merchant)),
-            "ends_run": is_apart(F.lead(second).over(same_merchant) - second),
-        }
-    )
-    return runs.withColumns(
+    return marked.withColumns(
         {
             "payments_10m": within(10 * MINUTE, "rows"),
             "payments_24h": within(DAY, "rows"),
@@ -88,23 +99,26 @@ def _with_trailing_windows(visits: DataFrame, group: Sequence[str]) -> DataFrame
 def _features_day_by_day(visits: DataFrame) -> DataFrame:
     """The features of each second in which a very active customer paid.
 
-    Visits in the same second are added up, and each day is handled on its own together with a
-    copy of the customer's previous active day, which holds all that its windows can reach.
+    Each day is handled on its own together with a copy of the customer's previous active day,
+    which holds all that its windows can reach. Visits in the same second are added up before
+    each sort, so no group has more rows than two days have seconds.
     """
+    measures = ["rows", "failures", "units"]
+    day = F.floor(F.col("second") / DAY)
     seconds = materialize(
-        visits.groupBy("customer_id", "merchant_id", "second")
-        .agg(*(F.sum(name).alias(name) for name in ("rows", "failures", "units")))
-        .withColumn("day", F.floor(F.col("second") / DAY))
+        _per_second(visits, ["customer_id", "merchant_id"], measures).withColumn("day", day)
     )
     next_day = F.lead("day").over(Window.partitionBy("customer_id").orderBy("day"))
     days = seconds.select("customer_id", "day").distinct().withColumn("next_day", next_day)
     spread = lookup_join(seconds, materialize(days), ["customer_id", "day"], "second").withColumn(
         "handled_on", F.explode(F.array_compact(F.array("day", "next_day")))
     )
-    return (
-        _with_trailing_windows(spread, ["customer_id", "handled_on"])
-        .where(F.col("handled_on") == F.col("day"))
-        .select("customer_id", "handled_on", "second", *_FEATURES)
-        .distinct()
-        .drop("handled_on")
-    )
+    group = ["customer_id", "handled_on"]
+    marked = _with_run_marks(spread, group)
+    timeline = _per_second(marked, group, [*measures, "starts_run", "ends_run"])
+    features = _with_trailing_windows(timeline, group).where(F.col("handled_on") == day)
+    return features.select("customer_id", "second", *_FEATURES)
+
+
+def _per_second(visits: DataFrame, group: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    return visits.groupBy(*group, "second").agg(*(F.sum(name).alias(name) for name in measures))

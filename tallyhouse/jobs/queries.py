@@ -1,5 +1,8 @@
 """The layer jobs, run on the landing folder ``data_dir`` with a scratch warehouse as output."""
 
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse import schemas
@@ -14,25 +17,29 @@ from tallyhouse.plans.inputs import load_enriched_payments, load_merchants
 from tallyhouse.plans.marts import all_marts
 from tallyhouse.sources.feeds import write_feed_files
 from tallyhouse.sources.landing import read_landed, read_landed_lines
-from tallyhouse.sources.scratch import materialize, scratch_folder
+from tallyhouse.sources.scratch import materialize, scratch_folder, scratch_scope
 from tallyhouse.sources.warehouse import Warehouse
 
 
-def _feed_folder(spark: SparkSession, data_dir: str, feed: str) -> str:
-    """Unpack a feed's archived lines into the files that they stand for."""
-    folder = f"{scratch_folder(spark, 'feed')}/{feed}"
-    write_feed_files(read_landed_lines(spark, data_dir, feed), folder)
-    return folder
+@contextmanager
+def _feed_folders(
+    spark: SparkSession, data_dir: str, feeds: Iterable[str] = schemas.FEEDS
+) -> Iterator[list[str]]:
+    """The archived lines of ``feeds``, unpacked into their files for the length of a block."""
 
+    def unpack(feed: str) -> str:
+        folder = f"{scratch_folder(spark, 'feed')}/{feed}"
+        write_feed_files(read_landed_lines(spark, data_dir, feed), folder)
+        return folder
 
-def _feed_folders(spark: SparkSession, data_dir: str) -> list[str]:
-    folders = for_each_table(spark, schemas.FEEDS, lambda feed: _feed_folder(spark, data_dir, feed))
-    return list(folders.values())
+    with scratch_scope(spark):
+        yield list(for_each_table(spark, feeds, unpack).values())
 
 
 def _bronze_table(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
     warehouse = Warehouse.in_scratch(spark)
-    ingest_feed(feed, _feed_folder(spark, data_dir, feed), warehouse)
+    with _feed_folders(spark, data_dir, [feed]) as [folder]:
+        ingest_feed(feed, folder, warehouse)
     columns = schemas.FEEDS[feed].names + schemas.BRONZE_LINEAGE.names
     return warehouse.read("bronze", feed).select(columns)
 
@@ -44,7 +51,9 @@ def _cleanse_landed(data_dir: str, warehouse: Warehouse) -> DataFrame:
 
 def feeds_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land both JSON Lines feeds and report what became of each file."""
-    return ingest(*_feed_folders(spark, data_dir), Warehouse.in_scratch(spark))
+    warehouse = Warehouse.in_scratch(spark)
+    with _feed_folders(spark, data_dir) as folders:
+        return ingest(*folders, warehouse)
 
 
 def bronze_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,17 +98,20 @@ def gold_to_marts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every stage from the feeds to the marts and report on the ten stored tables."""
-    refresh = FullRefresh(*_feed_folders(spark, data_dir), Warehouse.in_scratch(spark))
-    refresh.run()
+    warehouse = Warehouse.in_scratch(spark)
+    with _feed_folders(spark, data_dir) as folders:
+        refresh = FullRefresh(*folders, warehouse)
+        refresh.run()
     return refresh.summary()
 
 
 def full_refresh_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily trend mart of a refresh that is stopped after silver and then resumed."""
-    refresh = FullRefresh(*_feed_folders(spark, data_dir), Warehouse.in_scratch(spark))
-    refresh.run(until="silver")
-    refresh.resume()
-    return refresh.warehouse.read("gold", "transaction_trend_mart")
+    warehouse = Warehouse.in_scratch(spark)
+    with _feed_folders(spark, data_dir) as folders:
+        FullRefresh(*folders, warehouse).run(until="silver")
+        FullRefresh(*folders, warehouse).resume()
+    return warehouse.read("gold", "transaction_trend_mart")
 
 
 def dashboard_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:

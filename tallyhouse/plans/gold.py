@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse import schemas
 from tallyhouse.functions import times
 from tallyhouse.functions.text import band_label
-from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.joins import fits_broadcast, lookup_join, with_keys_in
 from tallyhouse.operators.shaping import stamp_layer
 from tallyhouse.rules import AMOUNT_BUCKETS, MERCHANT_DEFAULTS, OVERSIZE_BUCKET, PEAK_SEGMENTS
 
@@ -28,6 +28,13 @@ def describe_merchants(totals: DataFrame, merchants: DataFrame) -> DataFrame:
     return totals.join(dimension, "merchant_id", "left").fillna(MERCHANT_DEFAULTS)
 
 
+def merchants_for(batch: DataFrame, merchants: DataFrame) -> DataFrame:
+    """Enough of the dimension for a small ``batch``: all of it only if it can be broadcast."""
+    if fits_broadcast(merchants):
+        return merchants
+    return with_keys_in(merchants, batch, ["merchant_id"])
+
+
 @lru_cache
 def _features(_application: SparkContext) -> dict[str, Column]:
     """Built once per application, as it takes hundreds of JVM calls and every batch needs it."""

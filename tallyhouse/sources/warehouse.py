@@ -25,7 +25,7 @@ class Warehouse:
 
     @classmethod
     def in_scratch(cls, spark: SparkSession) -> "Warehouse":
-        """An empty warehouse that lasts as long as the application."""
+        """An empty warehouse in a new scratch folder."""
         return cls(spark, scratch_folder(spark, "warehouse"))
 
     def path(self, layer: str, table: str) -> str:

@@ -12,7 +12,7 @@ from tallyhouse.incremental.derived import refresh_daily_trend, refresh_merchant
 from tallyhouse.incremental.transactions import apply_corrections, with_date
 from tallyhouse.operators.dedup import least_first
 from tallyhouse.plans import bronze, silver
-from tallyhouse.plans.gold import enrich_transactions
+from tallyhouse.plans.gold import enrich_transactions, merchants_for
 from tallyhouse.rules import DEFAULT_RULES, CleansingRules
 from tallyhouse.sources.versioned import VersionedTable
 from tallyhouse.streaming.sinks import cached, for_each_batch
@@ -46,7 +46,7 @@ def maintain_gold(
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
         with cached(silver.clean_transactions(batch, rules=rules)) as cleaned:
-            enriched = enrich_transactions(cleaned, merchants)
+            enriched = enrich_transactions(cleaned, merchants_for(cleaned, merchants))
             gold.merge(enriched, least_first(silver.TRANSACTION_PREFERENCE))
 
     return for_each_batch(landed, gold.folder, merge)

@@ -4,7 +4,6 @@ Each is stopped after every batch and restarted from its checkpoint.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse import schemas
 from tallyhouse.incremental.derived import read_merchant_totals, refresh_merchant_totals
@@ -23,6 +22,10 @@ def _replay_payments(spark: SparkSession, data_dir: str, job: StreamJob) -> None
     replay([read_landed(spark, data_dir, "raw_transactions")], "ingested_at", job)
 
 
+def _replay_events(spark: SparkSession, data_dir: str, job: StreamJob, *arguments) -> None:
+    _replay_payments(spark, data_dir, lambda landed: job(timely_events(landed), *arguments))
+
+
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bronze table after landing the transaction feed line by line."""
     folder = scratch_folder(spark, "landed")
@@ -66,42 +69,29 @@ def stream_merchant_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_category_hourly_gmv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly volume and GMV per merchant category."""
     merchants = materialize(load_merchants(spark, data_dir))
-    table = VersionedTable(spark, scratch_folder(spark, "hours"), windows.CATEGORY_HOUR_KEYS)
-
-    def job(landed: DataFrame) -> DataStreamWriter:
-        figures = windows.hourly_category_figures(timely_events(landed), merchants)
-        return windows.publish_windows(figures, table)
-
-    _replay_payments(spark, data_dir, job)
-    return table.read()
+    hours = SettlingTable(spark, scratch_folder(spark, "hours"))
+    _replay_events(spark, data_dir, windows.maintain_category_hours, merchants, hours)
+    return windows.read_category_hours(hours)
 
 
 def stream_gateway_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each payment method's failure rate over a sliding hour, with alerts."""
     table = VersionedTable(spark, scratch_folder(spark, "health"), windows.METHOD_WINDOW_KEYS)
-
-    def job(landed: DataFrame) -> DataStreamWriter:
-        return windows.publish_windows(windows.method_health(timely_events(landed)), table)
-
-    _replay_payments(spark, data_dir, job)
+    _replay_events(spark, data_dir, windows.maintain_method_health, table)
     return table.read()
 
 
 def stream_customer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's sessions of activity."""
     table = SettlingTable(spark, scratch_folder(spark, "sessions"))
-    _replay_payments(
-        spark, data_dir, lambda landed: sessions.maintain_sessions(timely_events(landed), table)
-    )
+    _replay_events(spark, data_dir, sessions.maintain_sessions, table)
     return sessions.read_sessions(table)
 
 
 def stream_failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of three or more failed payments of one customer."""
     alerts = SettlingTable(spark, scratch_folder(spark, "streaks"))
-    _replay_payments(
-        spark, data_dir, lambda landed: streaks.maintain_streaks(timely_events(landed), alerts)
-    )
+    _replay_events(spark, data_dir, streaks.maintain_streaks, alerts)
     return streaks.read_streaks(alerts)
 
 

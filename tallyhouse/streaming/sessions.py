@@ -23,8 +23,7 @@ def maintain_sessions(
         with cached(session_pieces(batch, gap_seconds)) as arrived:
             end = F.unix_seconds("last_payment_at")
             is_closed = end + gap_seconds < horizon(arrived, end)
-            still_open = sessions.open_before(batch_id)
-            pieces = arrived if still_open is None else still_open.unionByName(arrived)
+            pieces = sessions.with_open_rows(batch_id, arrived)
             sessions.write(batch_id, join_pieces(pieces, gap_seconds), is_closed)
 
     return for_each_batch(events, sessions.folder, extend)

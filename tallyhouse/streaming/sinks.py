@@ -45,10 +45,12 @@ class SettlingTable:
         """Store a batch's rows, replacing those of an earlier attempt at the same batch."""
         self._batches.write(batch_id, rows.withColumn(_SETTLED, is_settled.eqNullSafe(True)))
 
-    def open_before(self, batch_id: int) -> DataFrame | None:
-        """The rows that were open when the batch began; ``None`` before the first."""
-        rows = self._batches.read_before(batch_id)
-        return None if rows is None else rows.where(~F.col(_SETTLED)).drop(_SETTLED)
+    def with_open_rows(self, batch_id: int, arrived: DataFrame) -> DataFrame:
+        """The rows that were open when the batch began, together with ``arrived``."""
+        earlier = self._batches.read_before(batch_id)
+        if earlier is None:
+            return arrived
+        return earlier.where(~F.col(_SETTLED)).drop(_SETTLED).unionByName(arrived)
 
     def read(self) -> DataFrame:
         """All results so far, open ones included."""

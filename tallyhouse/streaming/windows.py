@@ -1,37 +1,29 @@
 """Live figures over windows of event time.
 
-Windows are published in update mode, so a figure shows as soon as it has an event and is
-corrected when late events come. The watermark keeps about one day of windows in state.
+A figure shows as soon as its window has an event, and is corrected when late events come. Only
+about one day of windows is open at any time.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallyhouse.functions.measures import gmv, percent, status_count
+from tallyhouse.functions.measures import percent, status_count, status_units
+from tallyhouse.functions.money import TOTAL_UNITS, from_units
 from tallyhouse.functions.predicates import is_outage
-from tallyhouse.plans.gold import with_merchant_attributes
-from tallyhouse.rules import FAILED
+from tallyhouse.functions.times import HOUR, period_number
+from tallyhouse.plans.gold import describe_merchants, merchants_for
+from tallyhouse.rules import FAILED, SUCCESS
 from tallyhouse.sources.versioned import VersionedTable
-from tallyhouse.streaming.sinks import for_each_batch
+from tallyhouse.streaming.events import horizon
+from tallyhouse.streaming.sinks import SettlingTable, cached, for_each_batch
 
-CATEGORY_HOUR_KEYS = ("hour_start", "merchant_category")
 METHOD_WINDOW_KEYS = ("window_start", "payment_method")
 
 
-def hourly_category_figures(events: DataFrame, merchants: DataFrame) -> DataFrame:
-    """Volume and GMV for each clock hour and merchant category."""
-    return (
-        with_merchant_attributes(events, merchants)
-        .groupBy(F.window("transaction_timestamp", "1 hour"), "merchant_category")
-        .agg(F.count("*").alias("payments"), gmv().alias("gmv"))
-        .select(F.col("window.start").alias("hour_start"), "merchant_category", "payments", "gmv")
-    )
-
-
-def method_health(events: DataFrame) -> DataFrame:
-    """Each payment method's failures over an hour that slides by the quarter, with an alert."""
-    return (
+def maintain_method_health(events: DataFrame, table: VersionedTable) -> DataStreamWriter:
+    """Keep each payment method's failures over an hour that slides by the quarter, with alerts."""
+    health = (
         events.groupBy(F.window("transaction_timestamp", "1 hour", "15 minutes"), "payment_method")
         .agg(F.count("*").alias("payments"), status_count(FAILED).alias("failed"))
         .select(
@@ -44,8 +36,45 @@ def method_health(events: DataFrame) -> DataFrame:
             is_outage(F.col("failed"), F.col("payments")).alias("is_alert"),
         )
     )
+    return for_each_batch(health, table.folder, lambda changed, _: table.put(changed), "update")
+
+
+def maintain_category_hours(
+    events: DataFrame, merchants: DataFrame, hours: SettlingTable
+) -> DataStreamWriter:
+    """Keep volume and GMV for each clock hour and merchant category.
 
+    Joining the stream itself to a large dimension would shuffle all merchants in every batch.
+    So a batch is first totalled by merchant, and only those merchants are looked up.
+    """
 
-def publish_windows(figures: DataFrame, table: VersionedTable) -> DataStreamWriter:
-    """Store the windows that each batch changed. Nothing has to be read for that."""
-    return for_each_batch(figures, table.folder, lambda changed, _: table.put(changed), "update")
+    def add(batch: DataFrame, batch_id: int) -> None:
+        hour = period_number("transaction_timestamp", HOUR).alias("hour")
+        per_merchant = batch.groupBy(hour, "merchant_id").agg(
+            F.count("*").alias("payments"), status_units(SUCCESS).alias("units")
+        )
+        with cached(per_merchant) as arrived:
+            terms = describe_merchants(arrived, merchants_for(arrived, merchants))
+            terms = terms.select("hour", "merchant_category", "payments", "units")
+            totals = (
+                hours.with_open_rows(batch_id, terms)
+                .groupBy("hour", "merchant_category")
+                .agg(
+                    F.sum("payments").alias("payments"),
+                    F.sum("units").cast(TOTAL_UNITS).alias("units"),
+                )
+            )
+            start = F.col("hour") * HOUR
+            hours.write(batch_id, totals, is_settled=start + HOUR <= horizon(arrived, start))
+
+    return for_each_batch(events, hours.folder, add)
+
+
+def read_category_hours(hours: SettlingTable) -> DataFrame:
+    """All hours so far, open ones included."""
+    return hours.read().select(
+        F.timestamp_seconds(F.col("hour") * HOUR).alias("hour_start"),
+        "merchant_category",
+        "payments",
+        from_units(F.col("units")).alias("gmv"),
+    )

@@ -24,6 +24,7 @@ SIZE_DEPENDENT = [
     "failed_payment_recovery",
     "suspected_double_charges",
     "amount_outliers",
+    "stream_gold_transactions",
     "stream_category_hourly_gmv",
 ]
 

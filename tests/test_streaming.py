@@ -5,6 +5,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.incremental.transactions import payments_table
+from tallyhouse.plans.inputs import load_merchants
 from tallyhouse.schemas import LANDED_TABLES
 from tallyhouse.sources.landing import read_landed
 from tallyhouse.sources.versioned import VersionedTable
@@ -81,7 +82,7 @@ def test_a_preferred_copy_takes_back_an_earlier_one(spark, tmp_path, inbox, cras
 
 def test_an_event_counts_once_if_at_most_a_day_late(spark, tmp_path, inbox, crash_and_resume):
     table = VersionedTable(spark, str(tmp_path / "health"), windows.METHOD_WINDOW_KEYS)
-    writer = windows.publish_windows(windows.method_health(timely_events(inbox.stream)), table)
+    writer = windows.maintain_method_health(timely_events(inbox.stream), table)
     next_day = {"ingested_at": at(days=1)}
     batches = [
         [payment("first"), payment("moves the watermark", at(days=1))],
@@ -155,15 +156,20 @@ def test_settlements_match_whichever_stream_is_ahead(spark, tmp_path, inbox, cra
 
 @pytest.mark.exhaustive
 @pytest.mark.parametrize("batches", [1, 9])
-def test_sessions_and_streaks_do_not_depend_on_the_batches(spark, tmp_path, awkward_dir, batches):
-    visits, alerts = (SettlingTable(spark, str(tmp_path / name)) for name in ("visits", "alerts"))
+def test_settling_tables_do_not_depend_on_the_batches(spark, tmp_path, awkward_dir, batches):
+    hours, visits, alerts = (SettlingTable(spark, str(tmp_path / name)) for name in "abc")
 
-    def both_jobs(landed):
+    def jobs(landed):
         events = timely_events(landed)
-        return sessions.maintain_sessions(events, visits), streaks.maintain_streaks(events, alerts)
+        return [
+            windows.maintain_category_hours(events, load_merchants(spark, awkward_dir), hours),
+            sessions.maintain_sessions(events, visits),
+            streaks.maintain_streaks(events, alerts),
+        ]
 
-    replay([read_landed(spark, awkward_dir, "raw_transactions")], "ingested_at", both_jobs, batches)
+    replay([read_landed(spark, awkward_dir, "raw_transactions")], "ingested_at", jobs, batches)
     results = {
+        "stream_category_hourly_gmv": windows.read_category_hours(hours),
         "stream_customer_sessions": sessions.read_sessions(visits),
         "stream_failure_streaks": streaks.read_streaks(alerts),
     }
