@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.skew import rows_per_task
+from tallyhouse.shipping import ship_library
 from tallyhouse.sources.scratch import materialize
 
 
@@ -14,55 +16,75 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     In each pass, every node moves onto the best-ranked node that it can reach within its task,
     under a fresh random ranking, and the links are renamed to match. The graph shrinks by a
-    constant factor on average, so even long chains need only logarithmically many passes. The
-    label is one of the component's nodes.
+    constant factor on average, so even long chains need only logarithmically many passes. One
+    task settles the last ``spark.tallyhouse.hotKeyRows`` links. The label is the smallest of the
+    component's nodes.
     """
+    ship_library(links.sparkSession)
     links = _without_loops(links)
     moves = []
-    while not links.isEmpty():
+    while links.count() > rows_per_task(links.sparkSession):
         moves.append(materialize(_contract(links, seed=len(moves))))
         for end, other in (("node", "neighbor"), ("neighbor", "node")):
             moved = lookup_join(links, moves[-1].withColumnRenamed("node", end), [end], other)
             links = moved.select(other, F.col("target").alias(end))
-        links = _without_loops(links)
+        links = _without_loops(links.distinct())
 
-    labels = (moves.pop() if moves else links).toDF("node", "component")
+    columns = links.toDF("node", "component").schema
+    labels = materialize(links.coalesce(1).mapInPandas(_smallest_reachable, columns))
+    if not moves:
+        return labels
     for move in reversed(moves):
         followed = lookup_join(move, labels.withColumnRenamed("node", "target"), ["target"], "node")
         component = F.coalesce("component", "target").alias("component")
         labels = materialize(followed.select("node", component))
-    return labels
+    smallest = labels.groupBy("component").agg(F.min("node").alias("smallest"))
+    named = lookup_join(labels, smallest, ["component"], "node")
+    return materialize(named.select("node", F.col("smallest").alias("component")))
+
+
+def first_reachable(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For the nodes 0 to ``count - 1`` of one task, the lowest node that the links lead to."""
+    best = np.arange(count)
+    while (best[left] != best[right]).any():
+        better, worse = np.minimum(best[left], best[right]), np.maximum(best[left], best[right])
+        np.minimum.at(best, worse, better)
+        while (best[best] != best).any():
+            best = best[best]
+    return best
 
 
 def _without_loops(links: DataFrame) -> DataFrame:
     ends = ("node", "neighbor")
     ordered = links.select(F.least(*ends).alias("node"), F.greatest(*ends).alias("neighbor"))
-    return materialize(ordered.where(F.col("node") != F.col("neighbor")).distinct())
+    return materialize(ordered.where(F.col("node") != F.col("neighbor")))
 
 
-def _contract(links: DataFrame, seed: int) -> DataFrame:
-    """One row per ``node`` with the ``target`` that it moves onto."""
+def _smallest_reachable(batches):
+    if parts := list(batches):
+        links = pd.concat(parts)
+        ends, nodes = pd.factorize(pd.concat([links["node"], links["neighbor"]]), sort=True)
+        best = first_reachable(len(nodes), *ends.reshape(2, -1))
+        yield pd.DataFrame({"node": nodes, "component": nodes[best]})
 
-    def best_reachable(batches):
-        for batch in batches:
-            ends = pd.concat([batch["node"], batch["neighbor"]], ignore_index=True)
-            ranks = np.concatenate([batch["node_rank"], batch["neighbor_rank"]])
-            nodes = pd.Index(ends.iloc[np.argsort(ranks)].unique())
-            left, right = nodes.get_indexer(ends).reshape(2, -1)
-            best = np.arange(len(nodes))
-            while (best[left] != best[right]).any():
-                better, worse = np.sort([best[left], best[right]], axis=0)
-                np.minimum.at(best, worse, better)
-                while (best[best] != best).any():
-                    best = best[best]
-            yield pd.DataFrame({"node": nodes, "target": nodes[best]})
 
+def _best_ranked_reachable(batches):
+    for batch in batches:
+        ends = pd.concat([batch["node"], batch["neighbor"]], ignore_index=True)
+        ranks = np.concatenate([batch["node_rank"], batch["neighbor_rank"]])
+        nodes = pd.Index(ends.iloc[np.argsort(ranks)].unique())
+        best = first_reachable(len(nodes), *nodes.get_indexer(ends).reshape(2, -1))
+        yield pd.DataFrame({"node": nodes, "target": nodes[best]})
+
+
+def _contract(links: DataFrame, seed: int) -> DataFrame:
+    """One row per ``node`` with the ``target`` that it moves onto."""
     both_ways = links.select("node", "neighbor").union(links.select("neighbor", "node"))
     ranked = (
         both_ways.hint("rebalance", "node")
         .sortWithinPartitions("node")
         .withColumns({f"{end}_rank": F.xxhash64(end, F.lit(seed)) for end in both_ways.columns})
     )
-    offers = ranked.mapInPandas(best_reachable, both_ways.toDF("node", "target").schema)
+    offers = ranked.mapInPandas(_best_ranked_reachable, both_ways.toDF("node", "target").schema)
     best_offer = F.min_by("target", F.xxhash64("target", F.lit(seed)))
     return offers.groupBy("node").agg(best_offer.alias("target"))

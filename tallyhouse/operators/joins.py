@@ -5,9 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_SKEW_SPLITTING = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")
 _SALTS = 8
-# The 64-bit words of a key filter: 32 MB, which lets 3 percent through at 25 million keys.
-_FILTER_WORDS = 1 << 22
+_MAX_SALTED_KEYS = 1 << 16
+# The 64-bit words of a Bloom filter, which lets 3 percent through at 6 million keys. Broadcast as
+# one row for each word, it takes 40 MB at most.
+_FILTER_WORDS = 1 << 20
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -41,28 +44,66 @@ def lookup_join(
 ) -> DataFrame:
     """Join ``facts`` to a table with one row, or a few, per key.
 
-    A small lookup is broadcast. A larger one is joined on the keys and a salt taken from the
-    fact column ``spread_by``, which must vary within a key. The salt divides a hot key. It also
-    gives both sides a shuffle that no other step relies on, without which adaptive execution
-    would not split the skewed partitions that remain.
+    A small lookup is broadcast. A larger one is shuffled once, and adaptive execution divides the
+    partitions of hot keys, so that only their lookup rows are copied. It does so only for a
+    shuffle that no other step relies on, which an extra join key ensures. Where it is off, as in
+    stateful streams, that key is a salt from the fact column ``spread_by``, which must vary
+    within a key.
     """
     if fits_broadcast(lookup):
         return join_on(facts, F.broadcast(lookup), keys, how, where)
-    salted = facts.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(_SALTS)))
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+    if all(facts.sparkSession.conf.get(name).lower() == "true" for name in _SKEW_SPLITTING):
+        # Always 0, but not a literal, which the optimizer would remove from the join.
+        fact_salt = lookup_salt = F.pmod(F.hash(*keys), F.lit(1))
+    else:
+        fact_salt = F.pmod(F.hash(spread_by), F.lit(_SALTS))
+        lookup_salt = F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1)))
+    salted, copies = facts.withColumn("_salt", fact_salt), lookup.withColumn("_salt", lookup_salt)
     return join_on(salted, copies, [*keys, "_salt"], how, where).drop("_salt")
 
 
+def fan_out_join(
+    facts: DataFrame, lookup: DataFrame, key: str, spread_by: str, facts_per_salt: int
+) -> DataFrame:
+    """An inner join for lookups that add much data or work to each fact.
+
+    Adaptive execution sees only the small input of such a join, so hot keys are salted here: each
+    gets one salt for about ``facts_per_salt`` facts, and other keys are not copied. A salt has at
+    least a 65,536th of the facts, which bounds the broadcast list of hot keys. ``facts`` is read
+    several times, so it should be a stored table.
+    """
+    share = F.greatest(F.count("*") / _MAX_SALTED_KEYS, F.lit(facts_per_salt))
+    hot = F.broadcast(
+        facts.groupBy(key)
+        .count()
+        .select(key, F.ceil(F.col("count") / facts.select(share).scalar()).alias("_salts"))
+        .where(F.col("_salts") > 1)
+    )
+    salts = F.coalesce("_salts", F.lit(1))
+    salted, copies = (
+        rows.join(hot, key, "left").withColumn("_salt", salt).drop("_salts")
+        for rows, salt in (
+            (facts, F.pmod(F.xxhash64(spread_by), salts)),
+            (lookup, F.explode(F.sequence(F.lit(0), salts - 1))),
+        )
+    )
+    return salted.join(copies, [key, "_salt"]).drop("_salt")
+
+
 def with_keys_in(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of a large table whose ``keys`` occur in the much smaller ``wanted``.
 
-    If the wanted keys are too many to broadcast, a Bloom filter of fixed size is broadcast in
-    their place. It keeps most rows out of the shuffle, and the exact join does the rest.
+    If the wanted keys are too many to broadcast, a Bloom filter keeps most rows out of the
+    shuffle, and the exact join does the rest.
     """
     wanted = wanted.select(*keys).distinct()
     if fits_broadcast(wanted):
         return join_on(rows, F.broadcast(wanted), keys, "left_semi")
+    return join_on(bloom_filtered(rows, wanted, keys), wanted, keys, "left_semi")
+
 
+def bloom_filtered(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All ``rows`` whose ``keys`` occur in ``wanted`` and some others, without shuffling them."""
     digest, one = F.xxhash64(*keys), F.lit(1).cast("long")
     word = F.pmod(digest, F.lit(_FILTER_WORDS))
     first, second = (
@@ -72,4 +113,4 @@ def with_keys_in(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> Dat
     bits = first.bitwiseOR(second)
     bloom = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     may_match = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
-    return join_on(rows.join(F.broadcast(bloom), may_match, "left_semi"), wanted, keys, "left_semi")
+    return rows.join(F.broadcast(bloom), may_match, "left_semi")

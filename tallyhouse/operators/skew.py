@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 HOT_KEY_ROWS = "spark.tallyhouse.hotKeyRows"
@@ -11,6 +11,11 @@ _MIN_BUCKETS = 1 << 14
 _HOT_FACTOR = 4
 
 
+def rows_per_task(spark: SparkSession) -> int:
+    """How many rows one task may be given in one piece: ``spark.tallyhouse.hotKeyRows``."""
+    return int(spark.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
+
+
 def split_hot_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
     """Divide ``rows`` into those of ordinary keys and those of hot keys, if there are any.
 
@@ -21,7 +26,7 @@ def split_hot_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Dat
     """
     settings = rows.sparkSession.conf
     buckets = max(_MIN_BUCKETS, _HOT_FACTOR * int(settings.get("spark.sql.shuffle.partitions")))
-    floor = int(settings.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
+    floor = rows_per_task(rows.sparkSession)
 
     bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets))
     large = dict(rows.groupBy(bucket).count().where(F.col("count") > floor).collect())

@@ -19,6 +19,12 @@ def _matches(spark: SparkSession, folder: str, pattern: str):
     return file_system.globStatus(glob) or ()
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme and authority, for programs that do not know Spark's defaults."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def has_entry(spark: SparkSession, folder: str, pattern: str) -> bool:
     """Whether ``folder`` holds anything that matches the glob ``pattern``."""
     return len(_matches(spark, folder, pattern)) > 0
@@ -50,10 +56,15 @@ def read_text(spark: SparkSession, path: str) -> str | None:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create or replace a small text file."""
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create or replace a small file."""
     file_system, location = _resolve(spark, path)
     stream = file_system.create(location, True)
     try:
-        stream.write(bytearray(text.encode()))
+        stream.write(bytearray(content))
     finally:
         stream.close()
 

@@ -36,6 +36,11 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return _new_folder(spark, label).path
 
 
+def application_folder(spark: SparkSession, label: str) -> str:
+    """A new folder under ``spark.checkpoint.dir`` that outlasts any :func:`scratch_scope`."""
+    return TransientFolder(spark, _shared_root(spark), f"tallyhouse-{label}").path
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Free the scratch space that a block takes. Its results must be used or stored within it."""
