@@ -1,7 +1,7 @@
 """Mixing sources to target weights, as shards of fixed-length blocks of words.
 
 1. The documents of each source are laid end to end in a pseudorandom order and cut into blocks.
-2. Each output shard draws how many of its slots each source fills.
+2. Each output shard draws multinomial counts of the slots that each source fills.
 3. A source's draws are numbered across the shards, and a pseudorandom permutation turns each
    number into a block. So all its blocks are used once, an *epoch*, before any is used again.
 4. Slots and blocks are joined by block index.
@@ -223,18 +223,22 @@ class _Plan:
     def _draws(self, shard: int) -> tuple[np.ndarray, np.ndarray]:
         """How many slots each source fills in all earlier shards, and in this one.
 
-        The slots of a range of shards are divided between its halves by a multinomial draw, whose
-        seed is the range. Every shard repeats the few draws on its way down.
+        A shard's counts are multinomial, given that all shards together meet the quotas. They are
+        drawn by halving: each slot of a range of shards falls into either half by chance, and a
+        multinomial draw evens out the halves' sizes. The range is the seed, so every shard can
+        repeat the few draws on its own way down.
         """
         first, end = 0, self.n_shards
         before, counts = np.zeros_like(self._n_slots), self._n_slots
         while end - first > 1:
             middle = (first + end) // 2
             random = np.random.default_rng([self._seed, first, end])
-            early = np.zeros_like(counts)
-            while missing := (middle - first) * self._shard_blocks - early.sum():
-                unused = counts - early
-                early += np.minimum(random.multinomial(missing, unused / unused.sum()), unused)
+            wanted = (middle - first) * self._shard_blocks
+            early = random.binomial(counts, wanted / counts.sum())
+            while missing := wanted - early.sum():
+                pool = counts - early if missing > 0 else early
+                drawn = np.minimum(random.multinomial(abs(missing), pool / pool.sum()), pool)
+                early = early + np.sign(missing) * drawn
             if shard < middle:
                 end, counts = middle, early
             else:
