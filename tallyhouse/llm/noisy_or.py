@@ -12,6 +12,8 @@ import numpy as np
 # So low that a million featureless instances do not make a bag positive.
 BIAS = -16.0
 
+# Imagined negative bags, so that a few labels cannot make the leak a certainty.
+_PRIOR_NEGATIVES = 2
 _STEPS, _STEP_SIZE = 300, 0.3
 _MOMENTUM, _SCALE_MEMORY = 0.8, 0.95
 
@@ -62,4 +64,5 @@ def _gradient(bags: Bags, weights: np.ndarray, leak_logit: float, penalty: float
     by_bag = bags.importance * (1 - bags.is_positive / probability(totals))
     by_instance = by_bag[bags.bag_of_instance] * probability(hazards)
     by_weight = np.bincount(bags.feature, by_instance[bags.instance], len(weights)) + penalty
-    return np.append(by_weight, by_bag.sum() * probability(hazard(leak_logit)))
+    by_leak = (by_bag.sum() + _PRIOR_NEGATIVES) * probability(hazard(leak_logit))
+    return np.append(by_weight, by_leak)
