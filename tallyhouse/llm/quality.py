@@ -27,7 +27,6 @@ _LEAST_SPREADS = {
     "asin(sqrt(n_dup_lines / n_lines))": 0.2,
     "asin(sqrt(n_repeat_words / n_words))": 0.22,
 }
-_SCOPES = (["lang", "source"], ["lang"], [])
 
 
 def assess_quality(docs: DataFrame, false_alarms: float = 1e-4, min_group: int = 50) -> DataFrame:
@@ -67,7 +66,7 @@ def _judge(docs: DataFrame, carried: Column, false_alarms: float, min_group: int
         .withColumn("base_failed", F.expr(_BASE_FAILED))
         .withColumn("x", F.when(~F.col("base_failed"), vector))
     )
-    groups = [F.to_json(F.array(*scope).cast("array<string>")) for scope in _SCOPES]
+    groups = [F.to_json(F.slice(F.array("lang", "source"), 1, depth)) for depth in (2, 1, 0)]
 
     def estimate() -> DataFrame:
         distinct = measured.where(~F.col("base_failed")).select("lang", "source", "x").distinct()
