@@ -15,7 +15,7 @@ _LARGEST_STEP = 4.0
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """For each tree, the ``features`` and ``thresholds`` of its forks in heap order, and ``leaves``."""
+    """The ``features`` and ``thresholds`` of each tree's forks in heap order, and its leaves."""
 
     features: np.ndarray
     thresholds: np.ndarray

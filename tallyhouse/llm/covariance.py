@@ -24,7 +24,11 @@ _REWEIGHTED_SHARE = 0.975
 
 
 def robust_estimates(
-    points: DataFrame, dimensions: int, min_points: int, support: float = 0.6, tolerance: float = 0.01
+    points: DataFrame,
+    dimensions: int,
+    min_points: int,
+    support: float = 0.6,
+    tolerance: float = 0.01,
 ) -> DataFrame:
     """The ``center`` and the flat ``precision`` matrix of each ``group`` of vectors ``x``.
 
@@ -89,7 +93,9 @@ def _moments(dimensions: int) -> dict[str, str]:
     return {"n": "1"} | {f"m{i}": f"x[{i}]" for i in axes} | products
 
 
-def _concentrate(points: DataFrame, estimates: DataFrame, dimensions: int, support: float):
+def _concentrate(
+    points: DataFrame, estimates: DataFrame, dimensions: int, support: float
+) -> DataFrame:
     """Estimate again from the points nearest to each estimate."""
     moments, keys = _moments(dimensions), ["group", "start", "before"]
     ring = F.floor(F.log2(squared_distance(dimensions) + 1e-3) * _RINGS_PER_DOUBLING)

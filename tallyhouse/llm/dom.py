@@ -52,8 +52,12 @@ HINT_WORDS = {
     Hint.FORM: "form search login signup subscribe newsletter",
     Hint.MENU: "nav navbar navigation menu breadcrumb breadcrumbs crumbs pagination pager",
     Hint.FOOTER: "footer foot copyright contentinfo colophon legal ftr",
-    Hint.SIDEBAR: "sidebar side aside widget rail complementary related recommended popular trending",
-    Hint.ADVERT: "ad ads adv advert adverts advertisement advertising sponsor sponsored promo banner",
+    Hint.SIDEBAR: (
+        "sidebar side aside widget rail complementary related recommended popular trending"
+    ),
+    Hint.ADVERT: (
+        "ad ads adv advert adverts advertisement advertising sponsor sponsored promo banner"
+    ),
     Hint.NOTICE: "cookie cookies consent gdpr notice alert modal popup dialog overlay disclaimer",
     Hint.COMMENTS: "comments comment replies reply discussion responses respond",
     Hint.SHARING: "share sharing social tags follow",
@@ -140,7 +144,7 @@ class Forest:
 
     def add_page(self, html: str) -> None:
         builder = _PageBuilder(self)
-        parts = iter(_MARKUP.split(html.removeprefix("﻿")))
+        parts = iter(_MARKUP.split(html.removeprefix("\ufeff")))
         builder.add_text(next(parts))
         for _, slash, tag, attributes, text in zip(*[parts] * 5):
             if slash:
@@ -186,7 +190,8 @@ class _PageBuilder:
             self.end_block()
             parent, _, depth = self._block
             self._block = len(self._nodes), tag, depth + 1
-            self._nodes.append((parent, depth + 1, kind, hints | int(TAG_HINTS.get(tag, 0)), 0, 0, 0))
+            hints |= int(TAG_HINTS.get(tag, 0))
+            self._nodes.append((parent, depth + 1, kind, hints, 0, 0, 0))
         elif tag == "a" and "href" in attributes.lower():
             self._state |= _IN_LINK
         elif hints & _CLUTTER:
@@ -219,5 +224,6 @@ class _PageBuilder:
         if text := " ".join("".join(self._pieces).split()):
             parent, _, depth = self._block
             self._texts[len(self._nodes)] = text
-            self._nodes.append((parent, depth + 1, 0, 0, len(text), self._in_links, self._in_clutter))
+            chars = len(text), self._in_links, self._in_clutter
+            self._nodes.append((parent, depth + 1, 0, 0, *chars))
         self._pieces, self._in_links, self._in_clutter = [], 0, 0

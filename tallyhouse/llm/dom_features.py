@@ -4,6 +4,7 @@ import numpy as np
 
 from tallyhouse.llm.dom import KINDS, Forest, Hint
 
+_ARTICLE = Hint.ARTICLE.value
 _FOR = (Hint.ARTICLE | Hint.MAIN | Hint.CONTENT).value
 _AGAINST = sum(hint.value for hint in Hint if hint >= Hint.HEADER)
 _PARAGRAPH, _TOP_HEADING = KINDS.index("p address"), KINDS.index("h1")
@@ -100,6 +101,7 @@ class NodeTable:
         hints, parent, kind = self._hints, self.parent, self._kind
         root = np.flatnonzero(self.is_root)[self.page]
         inherited, contained = self.above(hints, np.bitwise_or), self.below(hints, np.bitwise_or)
+        on_page = contained[root]
         headings, main_tags = self.below(kind == _TOP_HEADING), self.below(kind == _MAIN_TAG)
         headings_before = np.cumsum(kind == _TOP_HEADING)
 
@@ -116,7 +118,7 @@ class NodeTable:
             *(kind == number for number in range(len(KINDS))),
             *(kind[parent] == number for number in range(1, len(KINDS))),
             *(bits & hint.value != 0 for bits in (hints, inherited) for hint in Hint),
-            *(contained[at] & hint != 0 for at in (..., root) for hint in (Hint.ARTICLE.value, _FOR)),
+            *(bits & hint != 0 for bits in (contained, on_page) for hint in (_ARTICLE, _FOR)),
             *(self.above(kind == tag, np.logical_or) for tag in (_MAIN_TAG, _CLUTTER_TAG)),
             nearest(is_for - 2 * is_against),
             suspect != 0,

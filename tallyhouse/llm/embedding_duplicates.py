@@ -49,10 +49,9 @@ def embedding_classes(
         & F.exists("embedding", lambda value: value != 0)
     )
     # Two hashes make 128 bits, so that unequal vectors never pass for copies.
-    digest = F.struct(*(F.xxhash64(F.lit(n), "label", "embedding").alias(f"half{n}") for n in (0, 1)))
-    rows = vectors.select(
-        F.col("vec_id").cast("long"), "label", "embedding", F.when(is_usable, digest).alias("digest")
-    )
+    halves = (F.xxhash64(F.lit(n), "label", "embedding").alias(f"half{n}") for n in (0, 1))
+    digest = F.when(is_usable, F.struct(*halves)).alias("digest")
+    rows = vectors.select(F.col("vec_id").cast("long"), "label", "embedding", digest)
 
     def classes() -> DataFrame:
         nodes = materialize(
@@ -176,6 +175,7 @@ def _due_here(
         cells = np.empty((len(units), 1 + lattice.n_probes), np.int64)
         cells[involved] = lattice.cells(units[involved], earlier)
         there, back = reaches(cells[ours], cells[theirs]), reaches(cells[theirs], cells[ours])
-        elsewhere = np.where(table[ours] > earlier, there | back, back & (node[theirs] < node[ours]))
+        is_return_visit = back & (node[theirs] < node[ours])
+        elsewhere = np.where(table[ours] > earlier, there | back, is_return_visit)
         left, right = (np.delete(side, asking[elsewhere]) for side in (left, right))
     return left, right

@@ -28,9 +28,9 @@ _HTML_AT_ONCE = 1 << 19
 def extract_main_text(pages: DataFrame, model: BoostedTrees | None = None) -> DataFrame:
     """Extract the article of each page, by ``model`` or else by :func:`general_extractor`.
 
-    Returns ``page_id``, ``url``, ``text`` and its ``n_chars`` in code points. The text is the chosen
-    blocks in page order, joined by an empty line. Character references are decoded, and white
-    space in a block becomes one space. So does a ``<br>``, while two of them end the block.
+    Returns ``page_id``, ``url``, ``text`` and its ``n_chars`` in code points. The text is the
+    chosen blocks in page order, joined by an empty line. Character references are decoded, and
+    white space in a block becomes one space. So does a ``<br>``, while two of them end the block.
 
     A null or empty ``html``, or one without main text, gives an empty text. Broken markup is read
     leniently, however long or deep. Every row is extracted, also one that is repeated or has a null
@@ -43,7 +43,7 @@ def extract_main_text(pages: DataFrame, model: BoostedTrees | None = None) -> Da
 
 
 def train_extractor(labelled: DataFrame, max_nodes: int = 200_000) -> BoostedTrees:
-    """Fit a model to pages with their ``html`` and their true main ``text``, blocks joined as above.
+    """Fit a model to pages with their ``html`` and the ``text`` that should be extracted.
 
     Spark parses the pages and describes their nodes. The trees are fitted to at most ``max_nodes``
     of those, drawn by hash.

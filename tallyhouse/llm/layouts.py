@@ -45,7 +45,8 @@ class _Composer:
         middle += self._maybe(0.25, self._sidebar) + comments + self._maybe(0.2, self._form)
         if self._style != "bare" and self._chance(0.4):
             middle = self._region(Hint.MAIN, middle)
-        columns = [self._maybe(0.2, self._sidebar), self._wrap(middle), self._maybe(0.5, self._sidebar)]
+        columns = [self._maybe(0.2, self._sidebar), self._wrap(middle)]
+        columns.append(self._maybe(0.5, self._sidebar))
         if self._style != "semantic" and self._chance(0.15):
             cells = "".join(_element("td", column) for column in columns)
             columns = [_element("table", _element("tr", cells))]
@@ -133,7 +134,11 @@ class _Composer:
             return _element(tag, _element("h3", self._link(6)) + self._blurb(15))
 
         def box() -> str:
-            kinds = [lambda: self._links(4), lambda: self._blurb(25), lambda: self._several(3, teaser)]
+            kinds = [
+                lambda: self._links(4),
+                lambda: self._blurb(25),
+                lambda: self._several(3, teaser),
+            ]
             return self._wrap(self._maybe(0.7, self._heading) + self._random.choice(kinds)())
 
         return self._region(Hint.SIDEBAR, self._several(2, box))
@@ -145,9 +150,12 @@ class _Composer:
             inner = self._maybe(0.7, lambda: author) + self._wrap(said)
             if self._style == "semantic" and self._chance(0.3):
                 return _element("article", inner)
-            return self._region(Hint.COMMENTS, inner) if self._chance(0.6) else _element("li", inner)
+            if self._chance(0.6):
+                return self._region(Hint.COMMENTS, inner)
+            return _element("li", inner)
 
-        return self._region(Hint.COMMENTS, self._maybe(0.7, self._heading) + self._several(5, comment))
+        heading = self._maybe(0.7, self._heading)
+        return self._region(Hint.COMMENTS, heading + self._several(5, comment))
 
     def _article(self) -> str:
         title = self._link(7, ARTICLE_MARK) if self._chance(0.08) else self._words(7, ARTICLE_MARK)
@@ -173,7 +181,8 @@ class _Composer:
             words = text(self._typical_words if self._chance(0.85) else 3)
             if self._chance(0.25):
                 words += f" {self._link(2, ARTICLE_MARK)} {text(self._typical_words / 2)}"
-            return _element(self._paragraph_tag, words) if self._paragraph_tag else f"{words}<br><br>"
+            tag = self._paragraph_tag
+            return _element(tag, words) if tag else f"{words}<br><br>"
 
         def row() -> str:
             return _element("tr", self._several(3, lambda: _element("td", text(2)), 2))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.batches import Batches, bounds_of, joined_ranges, map_batches
 from tallyhouse.llm.documents import one_row_per_key, row_key
 from tallyhouse.llm.hashing import scramble
-from tallyhouse.llm.words import GAP, WORD, words_of
+from tallyhouse.llm.words import GAP, WORD, once, words_of
 from tallyhouse.operators.ordered import with_running_totals
 from tallyhouse.sources.scratch import materialize
 
@@ -54,10 +54,12 @@ class Mixture:
     pieces: DataFrame
 
     def usage(self) -> DataFrame:
-        """Each row's ``size``, its ``source_size`` and ``target``, and its words ``taken`` in all."""
-        taken = self.pieces.groupBy("document").agg(F.sum("length").alias("taken"))
-        return self.documents.join(taken, "document", "left").select(
-            "key.doc_id", "size", "source_size", "target", F.zeroifnull("taken").alias("taken"), "source"
+        """Each row's ``size``, ``source_size`` and ``target``, and its words ``taken`` in all."""
+        totals = self.pieces.groupBy("document").agg(F.sum("length").alias("taken"))
+        return (
+            self.documents.join(totals, "document", "left")
+            .fillna(0, "taken")
+            .select("key.doc_id", "size", "source_size", "target", "taken", "source")
         )
 
     def apply_to(self, docs: DataFrame) -> DataFrame:
@@ -74,12 +76,7 @@ class Mixture:
             .join(self.documents, "document")
             .select("key", F.when(F.col("taken") < F.col("size"), F.col("stretches")).alias("only"))
         )
-        words = F.regexp_extract_all("row.text", F.lit(f"{WORD}{GAP}*"), 0)
-        kept_words = F.transform(
-            F.array(words),
-            lambda once: F.transform("only", lambda part: F.slice(once, part.start + 1, part.length)),
-        )[0]
-        text = F.concat_ws("", F.flatten(kept_words))
+        text = _stretches_of(F.col("row.text"), F.col("only"))
         cut = F.col("row").withField("text", text)
         if "n_chars" in docs.columns:
             cut = cut.withField("n_chars", F.length(text).cast(docs.schema["n_chars"].dataType))
@@ -88,10 +85,21 @@ class Mixture:
         return rows.select(F.inline(F.array(row)))
 
 
+def _stretches_of(text: Column, stretches: Column) -> Column:
+    """These stretches of words, each word with the white space that follows it."""
+
+    def chosen(words: Column) -> Column:
+        return F.transform(stretches, lambda part: F.slice(words, part.start + 1, part.length))
+
+    spaced_words = F.regexp_extract_all(text, F.lit(f"{WORD}{GAP}*"), 0)
+    return F.concat_ws("", F.flatten(once(spaced_words, chosen)))
+
+
 def measure_corpus(docs: DataFrame) -> SizedCorpus:
     """Count the words of all ``docs``. More than :data:`MAX_SOURCES` sources are an error."""
     size = F.size(words_of("text")).cast("long").alias("size")
-    sized = materialize(docs.select(row_key("source").alias("key"), F.col("source").cast("string"), size))
+    key, source = row_key("source").alias("key"), F.col("source").cast("string")
+    sized = materialize(docs.select(key, source, size))
     totals = sized.groupBy("source").sum("size").orderBy(F.asc_nulls_last("source"))
     source_sizes = dict(totals.take(MAX_SOURCES + 1))
     if len(source_sizes) > MAX_SOURCES:
@@ -140,10 +148,12 @@ def mix_sources(
     )
     order = ["words_before", F.xxhash64("key", F.lit(seed)), "key"]
     size, end = F.col("size"), F.col("running_size")
+    # Where a document ends is its own, unless it has no words.
+    number = F.when(size > 0, end).otherwise(-1 - F.monotonically_increasing_id())
     documents = materialize(
         with_running_totals(materialize(described), [], order, ["size"])
         .withColumn("first_word", end - size - F.col("words_before"))
-        .withColumn("document", F.when(size > 0, end).otherwise(-1 - F.monotonically_increasing_id()))
+        .withColumn("document", number)
         .drop("name", "words_before", "running_size", "total_size")
     )
 

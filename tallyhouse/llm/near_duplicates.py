@@ -121,9 +121,9 @@ def _linked_nodes(nodes: DataFrame, texts: DataFrame, minhash: MinHash) -> DataF
 def _shared_buckets(signatures: DataFrame, minhash: MinHash) -> DataFrame:
     """A row for each ``node`` and ``band`` whose ``bucket`` holds other nodes too."""
     band, size = F.col("band"), minhash.band_size
-    placed = signatures.withColumn("band", F.explode(F.lit(list(range(minhash.n_bands))))).select(
-        "node", band, F.xxhash64(band, F.substring("signature", band * size + 1, size)).alias("bucket")
-    )
+    bucket = F.xxhash64(band, F.substring("signature", band * size + 1, size)).alias("bucket")
+    bands = F.explode(F.lit(list(range(minhash.n_bands))))
+    placed = signatures.withColumn("band", bands).select("node", band, bucket)
     shared = (
         placed.groupBy("bucket")
         .agg(F.count("*").alias("n_right"), F.min("node").alias("first_node"))
@@ -143,15 +143,14 @@ def _sets_of(nodes: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
 
 def _outsiders_on_the_left(members: DataFrame, labels: DataFrame) -> DataFrame:
     """The members of buckets that hold several classes. Those of the largest are not left ones."""
-    labelled = materialize(
-        members.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    )
-    largest = F.max(F.struct("count", "component"))
+    component = F.coalesce("component", "node")
+    labelled = materialize(members.join(labels, "node", "left").withColumn("component", component))
+    largest = F.max(F.struct("count", "component"))["component"].alias("largest")
     mixed = (
         labelled.groupBy("bucket", "component")
         .count()
         .groupBy("bucket")
-        .agg(largest["component"].alias("largest"), (F.sum("count") - F.max("count")).alias("n_left"))
+        .agg(largest, (F.sum("count") - F.max("count")).alias("n_left"))
         .where("n_left > 0")
     )
     sides = lookup_join(labelled, mixed, ["bucket"], "node", "inner")
@@ -200,7 +199,8 @@ def _screen(minhash: MinHash, batches: Batches) -> Batches:
         rows = np.union1d(left, right)
         bounds = np.searchsorted(left, np.append(rows, len(batch))).astype(np.int32)
         partners = pa.ListArray.from_arrays(bounds, node[right])
-        yield batch.select(["tile", "node", "component"]).take(rows).append_column("partners", partners)
+        suspects = batch.select(["tile", "node", "component"]).take(rows)
+        yield suspects.append_column("partners", partners)
 
 
 def _confirm(minhash: MinHash, batches: Batches) -> Batches:

@@ -4,13 +4,11 @@ Everything here is Spark SQL. Each text is measured where it is read, and only i
 are stored and summed.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.covariance import chi_square_quantile, robust_estimates, squared_distance
-from tallyhouse.llm.words import WORD, or_empty, words_of
+from tallyhouse.llm.words import WORD, once, or_empty, words_of
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.sources.scratch import keep_only_result, materialize
 
@@ -18,7 +16,7 @@ BASE_STATISTICS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repea
 
 _BASE_FAILED = "n_words < 50 OR 100 * n_repeat_words > 50 * n_words"
 # The statistics under transforms that steady their variance, each with the least spread that any
-# group is allowed. Sound prose repeats a line or a phrase far more often than it fills with symbols.
+# group is allowed. Sound prose repeats a line or phrase far more often than it fills with symbols.
 _LEAST_SPREADS = {
     "ln(word_chars / n_words)": 0.06,
     "asin(sqrt(n_symbols / word_chars))": 0.045,
@@ -131,11 +129,6 @@ def _repeated_words(words: Column) -> Column:
 
         return F.filter(ordered, has_twin)["place"]
 
-    places = _once(_once(words, windows), repeated)
+    places = once(once(words, windows), repeated)
     covered = F.transform(places, lambda place: F.array(place, place + 1, place + 2))
     return F.size(F.array_distinct(F.flatten(covered)))
-
-
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with ``value`` computed once even if ``use`` reads it for each element."""
-    return F.transform(F.array(value), use)[0]

@@ -32,7 +32,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity and offending sentences, by a model that saw no held-out label."""
     scored = score_toxicity(_table(spark, data_dir, "documents"), toxicity_model(spark, data_dir))
     predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
-    return scored.select("doc_id", _is_held_out().alias("held_out"), "score", predicted, "sentences")
+    held_out = _is_held_out().alias("held_out")
+    return scored.select("doc_id", held_out, "score", predicted, "sentences")
 
 
 def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,7 +59,7 @@ class Sentences:
         return np.concatenate(hashes).view(np.int64), np.concatenate(owners)
 
     def spans(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where these sentences' first words start and last words end, in characters of the text."""
+        """Where these sentences' first words start and last words end, in characters."""
         last_words = np.append(self.first_words, len(self.word_starts))[numbers + 1] - 1
         continuations = np.flatnonzero(self.data >> 6 == 0b10)
         origin, start, end = (

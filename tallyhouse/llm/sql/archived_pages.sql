@@ -3,7 +3,9 @@ SELECT
     strlen(payload) AS payload_bytes,
     array_to_string(list_transform(
         range(32),
-        lambda place: 'ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[1 + ('0b' || substr(bits, 5 * place + 1, 5))::INT]
+        lambda place: 'ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[
+            1 + ('0b' || substr(bits, 5 * place + 1, 5))::INT
+        ]
     ), '') AS payload_digest,
     if(page_id = original, 'response', 'revisit') AS record_type,
     nullif(original, page_id) AS refers_to

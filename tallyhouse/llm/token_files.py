@@ -69,7 +69,9 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(f"{_FILE}, start long").parquet(f"{folder}/manifest")
 
 
-def read_token_files(spark: SparkSession, folder: str, wanted: DataFrame | None = None) -> DataFrame:
+def read_token_files(
+    spark: SparkSession, folder: str, wanted: DataFrame | None = None
+) -> DataFrame:
     """Read the documents whose ``doc_id`` is in ``wanted``, or else all of them.
 
     Returns ``doc_id``, ``start`` (the ids of all documents before it), ``n_tokens`` and the ``ids``
@@ -78,7 +80,7 @@ def read_token_files(spark: SparkSession, folder: str, wanted: DataFrame | None
     """
     shared, manifest = SharedFolder.at(spark, folder), read_manifest(spark, folder)
     if wanted is None:
-        files = manifest.select("file", "start").repartitionByRange(max(1, manifest.count()), "file")
+        files = manifest.repartitionByRange(max(1, manifest.count()), "file")
         return map_batches(files, partial(_read_whole_files, shared), _DOCUMENT)
 
     place = F.struct("file", "start").alias("place")

@@ -105,7 +105,8 @@ def _draw_labels(labels: DataFrame, per_class: int) -> tuple[DataFrame, dict[boo
 
 
 def _class_sizes(rows: DataFrame) -> dict[bool, int]:
-    return dict(zip((False, True), rows.agg(F.count_if(~F.col("toxic")), F.count_if("toxic")).first()))
+    clean, toxic = rows.agg(F.count_if(~F.col("toxic")), F.count_if("toxic")).first()
+    return {False: clean, True: toxic}
 
 
 def _candidate_cues(
@@ -184,7 +185,8 @@ def _cue_places(cues: np.ndarray, batches: Batches) -> Batches:
 def _bags(places: pa.Table, importance: dict[bool, float]) -> noisy_or.Bags:
     sentences, cues = (places[name].combine_chunks() for name in ("sentences", "cues"))
     owners = sentences.value_parent_indices().to_numpy()
-    instances, instance = np.unique(owners << 32 | sentences.flatten().to_numpy(), return_inverse=True)
+    names = owners << 32 | sentences.flatten().to_numpy()
+    instances, instance = np.unique(names, return_inverse=True)
     is_toxic = places["toxic"].to_numpy().astype(bool)
     weight = np.where(is_toxic, importance[True], importance[False])
     return noisy_or.Bags(is_toxic, weight, instances >> 32, instance, cues.flatten().to_numpy())

@@ -71,7 +71,8 @@ def write_warc(
             .drop("n")
         )
         marked = lookup_join(rows, originals, ["digest"], "page_id").drop("digest")
-        write_index(materialize(map_batches(marked, write, "line string")), f"{folder}/index", block_lines)
+        lines = materialize(map_batches(marked, write, "line string"))
+        write_index(lines, f"{folder}/index", block_lines)
 
 
 def read_captures(wanted: DataFrame, folder: str) -> DataFrame:
@@ -90,7 +91,7 @@ def read_captures(wanted: DataFrame, folder: str) -> DataFrame:
 
 
 def read_pages(wanted: DataFrame, folder: str) -> DataFrame:
-    """As :func:`read_captures`, but as ``page_id``, ``url`` and ``html``, with revisits resolved."""
+    """The ``page_id``, ``url`` and ``html`` of each wanted capture, with revisits resolved."""
     records = materialize(read_captures(wanted, folder))
     is_response = F.col("record_type") == "response"
     revisits = records.where(~is_response).drop("payload")
@@ -114,7 +115,9 @@ def _page(row: dict) -> Page:
     return Page(row["page_id"], target_uri(row["page_id"], row["url"]))
 
 
-def _write_archives(folder: SharedFolder, moment: datetime, file_bytes: int, batches: Batches):
+def _write_archives(
+    folder: SharedFolder, moment: datetime, file_bytes: int, batches: Batches
+) -> Batches:
     date, timestamp = f"{moment:%Y-%m-%dT%H:%M:%SZ}", f"{moment:%Y%m%d%H%M%S}"
     rows = to_rows(in_portions(batches, "payload"))
 
@@ -139,6 +142,7 @@ def _read_records(folder: SharedFolder, batches: Batches) -> Batches:
         for name, places in groupby(to_rows(batches), itemgetter("filename")):
             with folder.open(f"archives/{name}") as archive:
                 for place in places:
-                    yield warc_records.parse_capture(archive.read_at(place["length"], place["offset"]))
+                    member = archive.read_at(place["length"], place["offset"])
+                    yield warc_records.parse_capture(member)
 
     return from_rows(records(), _RECORD, weigh=lambda record: len(record["payload"] or b""))

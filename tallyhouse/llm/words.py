@@ -1,5 +1,7 @@
 """Texts and their words. A word is a run of anything but spaces, tabs and line or page breaks."""
 
+from collections.abc import Callable
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +26,11 @@ def words_of(text: Column | str) -> Column:
     return F.regexp_extract_all(or_empty(text), F.lit(WORD), 0)
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once even if ``use`` reads it for every word."""
+    return F.transform(F.array(value), use)[0]
+
+
 def word_spans(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The start and length of each word in UTF-8 texts that lie end to end."""
     return runs((data != 0x20) & ((data < 0x09) | (data > 0x0D)), bounds)

@@ -45,7 +45,7 @@ ODD_DOCUMENTS = [
     (-5, None, "en", "web"),
     (-4, "", None, None),
     (-3, " \t\r\n\x0b\x0c", "en", "web"),
-    (-2, "É ü 日本語 😀\x00 <|endoftext|> <s> it's  ▁", "xx", "é"),
+    (-2, "É\u00a0ü\u2003日本語 😀\x00 <|endoftext|> <s> it's  ▁", "xx", "é"),
     (-1, prose(-1, 30_000), "en", "web"),
     (1 << 62, "x" * 3000, "en", "web"),
     (None, prose(9001, 80), "en", "web"),

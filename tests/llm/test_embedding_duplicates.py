@@ -62,7 +62,8 @@ def test_recall_right_at_the_threshold_and_no_link_below_it(spark):
     random = np.random.default_rng(2)
     cosines = [0.9301] * 400 + [0.9299] * 100
     vectors = np.concatenate([on_a_circle(random, [0, math.acos(one)]) for one in cosines])
-    found = sorted(classes(spark, [(n, row, 0) for n, row in enumerate(vectors.tolist())]).collect())
+    rows = [(n, vector, 0) for n, vector in enumerate(vectors.tolist())]
+    found = sorted(classes(spark, rows).collect())
     assert np.mean([row.n_links == 1 for row in found[:800]]) > 0.97
     assert not any(row.n_links for row in found[800:])
 
@@ -72,7 +73,7 @@ def test_odd_rows(spark):
     rows = [(n, vector, 1) for n, vector in enumerate(useless)]
     rows += [(20, [1.0, 0.0], None), (21, [1.0, 0.0], None), (22, [1.0, 0.0, 0.0], 1)]
     alone = [(vec_id, 0, vec_id, True) for vec_id, *_ in rows]
-    rows += [(30, [1.0, 0.0], 1), (30, [1.0, 0.0], 1), (None, [3e38, 1.0], 1), (31, [1e-44, 0.0], 1)]
+    rows += [(30, [1.0, 0.0], 1)] * 2 + [(None, [3e38, 1.0], 1), (31, [1e-44, 0.0], 1)]
     linked = [(30, 3, 30, True), (30, 3, 30, True), (None, 3, 30, False), (31, 3, 30, False)]
     assert bag(classes(spark, rows)) == bag(alone + linked)
 

@@ -1,4 +1,4 @@
-"""Main-text extraction on hand-written pages, which are made up for the tests, and held-out ones."""
+"""Main-text extraction on held-out and hand-written pages, which are made up for the tests."""
 
 import html
 import re
@@ -10,7 +10,12 @@ import pytest
 from tallyhouse.llm import queries
 from tallyhouse.llm.dom import Forest
 from tallyhouse.llm.dom_features import NodeTable
-from tallyhouse.llm.extraction import extract_main_text, general_extractor, main_texts, train_extractor
+from tallyhouse.llm.extraction import (
+    extract_main_text,
+    general_extractor,
+    main_texts,
+    train_extractor,
+)
 from tallyhouse.llm.layouts import ARTICLE_MARK, compose_page
 from tests.llm.corpus import bag, prose, with_clashing_columns
 
@@ -103,7 +108,8 @@ def test_odd_rows(spark):
         f"<nav>{LINKS}</nav><article><p>{'<p>'.join(long)}": "\n\n".join(long),
         "<div>" * 3000 + f"<article><p>{FIRST}": FIRST,
     }
-    found = extract_main_text(pages(spark, [(key, None, page) for page in texts for key in (1, 1, None)]))
+    rows = [(key, None, page) for page in texts for key in (1, 1, None)]
+    found = extract_main_text(pages(spark, rows))
     assert bag(found) == bag((key, None, t, len(t)) for t in texts.values() for key in (1, 1, None))
     assert extract_main_text(pages(spark, [])).collect() == []
 

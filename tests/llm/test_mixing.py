@@ -103,7 +103,7 @@ def test_tables_without_words(spark, rows):
 
 
 def test_sources_weigh_five_two_and_one_in_order_of_code_points(spark):
-    sources = ["Z", "a", "￿", "😀", None]
+    sources = ["Z", "a", "\uffff", "😀", None]
     docs = documents(spark, [(n, "a b c", "en", source) for n, source in enumerate(sources)])
     usage = sorted(queries.mix_for_training(docs).usage().collect())
     assert [(row.target, row.taken) for row in usage] == [(5, 5), (2, 2), (1, 1), (5, 5), (2, 2)]

@@ -67,17 +67,17 @@ def test_one_whole_row_of_each_class_stays(spark):
     assert bag(kept) == bag(documents(spark, expected))
 
 
-@pytest.mark.parametrize(("shared", "least", "most"), [(160, 1, 1), (110, 0, 0)])
-def test_the_sequential_test_spares_pairs_at_the_threshold(shared, least, most):
+@pytest.mark.parametrize(("shared", "survivors"), [(160, 1000), (110, 0)])
+def test_the_sequential_test_spares_pairs_at_the_threshold(shared, survivors):
     minhash, own = MinHash(shingle_words=1), (200 - shared) // 2
-    texts = [numbered(f"{n}_", first, first + shared + own) for n in range(1000) for first in (0, own)]
+    texts = [numbered(f"{n}_", at, at + shared + own) for n in range(1000) for at in (0, own)]
     signatures = minhash.signatures(*shingle_sets(pa.array(texts), 1))
     agreement = (signatures[::2] == signatures[1::2]).mean(axis=1)
     assert agreement.mean() == pytest.approx(shared / 200, abs=0.005)
     assert agreement.std() < 1.1 * (shared / 200 * (1 - shared / 200) / minhash.n_hashes) ** 0.5
 
     left, _ = minhash.survivors(signatures, np.arange(0, 2000, 2), np.arange(1, 2000, 2))
-    assert least <= len(left) / 1000 <= most
+    assert len(left) == survivors
 
 
 def test_a_higher_miss_probability_prunes_sooner():

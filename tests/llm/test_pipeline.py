@@ -9,7 +9,8 @@ from tests.llm.corpus import ODD_DOCUMENTS, documents, library_encoder, prose, w
 
 def write_tables(spark, folder, rows, labels) -> str:
     documents(spark, rows).write.parquet(f"{folder}/documents.parquet")
-    spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
+    known = spark.createDataFrame(labels, "doc_id long, toxic int")
+    known.write.parquet(f"{folder}/labels.parquet")
     return str(folder)
 
 

@@ -1,4 +1,4 @@
-"""Quality rules against plain Python, and outliers by accuracy. The junk is made up for the tests."""
+"""Quality statistics and outliers. The junk is made up for the tests."""
 
 import random
 from collections import Counter
@@ -32,14 +32,15 @@ def statistics(text: str | None) -> tuple:
 
 def test_statistics_and_fixed_rules_where_there_is_too_little_to_estimate(spark):
     source, distinct = random.Random(0), [f"w{n}" for n in range(99)]
-    pieces = ["a ", "b ", "a\n", "\n", " ", "#", "😀", "\r", " ", "A "]
+    pieces = ["a ", "b ", "a\n", "\n", " ", "#", "😀", "\r", "\u00a0", "A "]
     texts = ["".join(source.choices(pieces, k=source.randint(0, 40))) for _ in range(300)]
     texts += [" ".join(distinct[:count]) for count in (49, 50)]
     texts += [" ".join(distinct[:count] + distinct[:25]) for count in (74, 75)]
     rows = ODD_DOCUMENTS + list(enumerate(texts)) + [(999, "spam " * 50_000)]
 
     expected = [(doc_id, *statistics(text)) for doc_id, text, *_ in rows]
-    assert bag(assess_quality(documents(spark, rows))) == bag((*r, not r[-1], None) for r in expected)
+    judged = assess_quality(documents(spark, rows))
+    assert bag(judged) == bag((*row, not row[-1], None) for row in expected)
 
 
 def test_outliers_are_judged_by_their_own_language_and_source(spark):
@@ -64,13 +65,14 @@ def test_estimates_withstand_a_third_of_outliers(spark):
     sound = random.multivariate_normal([10, -20], covariance, size=(2, 4000))
     outliers = random.normal([150, -150], 5, size=(2000, 2))
     groups = {"clean": sound[0], "dirty": np.concatenate([sound[1], outliers]), "few": outliers[:9]}
-    points = pa.Table.from_pylist([{"group": k, "x": x} for k in groups for x in groups[k].tolist()])
+    points = pa.Table.from_pylist([{"group": key, "x": x} for key in groups for x in groups[key]])
 
     found = robust_estimates(materialize(spark.createDataFrame(points)), 2, min_points=10).collect()
     assert {row.group for row in found} == {"clean", "dirty"}
     for row in found:
         assert row.center == pytest.approx([10, -20], abs=2)
-        assert np.linalg.inv(np.reshape(row.precision, (2, 2))) == pytest.approx(covariance, rel=0.15)
+        estimated = np.linalg.inv(np.reshape(row.precision, (2, 2)))
+        assert estimated == pytest.approx(covariance, rel=0.15)
 
 
 def test_chi_square_quantiles_are_those_of_the_tables():
@@ -84,7 +86,7 @@ def test_an_empty_table(spark):
 
 def test_verdicts_agree_with_the_supplied_labels(spark, data_dir):
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
-    judged = queries.quality_verdicts(spark, data_dir).where("NOT base_failed").join(labels, "doc_id")
-    outcomes = bag(judged.select("quality", "kept"))
+    judged = queries.quality_verdicts(spark, data_dir).join(labels, "doc_id")
+    outcomes = bag(judged.where("NOT base_failed").select("quality", "kept"))
     assert outcomes[1, False] <= 0.01 * outcomes[1, True]
     assert outcomes[0, True] < 0.1 * outcomes[0, False]

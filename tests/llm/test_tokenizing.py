@@ -15,7 +15,7 @@ from tallyhouse.llm.tokenizing import TokenizerFile, tokenizer_path, worker_enco
 from tests.llm.corpus import ODD_DOCUMENTS, bag, documents, library_encoder, prose
 
 TOKENIZERS = ["byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"]
-PIECES = [*"   \n.,a'é́  ▁\t\r1Σ😀\x00\x1c\x85!İ", "the", "It", "'s", "23", "日本"]
+PIECES = [*"   \n.,a'é\u0301\u00a0\u2003▁\t\r1Σ😀\x00\x1c\x85!İ", "the", "It", "'s", "23", "日本"]
 PIECES += ["<|endoftext|>", "<s>"]
 
 
