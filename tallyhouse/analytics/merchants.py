@@ -155,7 +155,8 @@ def city_drill_down(gold: DataFrame) -> DataFrame:
     )
     reach = _customers_by_level(gold, levels)
     measures = ["payments", "gmv", "refunded_amount", "unique_customers", "unique_merchants"]
-    return join_on(totals, reach, ["depth", *levels]).select("depth", *levels, *measures)
+    joined = join_on(totals, reach, ["depth", *levels], "left")
+    return joined.fillna(0, "unique_customers").select("depth", *levels, *measures)
 
 
 def _depth(levels: Sequence[str]) -> Column:

@@ -87,7 +87,12 @@ def fan_out_join(
             (lookup, F.explode(F.sequence(F.lit(0), salts - 1))),
         )
     )
-    return salted.join(copies, [key, "_salt"]).drop("_salt")
+    return spread_over_tasks(salted, [key, "_salt"]).join(copies, [key, "_salt"]).drop("_salt")
+
+
+def spread_over_tasks(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Partition by ``keys`` into all shuffle partitions, which adaptive execution then keeps."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
 def with_keys_in(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:

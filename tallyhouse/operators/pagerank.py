@@ -1,13 +1,48 @@
 """PageRank on a weighted, undirected graph with two kinds of node."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.joins import fits_broadcast, lookup_join, spread_over_tasks
+from tallyhouse.operators.skew import rows_per_task
 from tallyhouse.sources.scratch import materialize
 
 _MAX_PASSES = 200
 
+Send = Callable[[DataFrame], GroupedData]
+
+
+@contextmanager
+def sending_along(edges: DataFrame, sender: str, receiver: str) -> Iterator[Send]:
+    """Partition stored ``edges`` by ``sender`` once, so that only scores move in each pass.
+
+    Gives a function from the senders' ``neighbors`` and ``per_weight`` to their edges, grouped by
+    receiver. The edges of a hub are salted, and only its score is copied. A cached partition that
+    is lost is rebuilt from the stored edges.
+    """
+    keys = [sender, "salt"]
+    salts = F.coalesce(F.ceil(F.col("neighbors") / rows_per_task(edges.sparkSession)), F.lit(1))
+    hubs = edges.groupBy(sender).agg(F.count("*").alias("neighbors")).where(salts > 1)
+    salted = lookup_join(edges, materialize(hubs), [sender], receiver).select(
+        sender, receiver, "weight", F.pmod(F.xxhash64(receiver), salts).alias("salt")
+    )
+    placed = spread_over_tasks(salted, keys).sortWithinPartitions(keys).persist()
+
+    def send(scores: DataFrame) -> GroupedData:
+        salt = F.explode(F.sequence(F.lit(0), salts - 1)).alias("salt")
+        copies = scores.select(sender, "per_weight", salt)
+        strategy = "broadcast" if fits_broadcast(copies) else "merge"
+        return placed.join(copies.hint(strategy), keys).groupBy(receiver)
+
+    try:
+        placed.count()
+        yield send
+    finally:
+        placed.unpersist()
+
 
 def bipartite_pagerank(
     edges: DataFrame, ranked: str, other: str, damping: float = 0.85, tolerance: float = 0.009
@@ -21,28 +56,39 @@ def bipartite_pagerank(
     and ``damping`` squared, so Chebyshev acceleration applies and saves most of the passes.
     """
     edges = materialize(edges)
+    with sending_along(edges, ranked, other) as out, sending_along(edges, other, ranked) as back:
+        return _iterate(edges, ranked, other, out, back, damping, tolerance)
+
+
+def _iterate(
+    edges: DataFrame,
+    ranked: str,
+    other: str,
+    send_out: Send,
+    send_back: Send,
+    damping: float,
+    tolerance: float,
+) -> DataFrame:
     teleport, contraction = 1 - damping, damping**2
-    total = F.sum("weight")
+    neighbors, total = F.count("*").alias("neighbors"), F.sum("weight")
     inflow = teleport + damping * F.sum(F.col("weight") * F.col("per_weight"))
 
-    def send(scores: DataFrame, sender: str, receiver: str):
-        return lookup_join(edges, scores, [sender], receiver, "inner").groupBy(receiver)
-
     # Scores are kept multiplied by the number of nodes. `base` is what teleporting alone brings.
-    others = materialize(edges.groupBy(other).agg((teleport / total).alias("per_weight")))
+    by_teleport = (teleport / total).alias("per_weight")
+    others = materialize(edges.groupBy(other).agg(neighbors, by_teleport))
     start = F.col("base") / (1 - contraction)
     nodes = materialize(
-        send(others, other, ranked)
-        .agg(F.count("*").alias("neighbors"), total.alias("total"), inflow.alias("base"))
+        send_back(others)
+        .agg(neighbors, total.alias("total"), inflow.alias("base"))
         .withColumns({"guess": start, "last_guess": start})
     )
 
     reach, spread = 2 / (2 - contraction), contraction / (2 - contraction)
     momentum = 1.0
     for passes in range(1, _MAX_PASSES + 1):
-        outward = nodes.select(ranked, (F.col("guess") / F.col("total")).alias("per_weight"))
-        back = materialize(send(outward, ranked, other).agg((inflow / total).alias("per_weight")))
-        scores = send(back, other, ranked).agg(inflow.alias("score"))
+        outward = nodes.withColumn("per_weight", F.col("guess") / F.col("total"))
+        back = materialize(send_out(outward).agg(neighbors, (inflow / total).alias("per_weight")))
+        scores = send_back(back).agg(inflow.alias("score"))
         nodes = materialize(scores.join(nodes, ranked))
 
         # The exact scores are a non-negative linear map of `base`, and the errors are the same

@@ -5,12 +5,16 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.joins import fan_out_join, lookup_join, spread_over_tasks
 from tallyhouse.operators.ordered import with_running_totals
 from tallyhouse.sources.scratch import materialize
 
 # Keeps floating-point error from dropping a pair that lies exactly on a bound.
 _SLACK = 1e-12
+# A member with more owners than this is common, and its owners meet in blocks of this size.
+_BLOCK = 256
+_PAIRS_PER_SALT = 16
+_PAIR = ["small", "large", "small_size", "large_size"]
 
 
 def similar_sets(
@@ -20,39 +24,22 @@ def similar_sets(
 
     Only owners with ``min_size`` members or more take part. This is prefix filtering (Xiao and
     others, 2008): with every set sorted from its rarest member to its most common, two similar
-    sets must already meet near their beginnings. Members that occur everywhere come last, so
-    they propose no pairs, yet they count in full when a proposed pair is measured.
+    sets must already meet near their beginnings. Members that occur everywhere come last. They
+    propose pairs only between sets that they alone could make similar, yet they count in full
+    when a proposed pair is measured.
     """
-    entries = _rarest_first(memberships.select(owner, member).toDF("owner", "member"), min_size)
-    # Asking for two early meetings, where that is safe, discards nearly all chance pairs.
-    meetings = min(2, math.ceil(threshold * min_size - _SLACK))
-
-    def leaves_room(side: str, other_size: Column) -> Column:
-        needed = threshold / (1 + threshold) * (F.col(f"{side}_size") + other_size)
-        return F.col(f"{side}_rest") + meetings >= needed * (1 - _SLACK)
-
-    def as_side(side: str) -> DataFrame:
-        return entries.toDF(side, "member", f"{side}_size", f"{side}_rest")
-
-    small_size, large_size = F.col("small_size"), F.col("large_size")
-    pair = ["small", "large", "small_size", "large_size"]
-    proposed = materialize(
-        as_side("small")
-        .where(leaves_room("small", small_size))
-        .join(as_side("large").where(leaves_room("large", threshold * large_size)), "member")
-        .where(F.struct(small_size, "small") < F.struct(large_size, "large"))
-        .where(leaves_room("small", large_size) & leaves_room("large", small_size))
-        .groupBy(pair)
-        .count()
-        .where(F.col("count") >= meetings)
-        .drop("count")
+    entries = rarest_first(memberships.select(owner, member).toDF("owner", "member"), min_size)
+    proposed = materialize(propose_pairs(entries, threshold, min_size))
+    of_small, of_large = (
+        entries.select(F.col("owner").alias(side), "member") for side in ("small", "large")
     )
     shared = (
-        proposed.join(as_side("small").select("small", "member"), "small")
-        .join(as_side("large").select("large", "member"), ["large", "member"], "left_semi")
-        .groupBy(pair)
+        fan_out_join(proposed, of_small, "small", "large", _PAIRS_PER_SALT)
+        .join(of_large, ["large", "member"], "left_semi")
+        .groupBy(_PAIR)
         .count()
     )
+    small_size, large_size = F.col("small_size"), F.col("large_size")
     return shared.select(
         F.least("small", "large").alias("first"),
         F.greatest("small", "large").alias("second"),
@@ -60,22 +47,83 @@ def similar_sets(
     ).where(F.col("similarity") >= threshold)
 
 
-def _rarest_first(memberships: DataFrame, min_size: int) -> DataFrame:
-    """Each shared membership with its set's size and the number of members that follow it."""
+def rarest_first(memberships: DataFrame, min_size: int) -> DataFrame:
+    """Each shared ``member`` of an ``owner``, with its number of ``owners``.
+
+    The set has ``size`` members, ``n_common`` of them common, and ``rest`` that follow this one.
+    """
     memberships = materialize(memberships.distinct())
     frequency = materialize(memberships.groupBy("member").agg(F.count("*").alias("owners")))
-    counted = lookup_join(memberships, frequency, ["member"], "owner")
-    ranked = with_running_totals(
-        counted.withColumn("members", F.lit(1)), ["owner"], ["owners", "member"], ["members"]
-    )
+    tallies = {"members": F.lit(1), "common": (F.col("owners") > _BLOCK).cast("int")}
+    counted = lookup_join(memberships, frequency, ["member"], "owner").withColumns(tallies)
+    ranked = with_running_totals(counted, ["owner"], ["owners", "member"], list(tallies))
     size, rank = F.col("total_members"), F.col("running_members")
     return materialize(
         ranked.where((size >= min_size) & (F.col("owners") > 1)).select(
-            "owner", "member", size.alias("size"), (size - rank).alias("rest")
+            "owner",
+            "member",
+            "owners",
+            size.alias("size"),
+            F.col("total_common").alias("n_common"),
+            (size - rank).alias("rest"),
+        )
+    )
+
+
+def propose_pairs(entries: DataFrame, threshold: float, min_size: int) -> DataFrame:
+    """Pairs of a ``small`` and a ``large`` owner, among which are all the similar ones.
+
+    Asking for two early meetings, where that is safe, discards nearly all chance pairs. The second
+    is not looked for among common members, for it would make all their owners meet. If it is at
+    one, so are all later meetings, and so it is enough that both sets have that many.
+    """
+    wanted = min(2, math.ceil(threshold * min_size - _SLACK))
+    needed = _overlap_needed(threshold, F.col("small_size"), F.col("large_size"))
+    could_be_common = F.max(F.least("small_common", "large_common")) + 1 >= needed
+    return (
+        early_meetings(entries, threshold, wanted)
+        .groupBy(_PAIR)
+        .agg(((F.count("*") >= wanted) | could_be_common).alias("is_proposed"))
+        .where("is_proposed")
+        .select(_PAIR)
+    )
+
+
+def early_meetings(entries: DataFrame, threshold: float, wanted: int) -> DataFrame:
+    """The ``member`` at which two owners meet with enough left of both sets to be similar.
+
+    A member's owners are cut into blocks, and each pair of blocks is joined on its own.
+    """
+    size, n_blocks = F.col("size"), F.ceil(F.col("owners") / _BLOCK)
+    reach = F.col("rest") + F.when(n_blocks > 1, 1).otherwise(wanted)
+
+    def as_side(side: str, other: str, least_other_size: Column) -> DataFrame:
+        prefixes = entries.where(reach >= _overlap_needed(threshold, size, least_other_size))
+        blocks = prefixes.select(
+            "member",
+            F.col("owner").alias(side),
+            size.alias(f"{side}_size"),
+            reach.alias(f"{side}_reach"),
+            F.col("n_common").alias(f"{side}_common"),
+            F.pmod(F.xxhash64("owner"), n_blocks).alias(f"{side}_block"),
+            F.explode(F.sequence(F.lit(0), n_blocks - 1)).alias(f"{other}_block"),
         )
+        return spread_over_tasks(blocks, meeting_place)
+
+    meeting_place = ["member", "small_block", "large_block"]
+    needed = _overlap_needed(threshold, F.col("small_size"), F.col("large_size"))
+    return (
+        as_side("small", "large", size)
+        .join(as_side("large", "small", threshold * size), meeting_place)
+        .where(F.struct("small_size", "small") < F.struct("large_size", "large"))
+        .where(F.least("small_reach", "large_reach") >= needed)
     )
 
 
+def _overlap_needed(threshold: float, size: Column, other_size: Column) -> Column:
+    return threshold / (1 + threshold) * (size + other_size) * (1 - _SLACK)
+
+
 def one_edit_links(texts: DataFrame, node: str, block: str, text: str) -> DataFrame:
     """Links ``(node, neighbor)`` that connect the texts of a block that are one edit apart.
 

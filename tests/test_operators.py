@@ -9,15 +9,16 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators import joins
+from tallyhouse.operators import joins, similarity
 from tallyhouse.operators.as_of import join_valid_version
 from tallyhouse.operators.components import connected_components
-from tallyhouse.operators.joins import lookup_join, with_keys_in
+from tallyhouse.operators.joins import fan_out_join, lookup_join, with_keys_in
 from tallyhouse.operators.ordered import with_previous, with_running_totals
 from tallyhouse.operators.pagerank import bipartite_pagerank
 from tallyhouse.operators.similarity import similar_sets
 from tallyhouse.operators.skew import split_hot_keys
 from tallyhouse.session import temporary_settings
+from tallyhouse.sources.scratch import materialize
 from tests.comparing import assert_same_rows, sorted_tuples, tuples
 
 
@@ -88,7 +89,7 @@ def test_valid_version_at_the_edges_of_periods(spark, as_if_large, short_history
     assert all(row[-1] == expected[row[:2]] for row in found)
 
 
-def test_components_of_long_chains_that_span_many_tasks(spark):
+def test_components_of_long_chains_that_span_many_tasks(spark, either_size):
     chains = [(node, node + 1) for node in range(600) if node % 200 != 199]
     star = [(1000, 1001 + leaf) for leaf in range(199)]
     links = spark.createDataFrame(chains + star + [(5, 5), (7, 6)], "node long, neighbor long")
@@ -98,11 +99,16 @@ def test_components_of_long_chains_that_span_many_tasks(spark):
     components = defaultdict(list)
     for node, label in sorted(labels):
         components[label].append(node)
-    assert sorted(components.values()) == [list(range(n, n + 200)) for n in (0, 200, 400, 1000)]
+    assert components == {n: list(range(n, n + 200)) for n in (0, 200, 400, 1000)}
 
 
-@pytest.mark.parametrize(("threshold", "min_size"), [(0.3, 10), (0.5, 1)])
-def test_similar_sets_are_exactly_those_of_all_pairs(spark, threshold, min_size):
+@pytest.mark.parametrize(
+    ("threshold", "min_size", "block"), [(0.3, 10, 256), (0.3, 10, 40), (0.5, 1, 40)]
+)
+def test_similar_sets_are_exactly_those_of_all_pairs(
+    spark, monkeypatch, threshold, min_size, block
+):
+    monkeypatch.setattr(similarity, "_BLOCK", block)
     source = random.Random(0)
     sets = {
         f"s{n:03}": {-1, *source.sample(range(n % 4 * 10, n % 4 * 10 + 40), source.randint(0, 35))}
@@ -118,6 +124,31 @@ def test_similar_sets_are_exactly_those_of_all_pairs(spark, threshold, min_size)
     assert sorted_tuples(similar_sets(memberships, "name", "item", threshold, min_size)) == expected
 
 
+def sets_of_ten(spark, count: int, everywhere: int):
+    place = F.col("id") % 10
+    member = F.when(place < everywhere, -1 - place).otherwise(F.col("id"))
+    memberships = spark.range(10 * count).select(F.col("id") - place, member)
+    return similarity.rarest_first(memberships.toDF("owner", "member"), 10)
+
+
+def test_members_found_everywhere_make_no_meetings_unless_they_suffice(spark):
+    assert similarity.early_meetings(sets_of_ten(spark, 8000, 4), 0.3, 2).count() == 0
+
+
+def test_the_meetings_at_one_member_are_spread_over_tasks(spark):
+    meetings = similarity.early_meetings(sets_of_ten(spark, 2000, 5), 0.3, 2)
+    counts = [n for _, n in meetings.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(counts) == 2000 * 1999 // 2 and max(counts) < sum(counts) / 3
+
+
+def test_a_fan_out_join_spreads_only_hot_keys(spark):
+    facts = materialize(spark.range(900).withColumn("key", F.expr("least(id DIV 5, 3)")))
+    joined = fan_out_join(facts, spark.range(5).toDF("key"), "key", "id", facts_per_salt=10)
+    tasks = joined.withColumn("task", F.spark_partition_id()).groupBy("key")
+    found = sorted_tuples(tasks.agg(F.count("*"), F.count_distinct("task")))
+    assert found == [(0, 5, 1), (1, 5, 1), (2, 5, 1), (3, 885, 8)]
+
+
 def test_pagerank_of_a_chain_a_hub_and_an_island(spark):
     weights = {(n, 40 + n + step): 1 + n % 3 for n in range(30) for step in (0, 1)}
     weights |= {(0, 80 + n): 1 for n in range(300)} | {(30, 70): 100_000, (31, 71): 2}

@@ -3,9 +3,14 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.catalog import QUERIES
+from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.pagerank import sending_along
 from tallyhouse.plans.inputs import load_enriched_payments, load_payments
+from tallyhouse.session import temporary_settings
+from tallyhouse.sources.scratch import materialize
 
 
 @pytest.fixture
@@ -38,12 +43,39 @@ def test_a_small_merchant_dimension_is_broadcast(spark, data_dir, plan_of):
     assert "BroadcastHashJoin" in operators(plan_of(load_enriched_payments(spark, data_dir)))
 
 
-def test_a_large_merchant_dimension_is_salted(spark, data_dir, plan_of, as_if_large):
-    plan = plan_of(load_enriched_payments(spark, data_dir))
-    assert "BroadcastExchange" not in operators(plan)
+def test_a_large_merchant_dimension_is_not_copied(spark, data_dir, plan_of, as_if_large):
+    steps = operators(plan_of(load_enriched_payments(spark, data_dir)))
+    assert "BroadcastExchange" not in steps and "Generate" not in steps
+
+
+def test_without_adaptive_execution_it_is_salted(spark, data_dir, plan_of, as_if_large):
+    with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        plan = plan_of(load_enriched_payments(spark, data_dir))
+    assert "BroadcastExchange" not in operators(plan) and "Generate" in operators(plan)
     assert re.search(r"hashpartitioning\(.*merchant_id.*_salt", plan)
 
 
+def test_a_hot_key_is_split_even_before_a_grouping_by_it(spark, plan_of, as_if_large):
+    facts = spark.range(0, 90_000, 1, 8).selectExpr("id", "if(id % 3 = 0, id, 1) AS key")
+    lookup = spark.range(90_000).selectExpr("id AS key", "id AS value")
+    sizes = ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes")
+    with temporary_settings(spark, {f"spark.sql.adaptive.{name}": "16k" for name in sizes}):
+        totals = lookup_join(facts, lookup, ["key"], "id").groupBy("key").sum("id", "value")
+        assert len(totals.collect()) == 30_001
+    assert "skew=true" in plan_of(totals)
+
+
+def test_pagerank_moves_only_the_scores(spark, as_if_large):
+    edges = materialize(spark.range(99).selectExpr("id % 7 AS a", "id AS b", "1 AS weight"))
+    columns = ["a", "neighbors", "per_weight"]
+    scores = materialize(edges.groupBy("a").agg(F.count("*"), F.lit(1.0)).toDF(*columns))
+    with sending_along(edges, "a", "b") as send:
+        received = send(scores).sum("per_weight")
+        plan = received._jdf.queryExecution().executedPlan().toString()
+        assert received.count() == 99
+    assert "Exchange" not in plan[plan.index("SortMergeJoin") : plan.index("InMemoryTableScan")]
+
+
 @pytest.mark.parametrize("name", [name for name in QUERIES if name.startswith(("mart", "report"))])
 def test_marts_and_reports_stay_in_the_jvm(spark, data_dir, plan_of, name):
     steps = " ".join(operators(plan_of(QUERIES[name](spark, data_dir))))
