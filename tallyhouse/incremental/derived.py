@@ -4,6 +4,8 @@ Version *n* of a derived table reflects version *n* of the payments. A refresh w
 versions that are missing, so it can be repeated, or resumed after a stop, at any time.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,14 +25,14 @@ def refresh_daily_trend(trend: VersionedTable, payments: VersionedTable) -> None
         if version == 0:
             trend.create(daily_figures(with_features(payments.read(version))))
             continue
-        is_touched = _on_days_of(payments.changes(version))
-        affected = with_features(payments.read(version).where(is_touched))
-        trend.insert(daily_figures(affected), replacing=trend.read().where(is_touched))
+        changed_days = payments.changes(version).select("transaction_date").distinct()
+        days = [day for (day,) in changed_days.collect()]
+        affected = with_features(payments.read(version, around=days).where(_is_on(days)))
+        trend.insert(daily_figures(affected), replacing=trend.read().where(_is_on(days)))
 
 
-def _on_days_of(rows: DataFrame) -> Column:
-    """A filter that the scan can use for the dates in ``rows``, which the calendar bounds."""
-    days = [day for (day,) in rows.select("transaction_date").distinct().collect()]
+def _is_on(days: list[date | None]) -> Column:
+    """A filter that the scan can use. The calendar bounds its length."""
     listed = ", ".join(f"DATE '{day}'" for day in days if day)
     on_listed_day = F.expr(f"transaction_date IN ({listed})") if listed else F.lit(False)
     return on_listed_day | F.col("transaction_date").isNull() if None in days else on_listed_day

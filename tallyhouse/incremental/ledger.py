@@ -6,7 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.incremental.derived import refresh_daily_trend, refresh_merchant_totals
 from tallyhouse.incremental.progress import process_new_rows
-from tallyhouse.incremental.transactions import apply_corrections, load_new_payments, payments_table
+from tallyhouse.incremental.transactions import (
+    apply_corrections,
+    merge_landed_payments,
+    payments_table,
+)
 from tallyhouse.rules import DEFAULT_RULES, CleansingRules
 from tallyhouse.sources.versioned import VersionedTable
 
@@ -14,15 +18,26 @@ from tallyhouse.sources.versioned import VersionedTable
 class Ledger:
     """The corrected payments under ``folder``, with their daily trend and merchant totals."""
 
-    def __init__(self, spark: SparkSession, folder: str, rules: CleansingRules = DEFAULT_RULES):
-        self.payments = payments_table(spark, f"{folder}/payments", by_date=True)
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        rules: CleansingRules = DEFAULT_RULES,
+        partition_days: int = 1,
+    ):
+        self.payments = payments_table(spark, f"{folder}/payments", partition_days)
         self.daily_trend = VersionedTable(spark, f"{folder}/daily_trend", ["transaction_date"])
         self.merchant_totals = VersionedTable(spark, f"{folder}/merchant_totals", ["merchant_id"])
         self._rules = rules
 
     def catch_up(self, bronze: DataFrame, updates: DataFrame, until: datetime) -> None:
         """Take in the payments and corrections that landed up to ``until``. Safe to repeat."""
-        load_new_payments(self.payments, bronze, until, self._rules)
+        process_new_rows(
+            bronze,
+            until,
+            f"{self.payments.folder}/loaded_until.txt",
+            lambda landed: merge_landed_payments(self.payments, landed, self._rules),
+        )
         process_new_rows(
             updates,
             until,

@@ -8,6 +8,7 @@ from tallyhouse.functions.money import from_units, to_units
 from tallyhouse.functions.predicates import has_status
 from tallyhouse.functions.times import DAY, seconds_between
 from tallyhouse.incremental.transactions import identified_copies
+from tallyhouse.operators.dedup import first_per_key
 from tallyhouse.operators.ordered import with_previous
 from tallyhouse.rules import DEFAULT_RULES, REFUNDED, SUCCESS, CleansingRules
 
@@ -40,13 +41,13 @@ def count_status_changes(
 def later_refunds(
     gold: DataFrame, updates: DataFrame, rules: CleansingRules = DEFAULT_RULES
 ) -> DataFrame:
-    """For each category, how many successful payments an update refunded, and how long after."""
-    refunds = (
-        identified_copies(updates, rules)
-        .where(has_status(REFUNDED))
-        .groupBy(_KEY)
-        .agg(F.min("ingested_at").alias("refunded_at"))
-    )
+    """For each category, how many successful payments stand refunded, and how long that took.
+
+    A refund counts only if the payment's newest update says so, and dates from that update.
+    """
+    newest = first_per_key(identified_copies(updates, rules), _KEY, [F.desc("update_id")])
+    refunded_at = F.col("ingested_at").alias("refunded_at")
+    refunds = newest.where(has_status(REFUNDED)).select(*_KEY, refunded_at)
     wait = seconds_between("transaction_timestamp", "refunded_at")
     reversed_amount = F.when(F.col("refunded_at").isNotNull(), F.col("amount"))
     return (

@@ -16,8 +16,13 @@ from tallyhouse.sources.versioned import VersionedTable
 from tallyhouse.sources.warehouse import Warehouse
 
 
-def _store_payments(spark: SparkSession, data_dir: str, by_date: bool = False) -> VersionedTable:
-    table = transactions.payments_table(spark, scratch_folder(spark, "payments"), by_date)
+def _new_payments_table(spark: SparkSession, data_dir: str) -> VersionedTable:
+    days = transactions.partition_days_for(read_landed(spark, data_dir, "raw_transactions"))
+    return transactions.payments_table(spark, scratch_folder(spark, "payments"), days)
+
+
+def _store_payments(spark: SparkSession, data_dir: str) -> VersionedTable:
+    table = _new_payments_table(spark, data_dir)
     table.create(transactions.uncorrected(load_payments(spark, data_dir, through="ingested_at")))
     return table
 
@@ -29,7 +34,7 @@ def _run_ends(landed: DataFrame, runs: int) -> list[datetime]:
 def silver_incremental_load(spark: SparkSession, data_dir: str, runs: int = 3) -> DataFrame:
     """The payments table after loading the landed rows in successive runs by arrival time."""
     landed = read_landed(spark, data_dir, "raw_transactions")
-    table = transactions.payments_table(spark, scratch_folder(spark, "payments"))
+    table = _new_payments_table(spark, data_dir)
     for until in _run_ends(landed, runs):
         transactions.load_new_payments(table, landed, until)
     return table.read().select(*PAYMENT.names, "ingested_at")
@@ -44,7 +49,7 @@ def transactions_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_trend_incremental(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
     """The stored daily trend after batches of corrections, each refreshing only its days."""
-    payments = _store_payments(spark, data_dir, by_date=True)
+    payments = _store_payments(spark, data_dir)
     trend = VersionedTable(spark, scratch_folder(spark, "trend"), ["transaction_date"])
     derived.refresh_daily_trend(trend, payments)
     updates = read_landed(spark, data_dir, "transaction_updates")
@@ -58,7 +63,8 @@ def ledger_catch_up(spark: SparkSession, data_dir: str, runs: int = 2) -> DataFr
     """Merchant totals after scheduled runs that each take in new payments and corrections."""
     landed = read_landed(spark, data_dir, "raw_transactions")
     updates = read_landed(spark, data_dir, "transaction_updates")
-    ledger = Ledger(spark, scratch_folder(spark, "ledger"))
+    days = transactions.partition_days_for(landed)
+    ledger = Ledger(spark, scratch_folder(spark, "ledger"), partition_days=days)
     for until in _run_ends(landed.unionByName(updates.drop("update_id")), runs):
         ledger.catch_up(landed, updates, until)
     return derived.read_merchant_totals(ledger.merchant_totals)
@@ -102,7 +108,7 @@ def gold_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_merchant_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Update stored gold rows after merchant changes, and show what moved where."""
     cleaned = silver.clean_transactions(read_landed(spark, data_dir, "raw_transactions"))
-    table = transactions.payments_table(spark, scratch_folder(spark, "gold"))
+    table = _new_payments_table(spark, data_dir)
     table.create(gold.enrich_transactions(cleaned, load_merchants(spark, data_dir)))
     return merchants.restate_gold(table, merchants_upsert(spark, data_dir))
 

@@ -1,13 +1,3 @@
--- Uses: silver_incremental_load, valid_updates
-SELECT
-    merchant_id,
-    count(*) AS payments,
-    sum(if(transaction_status = 'Success', amount, 0)::DECIMAL(18, 4))::DOUBLE AS gmv,
-    sum(if(transaction_status = 'Refunded', amount, 0)::DECIMAL(18, 4))::DOUBLE AS refunded_amount,
-    sum(if(transaction_status = 'Pending', amount, 0)::DECIMAL(18, 4))::DOUBLE AS pending_amount
-FROM (
-    SELECT DISTINCT ON (transaction_id) *
-    FROM (FROM silver_incremental_load UNION ALL BY NAME FROM valid_updates)
-    ORDER BY update_id DESC NULLS LAST
-)
-GROUP BY merchant_id
+-- The ledger must agree with the stream of corrections over the silver table.
+-- Uses: stream_merchant_totals
+SELECT * FROM stream_merchant_totals

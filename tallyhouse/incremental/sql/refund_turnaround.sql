@@ -9,10 +9,10 @@ SELECT
     max(epoch(refunded_at - transaction_timestamp)) / 86400 AS max_days_to_refund
 FROM enriched_payments
 LEFT JOIN (
-    SELECT transaction_id, min(ingested_at) AS refunded_at
+    SELECT transaction_id, arg_max(ingested_at, update_id) AS refunded_at
     FROM valid_updates
-    WHERE transaction_status = 'Refunded'
     GROUP BY transaction_id
+    HAVING arg_max(transaction_status, update_id) = 'Refunded'
 ) USING (transaction_id)
 WHERE is_success
 GROUP BY merchant_category

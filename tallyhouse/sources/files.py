@@ -36,10 +36,24 @@ def is_finished(spark: SparkSession, folder: str) -> bool:
     return file_system.exists(marker)
 
 
+def mark_finished(spark: SparkSession, folder: str) -> None:
+    """Give ``folder`` the marker with which a Spark write ends."""
+    write_text(spark, f"{folder}/{_SUCCESS_MARKER}", "")
+
+
+def children(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The names in ``folder`` that match the glob ``pattern``."""
+    return [child.getPath().getName() for child in _matches(spark, folder, pattern)]
+
+
+def children_with(spark: SparkSession, folder: str, marker: str) -> list[str]:
+    """The names of the subfolders of ``folder`` that hold the file ``marker``."""
+    return [one.getPath().getParent().getName() for one in _matches(spark, folder, f"*/{marker}")]
+
+
 def finished_children(spark: SparkSession, folder: str) -> list[str]:
     """The names of the subfolders of ``folder`` whose write ran to its end."""
-    markers = _matches(spark, folder, f"*/{_SUCCESS_MARKER}")
-    return [marker.getPath().getParent().getName() for marker in markers]
+    return children_with(spark, folder, _SUCCESS_MARKER)
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:

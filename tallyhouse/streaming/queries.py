@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse import schemas
 from tallyhouse.incremental.derived import read_merchant_totals, refresh_merchant_totals
-from tallyhouse.incremental.transactions import payments_table, uncorrected
+from tallyhouse.incremental.transactions import partition_days_for, payments_table, uncorrected
 from tallyhouse.plans.inputs import load_merchants, load_payments
 from tallyhouse.sources.landing import read_landed, read_landed_lines
 from tallyhouse.sources.scratch import materialize, scratch_folder
@@ -18,6 +18,15 @@ from tallyhouse.streaming.running import StreamJob, replay
 from tallyhouse.streaming.sinks import SettlingTable
 
 
+def _partition_days(spark: SparkSession, data_dir: str) -> int:
+    return partition_days_for(read_landed(spark, data_dir, "raw_transactions"))
+
+
+def _new_payments_table(spark: SparkSession, data_dir: str) -> VersionedTable:
+    folder = scratch_folder(spark, "payments")
+    return payments_table(spark, folder, _partition_days(spark, data_dir))
+
+
 def _replay_payments(spark: SparkSession, data_dir: str, job: StreamJob) -> None:
     replay([read_landed(spark, data_dir, "raw_transactions")], "ingested_at", job)
 
@@ -37,14 +46,14 @@ def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_gold_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gold table, without lineage, after cleaning and enriching payments as they land."""
     merchants = materialize(load_merchants(spark, data_dir))
-    gold = payments_table(spark, scratch_folder(spark, "gold"))
+    gold = _new_payments_table(spark, data_dir)
     _replay_payments(spark, data_dir, lambda landed: layers.maintain_gold(landed, merchants, gold))
     return gold.read().select(schemas.ENRICHED_PAYMENT.names)
 
 
 def stream_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily trend mart after keeping it current as payments land."""
-    payments = payments_table(spark, scratch_folder(spark, "payments"), by_date=True)
+    payments = _new_payments_table(spark, data_dir)
     trend = VersionedTable(spark, scratch_folder(spark, "trend"), ["transaction_date"])
     _replay_payments(
         spark, data_dir, lambda landed: layers.maintain_daily_trend(landed, payments, trend)
@@ -54,7 +63,7 @@ def stream_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_merchant_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each merchant's settled, refunded and pending totals after the stream of corrections."""
-    payments = payments_table(spark, scratch_folder(spark, "payments"))
+    payments = _new_payments_table(spark, data_dir)
     payments.create(uncorrected(load_payments(spark, data_dir, through="ingested_at")))
     totals = VersionedTable(spark, scratch_folder(spark, "totals"), ["merchant_id"])
     refresh_merchant_totals(totals, payments)
@@ -97,7 +106,8 @@ def stream_failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_pending_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pending payment with its settlement, or as unresolved if none came in 48 hours."""
-    outcomes = VersionedTable(spark, scratch_folder(spark, "outcomes"), ["transaction_id"])
+    folder, days = scratch_folder(spark, "outcomes"), _partition_days(spark, data_dir)
+    outcomes = VersionedTable(spark, folder, ["transaction_id"], "pending_since", days)
     tables = ("raw_transactions", "transaction_updates")
     replay(
         [read_landed(spark, data_dir, table) for table in tables],

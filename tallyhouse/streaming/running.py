@@ -11,15 +11,22 @@ from tallyhouse.sources.scratch import scratch_folder, scratch_scope
 
 StreamJob = Callable[..., DataStreamWriter | Sequence[DataStreamWriter]]
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def stream_settings(spark: SparkSession) -> dict[str, str]:
-    """The settings that suit the jobs of this package, as far as the session leaves them open."""
+def stream_settings(spark: SparkSession, state_partitions: int | None = None) -> dict[str, str]:
+    """The settings that suit the jobs of this package, as far as the session leaves them open.
+
+    A stream's checkpoint keeps its first ``state_partitions`` for good, so choose them for the
+    largest cluster that it will run on. The default is ``spark.sql.shuffle.partitions``. Only on a
+    local master, which cannot grow, does it fall back to the cores where that is unset.
+    """
+    is_local = spark.sparkContext.master.partition("[")[0] == "local"
+    fallback = spark.sparkContext.defaultParallelism if is_local else spark.conf.get(_PARTITIONS)
+    partitions = state_partitions or spark.conf.get(_PARTITIONS, str(fallback))
     preferred = {
-        # State partitions are never coalesced, and each has a cost in every batch.
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
         # A day of events need not fit on the heap.
         f"{_STATE_STORE}.providerClass": _ROCKSDB,
         f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
@@ -27,15 +34,18 @@ def stream_settings(spark: SparkSession) -> dict[str, str]:
         # No job waits for the watermark to emit a row, so a batch without data has no use.
         "spark.sql.streaming.noDataMicroBatches.enabled": "false",
     }
-    return {key: spark.conf.get(key, value) for key, value in preferred.items()}
+    chosen = {key: spark.conf.get(key, value) for key, value in preferred.items()}
+    return chosen | {_PARTITIONS: str(partitions)}
 
 
-def drain(spark: SparkSession, *writers: DataStreamWriter) -> None:
-    """Process what has arrived since each stream's checkpoint, then stop."""
+def drain(
+    spark: SparkSession, *writers: DataStreamWriter, state_partitions: int | None = None
+) -> None:
+    """Process what has arrived since each stream's checkpoint, under :func:`stream_settings`."""
     running = []
     try:
         # A stream copies the session's settings when it starts.
-        with temporary_settings(spark, stream_settings(spark)):
+        with temporary_settings(spark, stream_settings(spark, state_partitions)):
             for writer in writers:
                 running.append(writer.trigger(availableNow=True).start())
         for query in running:

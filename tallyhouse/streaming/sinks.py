@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallyhouse.sources.numbered import NumberedFolders
+from tallyhouse.sources.numbered import GrowingTable
 
 _SETTLED = "_is_settled"
 
@@ -34,30 +34,33 @@ class SettlingTable:
 
     Each batch writes the rows that it settled and all that are still open. The table is the
     settled rows of all batches with the open rows of the last, so a batch reads and writes only
-    recent rows, however long the history is.
+    recent rows, however long the history is. The settled rows of every ``fan_in`` batches are
+    merged, so that a read does not need a folder for each.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, fan_in: int = 16):
         self.folder = folder
-        self._batches = NumberedFolders(spark, f"{folder}/batches")
+        self._batches = GrowingTable(
+            spark, f"{folder}/batches", lambda rows: rows.where(_SETTLED).hint("rebalance"), fan_in
+        )
 
     def write(self, batch_id: int, rows: DataFrame, is_settled: Column) -> None:
         """Store a batch's rows, replacing those of an earlier attempt at the same batch."""
-        self._batches.write(batch_id, rows.withColumn(_SETTLED, is_settled.eqNullSafe(True)))
+        self._batches.add(batch_id, rows.withColumn(_SETTLED, is_settled.eqNullSafe(True)))
 
     def with_open_rows(self, batch_id: int, arrived: DataFrame) -> DataFrame:
         """The rows that were open when the batch began, together with ``arrived``."""
-        earlier = self._batches.read_before(batch_id)
+        earlier = self._batches.steps.read_before(batch_id)
         if earlier is None:
             return arrived
         return earlier.where(~F.col(_SETTLED)).drop(_SETTLED).unionByName(arrived)
 
     def read(self) -> DataFrame:
         """All results so far, open ones included."""
-        last = self._batches.next_number() - 1
+        last = self._batches.steps.next_number() - 1
         if last < 0:
             raise FileNotFoundError(f"No batch has been stored in {self.folder} yet")
-        rows = self._batches.read([last])
+        rows = self._batches.steps.read([last])
         if last > 0:
-            rows = rows.unionByName(self._batches.read(range(last)).where(_SETTLED))
+            rows = rows.unionByName(self._batches.read(last).where(_SETTLED))
         return rows.drop(_SETTLED)

@@ -1,8 +1,10 @@
 """Incremental jobs give the same tables however their input is cut, ordered or repeated."""
 
+import re
 from datetime import date
 
 import pytest
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
 from tallyhouse import cli
@@ -18,7 +20,7 @@ from tests.rows import at, frame, gold_frame, merchant, payment, write_landing
 
 @pytest.fixture
 def table(spark, tmp_path) -> VersionedTable:
-    return transactions.payments_table(spark, str(tmp_path / "payments"), by_date=True)
+    return transactions.payments_table(spark, str(tmp_path / "payments"))
 
 
 def test_a_stopped_load_is_repeated_safely(spark, awkward_dir, table, monkeypatch):
@@ -92,6 +94,41 @@ def test_a_moved_payment_changes_only_its_old_and_new_day_and_merchant(spark, ta
     ]
 
 
+def files_scanned(rows) -> int:
+    """The number of files in Spark's metrics for the scans of ``rows``."""
+    scans = rows._jdf.queryExecution().sparkPlan().collectLeaves()
+    total = 0
+    for scan in map(scans.apply, range(scans.size())):
+        scan.inputRDD()
+        total += scan.metrics().apply("numFiles").value()
+    return total
+
+
+def test_a_batch_of_one_day_reads_no_payments_of_other_days(spark, table, tmp_path, monkeypatch):
+    history = [payment(f"t{n}", at(days=n % 10)) for n in range(100)]
+    transactions.merge_landed_payments(table, frame(spark, "raw_transactions", history))
+    trend = VersionedTable(spark, str(tmp_path / "trend"), ["transaction_date"])
+    derived.refresh_daily_trend(trend, table)
+    images = [payment(name, at(days=3), update_id=1, amount=1.0) for name in ("t3", "new")]
+    batch = frame(spark, "transaction_updates", images)
+    assert (files_scanned(table.read()), files_scanned(table.read(around=[at().date()]))) == (10, 1)
+
+    opened, scan = [], DataFrameReader.parquet
+
+    def recording_scan(reader, *paths):
+        rows = scan(reader, *paths)
+        opened.extend(rows.inputFiles())
+        return rows
+
+    monkeypatch.setattr(DataFrameReader, "parquet", recording_scan)
+    transactions.apply_corrections(table, batch)
+    derived.refresh_daily_trend(trend, table)
+
+    third_day = (at(days=3).date() - date(1970, 1, 1)).days
+    assert set(re.findall(r"/payments/\S*_period=(\w+)", " ".join(opened))) == {f"day{third_day}"}
+    assert [row[4] for row in sorted_tuples(trend.read())] == [1000] * 3 + [902] + [1000] * 6
+
+
 def test_restatement_rewrites_only_the_affected_gold_rows(spark, table):
     payments = [payment(f"t{n}", merchant_id=f"m{n}") for n in range(4)]
     table.create(gold_frame(spark, payments, [merchant("m0"), merchant("m1"), merchant("m2")]))

@@ -2,6 +2,7 @@
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.incremental.transactions import payments_table
@@ -99,6 +100,22 @@ def test_an_event_counts_once_if_at_most_a_day_late(spark, tmp_path, inbox, cras
     ]
 
 
+def test_the_state_has_the_partitions_that_were_asked_for(spark, tmp_path, inbox):
+    table = VersionedTable(spark, str(tmp_path / "health"), windows.METHOD_WINDOW_KEYS)
+    writer = windows.maintain_method_health(timely_events(inbox.stream), table)
+    inbox.deliver(payment("t1"))
+    drain(spark, writer, state_partitions=3)
+    assert len(list(tmp_path.glob("health/checkpoint/state/0/[0-9]*"))) == 3
+
+
+def test_settled_rows_of_many_batches_are_read_from_few_folders(spark, tmp_path):
+    table = SettlingTable(spark, str(tmp_path), fan_in=2)
+    for batch_id in range(5):
+        table.write(batch_id, spark.range(batch_id, batch_id + 2, 1, 1), F.col("id") == batch_id)
+    assert sorted_tuples(table.read()) == [(n,) for n in range(6)]
+    assert len(table.read().inputFiles()) == 2
+
+
 def test_a_late_event_joins_two_sessions(spark, tmp_path, inbox, crash_and_resume):
     table = SettlingTable(spark, str(tmp_path / "sessions"))
     writer = sessions.maintain_sessions(timely_events(inbox.stream), table)
