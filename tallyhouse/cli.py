@@ -5,31 +5,55 @@ import logging
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.catalog import QUERIES
 from tallyhouse.incremental.ledger import Ledger
+from tallyhouse.jobs.dashboard import REPORTS, dashboard
 from tallyhouse.jobs.publish import export_marts
-from tallyhouse.jobs.refresh import STAGES, FullRefresh
+from tallyhouse.jobs.refresh import FullRefresh, undo_refresh
+from tallyhouse.jobs.stages import STAGES, run_stage
 from tallyhouse.schemas import MARTS
 from tallyhouse.session import build_session
 from tallyhouse.sources.landing import read_landed
 from tallyhouse.sources.warehouse import Warehouse
 
 
+def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
+    return Warehouse(spark, options.warehouse, options.format)
+
+
+def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show(100, truncate=40)
+
+
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
-    warehouse = Warehouse(spark, options.warehouse, options.format)
-    refresh = FullRefresh(options.transactions, options.merchants, warehouse)
+    refresh = FullRefresh(options.transactions, options.merchants, _warehouse(spark, options))
     if options.resume:
         reports = refresh.resume(options.until)
     else:
-        reports = refresh.run(options.run_time, options.until)
+        reports = refresh.run(options.run_time, options.until, options.start)
     for report in reports.values():
         report.show(truncate=False)
 
 
+def _stage(spark: SparkSession, options: argparse.Namespace) -> None:
+    run_stage(options.name, _warehouse(spark, options), options.feeds).show(truncate=False)
+
+
+def _undo(spark: SparkSession, options: argparse.Namespace) -> None:
+    undo_refresh(_warehouse(spark, options))
+
+
+def _report(spark: SparkSession, options: argparse.Namespace) -> None:
+    _deliver(dashboard(_warehouse(spark, options), options.only), options)
+
+
 def _export(spark: SparkSession, options: argparse.Namespace) -> None:
-    warehouse = Warehouse(spark, options.warehouse, options.format)
+    warehouse = _warehouse(spark, options)
     export_marts(spark, {name: warehouse.read("gold", name) for name in MARTS}, options.output)
 
 
@@ -42,11 +66,7 @@ def _catch_up(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
-    result = QUERIES[options.name](spark, options.landing)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show(truncate=40)
+    _deliver(QUERIES[options.name](spark, options.landing), options)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -59,12 +79,28 @@ def _parser() -> argparse.ArgumentParser:
     refresh = commands.add_parser("refresh", parents=[stored], help="rebuild all layers from feeds")
     refresh.add_argument("--transactions", required=True, help="folder of JSON Lines files")
     refresh.add_argument("--merchants", required=True, help="folder of JSON Lines files")
+    refresh.add_argument("--start", choices=STAGES, default=STAGES[0], help="first stage to run")
     refresh.add_argument("--until", choices=STAGES, default=STAGES[-1], help="last stage to run")
     start = refresh.add_mutually_exclusive_group()
     start.add_argument("--run-time", type=datetime.fromisoformat, help="lineage time; default now")
     start.add_argument("--resume", action="store_true", help="continue the last run")
     refresh.set_defaults(run=_refresh)
 
+    stage = commands.add_parser("stage", parents=[stored], help="run one stage alone")
+    stage.add_argument("name", choices=STAGES)
+    stage.add_argument(
+        "--feeds", nargs=2, default=(), metavar=("TRANSACTIONS", "MERCHANTS"), help="for bronze"
+    )
+    stage.set_defaults(run=_stage)
+
+    undo = commands.add_parser("undo", parents=[stored], help="undo the last refresh")
+    undo.set_defaults(run=_undo)
+
+    report = commands.add_parser("report", parents=[stored], help="report from the stored marts")
+    report.add_argument("--only", nargs="+", choices=REPORTS, default=list(REPORTS))
+    report.add_argument("--output", help="new folder for the result; else its first rows are shown")
+    report.set_defaults(run=_report)
+
     export = commands.add_parser("export", parents=[stored], help="write the marts as CSV")
     export.add_argument("--output", required=True, help="folder for the CSV files")
     export.set_defaults(run=_export)

@@ -45,12 +45,17 @@ def percent(part: Column | str, whole: Column | str) -> Column:
     return F.try_divide(part, whole) * 100
 
 
-def value_with_top_count(counts: Mapping[str | int, Column]) -> Column:
-    """The value with the highest count: the lowest on a tie, null if no count is above 0."""
+def value_with_top_count(column: str, counts: Mapping[str | int, Column], total: Column) -> Column:
+    """The value of ``column`` with the highest count: the lowest on a tie, null if all are 0.
+
+    Counts that fall short of ``total`` are an error, since an unlisted value might have won.
+    """
     values = sorted(counts)
     tally = F.array(*(counts[value] for value in values))
-    top = F.array_max(tally)
-    return F.when(top > 0, F.element_at(F.lit(values), F.array_position(tally, top).cast("int")))
+    top, counted = F.array_max(tally), sum(map(F.zeroifnull, counts.values()))
+    winner = F.element_at(F.lit(values), F.array_position(tally, top).cast("int"))
+    unlisted = F.raise_error(f"{column} has values other than {values}")
+    return F.when(counted < total, unlisted).when(top > 0, winner)
 
 
 def most_frequent(column: str, domain: Iterable[str | int], weight: Column | int = 1) -> Column:
@@ -60,6 +65,5 @@ def most_frequent(column: str, domain: Iterable[str | int], weight: Column | int
     code generation for the whole query. One counter per value does not.
     """
     observed, weight = F.col(column), F.lit(weight)
-    return value_with_top_count(
-        {value: F.sum(F.when(observed == value, weight)) for value in domain}
-    )
+    counts = {value: F.sum(F.when(observed == value, weight)) for value in domain}
+    return value_with_top_count(column, counts, F.sum(F.when(observed.isNotNull(), weight)))

@@ -16,6 +16,8 @@ from tallyhouse.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
+AUDIT_TABLES = {feed: ("audit", f"{feed}_files") for feed in FEEDS}
+
 
 def ingest_feed(
     feed: str,
@@ -30,7 +32,7 @@ def ingest_feed(
     again.
     """
     lines = read_feed_lines(warehouse.spark, folder)
-    audit = warehouse.replace("audit", f"{feed}_files", bronze.audit_files(lines))
+    audit = warehouse.replace(*AUDIT_TABLES[feed], bronze.audit_files(lines))
     if rejected := bronze.rejected_files(audit).count():
         logger.warning("Rejected %d of the files in %s for malformed lines", rejected, folder)
     parsed = bronze.parse_lines(bronze.without_rejected_files(lines, audit))

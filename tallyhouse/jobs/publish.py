@@ -9,7 +9,7 @@ from tallyhouse.functions.money import sum_of_totals
 from tallyhouse.jobs.together import for_each_table
 from tallyhouse.operators.shaping import union_all
 from tallyhouse.plans.marts import all_marts
-from tallyhouse.rules import DEFAULT_RULES, CleansingRules
+from tallyhouse.rules import CleansingRules
 from tallyhouse.schemas import MARTS
 from tallyhouse.sources.csv_files import read_csv, write_csv
 from tallyhouse.sources.warehouse import Warehouse
@@ -25,7 +25,7 @@ _CONTROL_COLUMNS = {
 
 
 def publish_marts(
-    gold: DataFrame, warehouse: Warehouse, rules: CleansingRules = DEFAULT_RULES
+    gold: DataFrame, warehouse: Warehouse, rules: CleansingRules | None = None
 ) -> DataFrame:
     """Replace the five marts, and report their shapes and control totals.
 

@@ -1,44 +1,30 @@
 """The layer jobs, run on the landing folder ``data_dir`` with a scratch warehouse as output."""
 
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse import schemas
 from tallyhouse.jobs.cleanse import cleanse
-from tallyhouse.jobs.enrich import GOLD_TABLE, enrich
+from tallyhouse.jobs.dashboard import dashboard
+from tallyhouse.jobs.enrich import GOLD_TABLE
+from tallyhouse.jobs.from_landing import finished_warehouse, unpacked_feeds
 from tallyhouse.jobs.ingest import ingest, ingest_feed
 from tallyhouse.jobs.publish import export_marts, publish_marts
 from tallyhouse.jobs.refresh import FullRefresh
-from tallyhouse.jobs.together import for_each_table
+from tallyhouse.jobs.stages import STAGES, categories_by_table, run_stage
+from tallyhouse.operators.shaping import union_all
 from tallyhouse.plans import silver
 from tallyhouse.plans.inputs import load_enriched_payments, load_merchants
 from tallyhouse.plans.marts import all_marts
-from tallyhouse.sources.feeds import write_feed_files
-from tallyhouse.sources.landing import read_landed, read_landed_lines
-from tallyhouse.sources.scratch import materialize, scratch_folder, scratch_scope
+from tallyhouse.rules import DEFAULT_RULES
+from tallyhouse.sources.landing import read_landed
+from tallyhouse.sources.scratch import materialize, scratch_folder
 from tallyhouse.sources.warehouse import Warehouse
 
 
-@contextmanager
-def _feed_folders(
-    spark: SparkSession, data_dir: str, feeds: Iterable[str] = schemas.FEEDS
-) -> Iterator[list[str]]:
-    """The archived lines of ``feeds``, unpacked into their files for the length of a block."""
-
-    def unpack(feed: str) -> str:
-        folder = f"{scratch_folder(spark, 'feed')}/{feed}"
-        write_feed_files(read_landed_lines(spark, data_dir, feed), folder)
-        return folder
-
-    with scratch_scope(spark):
-        yield list(for_each_table(spark, feeds, unpack).values())
-
-
 def _bronze_table(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
     warehouse = Warehouse.in_scratch(spark)
-    with _feed_folders(spark, data_dir, [feed]) as [folder]:
+    with unpacked_feeds(spark, data_dir, [feed]) as [folder]:
         ingest_feed(feed, folder, warehouse)
     columns = schemas.FEEDS[feed].names + schemas.BRONZE_LINEAGE.names
     return warehouse.read("bronze", feed).select(columns)
@@ -52,7 +38,7 @@ def _cleanse_landed(data_dir: str, warehouse: Warehouse) -> DataFrame:
 def feeds_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land both JSON Lines feeds and report what became of each file."""
     warehouse = Warehouse.in_scratch(spark)
-    with _feed_folders(spark, data_dir) as folders:
+    with unpacked_feeds(spark, data_dir) as folders:
         return ingest(*folders, warehouse)
 
 
@@ -87,19 +73,20 @@ def gold_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored gold table, built from the stored silver tables."""
     warehouse = Warehouse.in_scratch(spark)
     _cleanse_landed(data_dir, warehouse)
-    enrich(*(warehouse.read("silver", table) for table in schemas.FEEDS), warehouse)
+    run_stage("gold", warehouse)
     return warehouse.read("gold", GOLD_TABLE)
 
 
 def gold_to_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the five marts from the stored gold table and report their control totals."""
-    return publish_marts(gold_transactions(spark, data_dir), Warehouse.in_scratch(spark))
+    gold = gold_transactions(spark, data_dir)
+    return publish_marts(gold, Warehouse.in_scratch(spark), DEFAULT_RULES)
 
 
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every stage from the feeds to the marts and report on the ten stored tables."""
     warehouse = Warehouse.in_scratch(spark)
-    with _feed_folders(spark, data_dir) as folders:
+    with unpacked_feeds(spark, data_dir) as folders:
         refresh = FullRefresh(*folders, warehouse)
         refresh.run()
     return refresh.summary()
@@ -108,13 +95,31 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def full_refresh_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily trend mart of a refresh that is stopped after silver and then resumed."""
     warehouse = Warehouse.in_scratch(spark)
-    with _feed_folders(spark, data_dir) as folders:
+    with unpacked_feeds(spark, data_dir) as folders:
         FullRefresh(*folders, warehouse).run(until="silver")
         FullRefresh(*folders, warehouse).resume()
     return warehouse.read("gold", "transaction_trend_mart")
 
 
+def stage_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry a new merchant export through a finished warehouse, one stage at a time."""
+    warehouse, states = finished_warehouse(spark, data_dir), []
+    with unpacked_feeds(spark, data_dir, ["merchants"]) as [folder]:
+        ingest_feed("merchants", folder, warehouse)
+    for stage in STAGES[1:]:
+        run_stage(stage, warehouse)
+        states.append(categories_by_table(warehouse).select(F.lit(stage).alias("after_stage"), "*"))
+    return union_all(states)
+
+
+def dashboard_from_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the five marts, and answer all six dashboard reports from those alone."""
+    marts_only = Warehouse.in_scratch(spark)
+    publish_marts(gold_transactions(spark, data_dir), marts_only, DEFAULT_RULES)
+    return dashboard(marts_only)
+
+
 def dashboard_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the five marts as CSV and return the merchants mart as it is read back."""
-    marts = all_marts(materialize(load_enriched_payments(spark, data_dir)))
+    marts = all_marts(materialize(load_enriched_payments(spark, data_dir)), DEFAULT_RULES)
     return export_marts(spark, marts, scratch_folder(spark, "dashboard"))["merchants_mart"]

@@ -1,4 +1,4 @@
-"""The full refresh: feeds to bronze, silver, gold and marts, restartable after any stop."""
+"""The full refresh: feeds to bronze, silver, gold and marts. It can be resumed, and undone."""
 
 import json
 import logging
@@ -6,29 +6,17 @@ from dataclasses import dataclass
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from tallyhouse.functions.measures import gmv
-from tallyhouse.jobs.cleanse import cleanse
-from tallyhouse.jobs.enrich import GOLD_TABLE, enrich
-from tallyhouse.jobs.ingest import ingest
-from tallyhouse.jobs.publish import control_totals, publish_marts
-from tallyhouse.operators.shaping import union_all
+
+from tallyhouse.jobs.ingest import AUDIT_TABLES
+from tallyhouse.jobs.stages import STAGE_TABLES, STAGES, run_stage, summarize
 from tallyhouse.rules import DEFAULT_RULES, CleansingRules
-from tallyhouse.schemas import FEEDS, MARTS
 from tallyhouse.sources.files import read_text, write_text
 from tallyhouse.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
-# The stages in order, each with the tables that it stores.
-_STAGE_TABLES = {
-    "bronze": [("bronze", feed) for feed in FEEDS],
-    "silver": [("silver", feed) for feed in FEEDS],
-    "gold": [("gold", GOLD_TABLE)],
-    "marts": [("gold", mart) for mart in MARTS],
-}
-STAGES = tuple(_STAGE_TABLES)
+_PROGRESS, _RESTORE_POINT = "refresh_progress.json", "refresh_restore_point.json"
+_TABLES = [*AUDIT_TABLES.values(), *(table for stage in STAGES for table in STAGE_TABLES[stage])]
 
 # The report of each stage that was run, by the name of the stage.
 StageReports = dict[str, DataFrame]
@@ -38,8 +26,8 @@ StageReports = dict[str, DataFrame]
 class FullRefresh:
     """Rebuilds all ten tables of a warehouse from two feed folders.
 
-    Each stage reads what the one before it stored, and a failure stops the run. A small progress
-    file in the warehouse names the finished stages.
+    Each stage reads what the one before it stored, and a failure stops the run. Two small files in
+    the warehouse name the finished stages, and the editions that :func:`undo_refresh` returns to.
     """
 
     transactions_folder: str
@@ -47,69 +35,74 @@ class FullRefresh:
     warehouse: Warehouse
     rules: CleansingRules = DEFAULT_RULES
 
-    def run(self, run_time: datetime | None = None, until: str = STAGES[-1]) -> StageReports:
-        """Start from the feeds, whatever is stored, and stop after the stage ``until``."""
-        return self._run_stages(0, until, run_time or datetime.now(UTC))
+    def run(
+        self, run_time: datetime | None = None, until: str = STAGES[-1], start: str = STAGES[0]
+    ) -> StageReports:
+        """Run the stages from ``start`` to ``until``, whether or not they have finished before."""
+        return self._run_stages(STAGES.index(start), until, run_time or datetime.now(UTC))
 
     def resume(self, until: str = STAGES[-1]) -> StageReports:
         """Continue the last run, with its run time, from its first unfinished stage."""
-        run_time, finished = self._load_progress()
-        is_done = [stage in finished and self._is_stored(stage) for stage in STAGES]
-        return self._run_stages([*is_done, False].index(False), until, run_time)
+        if not (progress := _load(self.warehouse, _PROGRESS)):
+            return self.run(until=until)
+        is_done = [stage in progress["finished"] and self._is_stored(stage) for stage in STAGES]
+        if all(is_done):
+            return {}
+        run_time = datetime.fromisoformat(progress["run_time"])
+        return self._run_stages(is_done.index(False), until, run_time)
 
     def summary(self) -> DataFrame:
         """The row count of each stored table, and its GMV where it has one."""
-
-        def describe(layer: str, table: str) -> DataFrame:
-            has_payments = layer != "bronze" and table != "merchants"
-            return self.warehouse.read(layer, table).agg(
-                F.lit(layer).alias("layer"),
-                F.lit(table).alias("table_name"),
-                F.count("*").alias("row_count"),
-                (gmv() if has_payments else F.lit(None).cast("double")).alias("gmv"),
-            )
-
-        marts = control_totals(dict(zip(MARTS, self._read_stage("marts")))).select(
-            F.lit("gold").alias("layer"), F.col("mart_name").alias("table_name"), "row_count", "gmv"
-        )
-        layers = [describe(*table) for stage in STAGES[:-1] for table in _STAGE_TABLES[stage]]
-        return union_all([*layers, marts])
+        return summarize(self.warehouse)
 
     def _run_stages(self, first: int, until: str, run_time: datetime) -> StageReports:
         feeds, warehouse = (self.transactions_folder, self.merchants_folder), self.warehouse
-        jobs = {
-            "bronze": lambda: ingest(*feeds, warehouse, run_time),
-            "silver": lambda: cleanse(*self._read_stage("bronze"), warehouse, run_time, self.rules),
-            "gold": lambda: enrich(*self._read_stage("silver"), warehouse, run_time),
-            "marts": lambda: publish_marts(*self._read_stage("gold"), warehouse, self.rules),
-        }
+        self._keep_restore_point()
         # Written first, so that tables left by an earlier run never pass for this run's.
         self._save_progress(run_time, STAGES[:first])
         reports = {}
         for stage in STAGES[first : STAGES.index(until) + 1]:
-            reports[stage] = jobs[stage]()
+            reports[stage] = run_stage(stage, warehouse, feeds, run_time, self.rules)
             self._save_progress(run_time, (*STAGES[:first], *reports))
             logger.info("Stored the %s stage in %s", stage, warehouse.root)
         return reports
 
-    def _read_stage(self, stage: str) -> list[DataFrame]:
-        return [self.warehouse.read(*table) for table in _STAGE_TABLES[stage]]
+    def _keep_restore_point(self) -> None:
+        """Note the current editions, unless they are the mixed ones of an unfinished run."""
+        progress = _load(self.warehouse, _PROGRESS)
+        if not progress or STAGES[-1] in progress["finished"]:
+            editions = [(*table, self.warehouse.edition(*table)) for table in _TABLES]
+            _save(self.warehouse, _RESTORE_POINT, {"editions": editions, "progress": progress})
 
     def _is_stored(self, stage: str) -> bool:
-        return all(self.warehouse.is_readable(*table) for table in _STAGE_TABLES[stage])
-
-    @property
-    def _progress_file(self) -> str:
-        return f"{self.warehouse.root}/refresh_progress.json"
+        return all(self.warehouse.is_readable(*table) for table in STAGE_TABLES[stage])
 
     def _save_progress(self, run_time: datetime, finished: tuple[str, ...]) -> None:
-        progress = {"run_time": run_time.isoformat(), "finished": finished}
-        write_text(self.warehouse.spark, self._progress_file, json.dumps(progress))
-
-    def _load_progress(self) -> tuple[datetime, list[str]]:
-        """The last run's time and finished stages. A missing or torn file means a new run."""
-        try:
-            progress = json.loads(read_text(self.warehouse.spark, self._progress_file) or "")
-        except json.JSONDecodeError:
-            return datetime.now(UTC), []
-        return datetime.fromisoformat(progress["run_time"]), progress["finished"]
+        _save(self.warehouse, _PROGRESS, {"run_time": run_time.isoformat(), "finished": finished})
+
+
+def undo_refresh(warehouse: Warehouse) -> None:
+    """Put every table back as it was before the last refresh, finished or not. Safe to repeat.
+
+    Unfinished runs in a row count as one refresh, so the layers agree again afterwards.
+    """
+    if not (point := _load(warehouse, _RESTORE_POINT)):
+        raise FileNotFoundError(f"No refresh has run in {warehouse.root}")
+    # Should this stop half way, a resumed refresh must not trust any stage.
+    _save(warehouse, _PROGRESS, {"run_time": datetime.now(UTC).isoformat(), "finished": []})
+    for layer, table, edition in point["editions"]:
+        warehouse.restore(layer, table, edition)
+    _save(warehouse, _PROGRESS, point["progress"])
+    logger.info("Undid the last refresh of %s", warehouse.root)
+
+
+def _save(warehouse: Warehouse, name: str, content: dict | None) -> None:
+    write_text(warehouse.spark, f"{warehouse.root}/{name}", json.dumps(content))
+
+
+def _load(warehouse: Warehouse, name: str) -> dict | None:
+    """The content of one of the refresh's files; ``None`` if it is missing or torn."""
+    try:
+        return json.loads(read_text(warehouse.spark, f"{warehouse.root}/{name}") or "")
+    except json.JSONDecodeError:
+        return None

@@ -2,6 +2,9 @@
 
 Transaction counts, and so the divisors of the rates, count rows that have a transaction id.
 Every other measure covers all rows. Amounts are added up without currency conversion.
+
+Payment methods are counted by one counter each. The ``rules`` that gold was cleaned with list them;
+without those, they are first looked up in the data.
 """
 
 from collections.abc import Sequence
@@ -24,9 +27,9 @@ from tallyhouse.functions.measures import (
 from tallyhouse.functions.money import from_units
 from tallyhouse.plans.gold import describe_merchants
 from tallyhouse.rules import (
-    DEFAULT_RULES,
     FAILED,
     HIGH_VALUE_BUCKET,
+    OTHER_METHOD,
     REFUNDED,
     SUCCESS,
     TIME_SEGMENTS,
@@ -34,6 +37,7 @@ from tallyhouse.rules import (
 )
 
 _HOURS = range(24)
+_METHOD_AND_SEGMENT = ["payment_method", "time_segment"]
 
 
 def _transactions() -> Column:
@@ -54,6 +58,14 @@ def _subtotals() -> list[Column]:
     ]
 
 
+def _methods(gold: DataFrame, rules: CleansingRules | None) -> Sequence[str]:
+    if rules:
+        return rules.method_names
+    # Cleansing maps every spelling to one of a few methods.
+    found = gold.select("payment_method").dropna().distinct().collect()
+    return [method for (method,) in found] or [OTHER_METHOD]
+
+
 def _merchant_measures(payments: DataFrame, keys: Sequence[str]) -> DataFrame:
     return payments.groupBy(*keys).agg(
         _transactions().alias("total_transactions"),
@@ -81,14 +93,17 @@ def merchant_performance_from_payments(payments: DataFrame, merchants: DataFrame
     return mart.select(schemas.MARTS["merchants_mart"].names).orderBy("merchant_id")
 
 
-def customer_behavior(gold: DataFrame, rules: CleansingRules = DEFAULT_RULES) -> DataFrame:
+def customer_behavior(gold: DataFrame, rules: CleansingRules | None = None) -> DataFrame:
     """Spend, favourites, weekend share and high-value payments of each customer."""
-    domains = {"payment_method": rules.method_names, "time_segment": TIME_SEGMENTS}
+    return _customer_measures(gold, _methods(gold, rules)).orderBy("customer_id")
+
+
+def _customer_measures(gold: DataFrame, methods: Sequence[str]) -> DataFrame:
+    domains = {"payment_method": methods, "time_segment": TIME_SEGMENTS}
 
     def favorite(column: str) -> Column:
-        return value_with_top_count(
-            {value: F.sum(f"{column}_{at}") for at, value in enumerate(domains[column])}
-        )
+        counts = {value: F.sum(f"{column}_{at}") for at, value in enumerate(domains[column])}
+        return value_with_top_count(column, counts, total=F.sum("rows"))
 
     # Categories are an open set, so they are counted by grouping and not by one counter each.
     by_category = gold.groupBy("customer_id", "merchant_category").agg(
@@ -102,7 +117,7 @@ def customer_behavior(gold: DataFrame, rules: CleansingRules = DEFAULT_RULES) ->
         ),
     )
     top_category = F.min(F.struct(-F.col("rows"), "merchant_category"))["merchant_category"]
-    mart = by_category.groupBy("customer_id").agg(
+    return by_category.groupBy("customer_id").agg(
         F.sum("transactions").alias("total_transactions"),
         from_units(F.sum("success_units")).alias("total_spend"),
         (from_units(F.sum("units")) / F.sum("rows")).alias("avg_transaction_value"),
@@ -112,19 +127,20 @@ def customer_behavior(gold: DataFrame, rules: CleansingRules = DEFAULT_RULES) ->
         F.sum("high_value_rows").alias("high_value_transaction_count"),
         top_category.alias("merchant_category_preference"),
     )
-    return mart.orderBy("customer_id")
 
 
 def payment_behavior(gold: DataFrame) -> DataFrame:
     """Volume, success and failure rates and mean amount by payment method and time of day."""
-    keys = ["payment_method", "time_segment"]
-    mart = gold.groupBy(keys).agg(
+    return _behavior_measures(gold).orderBy(_METHOD_AND_SEGMENT)
+
+
+def _behavior_measures(gold: DataFrame) -> DataFrame:
+    return gold.groupBy(_METHOD_AND_SEGMENT).agg(
         _transactions().alias("transaction_count"),
         _rate(SUCCESS).alias("success_rate"),
         _rate(FAILED).alias("failure_rate"),
         mean_amount().alias("avg_transaction_amount"),
     )
-    return mart.orderBy(keys)
 
 
 def daily_volumes(gold: DataFrame) -> DataFrame:
@@ -152,7 +168,7 @@ def daily_trend(gold: DataFrame) -> DataFrame:
     return daily_figures(gold).orderBy(F.desc_nulls_last("transaction_date"))
 
 
-def executive_kpis(gold: DataFrame, rules: CleansingRules = DEFAULT_RULES) -> DataFrame:
+def executive_kpis(gold: DataFrame, rules: CleansingRules | None = None) -> DataFrame:
     """One row on the whole network. Without payments, the counts are 0 and the rest is null."""
     # One pass gives a row for each method and hour, for each customer and for each merchant.
     sets = [["payment_method", "transaction_hour"], ["customer_id"], ["merchant_id"]]
@@ -173,17 +189,17 @@ def executive_kpis(gold: DataFrame, rules: CleansingRules = DEFAULT_RULES) -> Da
         (from_units(total("units")) / total("rows")).alias("avg_transaction_size"),
         F.count("customer_id").alias("active_customers"),
         F.count("merchant_id").alias("active_merchants"),
-        most_frequent("payment_method", rules.method_names, rows).alias("top_payment_method"),
+        most_frequent("payment_method", _methods(gold, rules), rows).alias("top_payment_method"),
         most_frequent("transaction_hour", _HOURS, rows).alias("peak_transaction_hour"),
     )
 
 
-def all_marts(gold: DataFrame, rules: CleansingRules = DEFAULT_RULES) -> dict[str, DataFrame]:
-    """Every mart under the name of its stored table."""
+def all_marts(gold: DataFrame, rules: CleansingRules | None = None) -> dict[str, DataFrame]:
+    """Every mart under the name of its stored table, unsorted, since storing keeps no order."""
     return {
-        "merchants_mart": merchant_performance(gold),
-        "customers_mart": customer_behavior(gold, rules),
-        "payment_behavior_mart": payment_behavior(gold),
-        "transaction_trend_mart": daily_trend(gold),
+        "merchants_mart": _merchant_measures(gold, schemas.MERCHANT.names),
+        "customers_mart": _customer_measures(gold, _methods(gold, rules)),
+        "payment_behavior_mart": _behavior_measures(gold),
+        "transaction_trend_mart": daily_figures(gold),
         "executive_kpi_mart": executive_kpis(gold, rules),
     }

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.plans import marts, reports
 from tallyhouse.plans.inputs import load_enriched_payments, load_merchants, load_payments
+from tallyhouse.rules import DEFAULT_RULES
 
 
 def mart_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,7 +16,7 @@ def mart_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mart_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spend, favourites, weekend share and high-value payments of each customer."""
-    return marts.customer_behavior(load_enriched_payments(spark, data_dir))
+    return marts.customer_behavior(load_enriched_payments(spark, data_dir), DEFAULT_RULES)
 
 
 def mart_payment_behavior(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +31,7 @@ def mart_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mart_executive_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row on the health of the whole payment network."""
-    return marts.executive_kpis(load_payments(spark, data_dir))
+    return marts.executive_kpis(load_payments(spark, data_dir), DEFAULT_RULES)
 
 
 def report_kpi_cards(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,9 @@
 
 A feed folder holds either plain files, or one subfolder ``file_name=<name>`` per file with
 that file's lines in any number of parts. The second layout lets many tasks write one large file.
+
+A byte order mark at the very start of a plain file belongs to its encoding and is dropped. Anywhere
+else, and so in every archived line, it is part of the line and makes it malformed.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,4 +30,6 @@ def write_feed_files(lines: DataFrame, folder: str) -> None:
     """Unpack a table of archived lines into a new feed folder, without a shuffle."""
     # A line feed would split the line. JSON treats a carriage return in just the same way.
     text = F.replace("line_text", F.lit("\n"), F.lit("\r"))
+    # Any line may come first in a part. A space, which JSON ignores, preserves its mark.
+    text = F.when(text.startswith("\ufeff"), F.concat(F.lit(" "), text)).otherwise(text)
     lines.select("file_name", text).write.partitionBy("file_name").text(folder)

@@ -42,17 +42,26 @@ def application_folder(spark: SparkSession, label: str) -> str:
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Free the scratch space that a block takes. Its results must be used or stored within it."""
-    folder = _new_folder(spark, "scope")
-    token = _scope.set(folder.path)
+def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A new scratch folder that lasts for the length of a block."""
+    folder = _new_folder(spark, label)
     try:
-        yield
+        yield folder.path
     finally:
-        _scope.reset(token)
         folder.remove()
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch space that a block takes. Its results must be used or stored within it."""
+    with temporary_folder(spark, "scope") as folder:
+        token = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(token)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return a scan of it.
 

@@ -1,18 +1,24 @@
-"""The output folder, laid out as ``<root>/<layer>/<table>``."""
+"""The output folder, laid out as ``<root>/<layer>/<table>/<edition>``.
+
+Each write of a table goes to a new numbered folder, and the table is the newest one that was
+finished and not withdrawn. So a failed write leaves the old rows, and a finished one can be undone.
+Table formats such as Delta do both by themselves, and are written in place.
+"""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.sources.files import is_finished
+from tallyhouse.sources.files import children, children_with, finished_children, write_text
 from tallyhouse.sources.scratch import scratch_folder
 
 _FILE_FORMATS = ("parquet", "orc")
+_WITHDRAWN = "_WITHDRAWN"
 
 
 class UnfinishedTableError(RuntimeError):
-    """A table is missing, or the job that wrote it did not finish."""
+    """A table is missing, or no job that wrote it has finished."""
 
 
 @dataclass(frozen=True)
@@ -28,35 +34,56 @@ class Warehouse:
         """An empty warehouse in a new scratch folder."""
         return cls(spark, scratch_folder(spark, "warehouse"))
 
+    def edition(self, layer: str, table: str) -> int:
+        """The number of the table's current edition, counted from 1; 0 if it has none."""
+        folder = self._folder(layer, table)
+        withdrawn = children_with(self.spark, folder, _WITHDRAWN)
+        return max(map(int, set(finished_children(self.spark, folder)) - set(withdrawn)), default=0)
+
     def path(self, layer: str, table: str) -> str:
-        """Where the table lies."""
-        return f"{self.root}/{layer}/{table}"
+        """Where the table's current files lie, for readers other than this library."""
+        if not self._has_editions:
+            return self._folder(layer, table)
+        if edition := self.edition(layer, table):
+            return self._folder(layer, table, edition)
+        raise UnfinishedTableError(f"No finished table at {self._folder(layer, table)}")
 
     def is_readable(self, layer: str, table: str) -> bool:
-        """False for a file table whose write did not end. Table formats commit atomically."""
-        is_file_table = self.table_format in _FILE_FORMATS
-        return not is_file_table or is_finished(self.spark, self.path(layer, table))
+        """False for a file table without a current edition."""
+        return not self._has_editions or self.edition(layer, table) > 0
 
     def read(self, layer: str, table: str) -> DataFrame:
-        """Scan a completely written table."""
-        if not self.is_readable(layer, table):
-            raise UnfinishedTableError(f"No finished table at {self.path(layer, table)}")
+        """Scan the table as it is now. Later writes do not disturb the scan."""
         return self.spark.read.format(self.table_format).load(self.path(layer, table))
 
     def replace(
         self, layer: str, table: str, rows: DataFrame, partition_by: Sequence[str] = ()
     ) -> DataFrame:
-        """Replace the table's rows and schema, and return a scan of what was stored."""
-        path = self.path(layer, table)
-        rows.write.save(
-            path,
-            format=self.table_format,
-            mode="overwrite",
-            partitionBy=list(partition_by),
-            overwriteSchema=True,
-            partitionOverwriteMode="static",
-        )
-        stored = self.spark.read.format(self.table_format)
-        if self.table_format in _FILE_FORMATS:
-            stored = stored.schema(rows.schema)
-        return stored.load(path).select(*rows.columns)
+        """Replace the table's rows and schema, wholly or not at all, and scan what was stored."""
+        writer = rows.write.format(self.table_format).partitionBy(*partition_by)
+        reader, path = self.spark.read.format(self.table_format), self._folder(layer, table)
+        if self._has_editions:
+            path = self._folder(layer, table, max(self._attempts(layer, table), default=0) + 1)
+            reader = reader.schema(rows.schema)
+            writer.save(path)
+        else:
+            writer = writer.options(overwriteSchema=True, partitionOverwriteMode="static")
+            writer.save(path, mode="overwrite")
+        return reader.load(path).select(*rows.columns)
+
+    def restore(self, layer: str, table: str, edition: int) -> None:
+        """Withdraw every edition after the given one. Their files are kept."""
+        if not self._has_editions:
+            raise NotImplementedError(f"Restore {self.table_format} tables by their own history.")
+        for later in sorted(n for n in self._attempts(layer, table) if n > edition):
+            write_text(self.spark, f"{self._folder(layer, table, later)}/{_WITHDRAWN}", "")
+
+    @property
+    def _has_editions(self) -> bool:
+        return self.table_format in _FILE_FORMATS
+
+    def _attempts(self, layer: str, table: str) -> list[int]:
+        return list(map(int, children(self.spark, self._folder(layer, table), "[0-9]*")))
+
+    def _folder(self, layer: str, table: str, edition: int | None = None) -> str:
+        return f"{self.root}/{layer}/{table}" + (f"/{edition:06d}" if edition else "")

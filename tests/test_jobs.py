@@ -1,6 +1,7 @@
 """The batch jobs end to end, with failures and restarts."""
 
 import json
+import shutil
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -10,11 +11,11 @@ from tallyhouse import cli
 from tallyhouse.jobs import queries
 from tallyhouse.jobs.enrich import GOLD_TABLE, enrich
 from tallyhouse.jobs.publish import export_marts, read_exported_marts
-from tallyhouse.jobs.refresh import FullRefresh
+from tallyhouse.jobs.refresh import FullRefresh, undo_refresh
 from tallyhouse.schemas import FEEDS, MARTS
-from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.sources.warehouse import UnfinishedTableError, Warehouse
 from tests.comparing import assert_same_rows, defined, sorted_tuples, tuples
-from tests.rows import START, at, merchant, payment, write_landing
+from tests.rows import START, at, lines, merchant, payment, write_landing
 
 TABLES = [f"{layer}/{feed}" for layer in ("bronze", "silver") for feed in FEEDS]
 TABLES += [f"gold/{name}" for name in (GOLD_TABLE, *MARTS)]
@@ -41,8 +42,17 @@ def unbroken(spark, feeds, tmp_path_factory) -> Warehouse:
     return Warehouse(spark, root)
 
 
-def contents(root: Path | str) -> dict[str, list[str]]:
-    return {name: sorted(map(repr, tuples(pq.read_table(f"{root}/{name}")))) for name in TABLES}
+def contents(warehouse: Warehouse) -> dict[str, list[str]]:
+    tables = {name: pq.read_table(warehouse.path(*name.split("/"))) for name in TABLES}
+    return {name: sorted(map(repr, tuples(table))) for name, table in tables.items()}
+
+
+def copy_of(warehouse: Warehouse, folder: Path) -> Warehouse:
+    return Warehouse(warehouse.spark, str(shutil.copytree(warehouse.root, folder / "copy")))
+
+
+def editions(warehouse: Warehouse) -> list[int]:
+    return [warehouse.edition(*name.split("/")) for name in TABLES]
 
 
 def fail_writing(monkeypatch, failing: str) -> None:
@@ -103,11 +113,61 @@ def test_a_refresh_that_fails_in_every_stage_ends_like_an_unbroken_one(
     assert list(refresh.resume()) == ["marts"]
     assert refresh.resume() == {}
     assert set(tmp_path.glob("bronze/*/*")) == bronze_files
-    assert contents(tmp_path) == contents(unbroken.root)
+    assert contents(refresh.warehouse) == contents(unbroken)
 
     refresh.run(START, until="bronze")
     assert list(refresh.resume()) == ["silver", "gold", "marts"]
-    assert contents(tmp_path) == contents(unbroken.root)
+    assert contents(refresh.warehouse) == contents(unbroken)
+
+
+def test_failed_refreshes_are_undone_together(spark, feeds, unbroken, tmp_path, monkeypatch):
+    warehouse = copy_of(unbroken, tmp_path)
+    refresh = FullRefresh(*feeds, warehouse)
+    fail_writing(monkeypatch, f"gold/{GOLD_TABLE}")
+    for start in ("bronze", "silver"):
+        with pytest.raises(OSError):
+            refresh.run(at(days=1), start=start)
+    assert editions(warehouse) == [2, 2, 3, 3] + [1] * 6
+
+    for _ in range(2):
+        cli.main(["undo", "--warehouse", warehouse.root])
+        assert contents(warehouse) == contents(unbroken)
+        assert refresh.resume() == {}
+    with pytest.raises(FileNotFoundError):
+        undo_refresh(Warehouse(spark, str(tmp_path)))
+
+
+def test_a_stage_runs_alone_and_a_refresh_starts_at_any(feeds, unbroken, tmp_path):
+    warehouse = copy_of(unbroken, tmp_path)
+    cli.main(["stage", "gold", "--warehouse", warehouse.root])
+    assert editions(warehouse) == [1] * 4 + [2] + [1] * 5
+    assert list(FullRefresh(*feeds, warehouse).run(start="marts")) == ["marts"]
+    assert editions(warehouse) == [1] * 4 + [2] * 6
+
+
+def test_a_new_master_reaches_one_more_table_with_each_stage(spark, tmp_path):
+    landing = write_landing(
+        tmp_path,
+        raw_transactions=[payment("t1"), payment("t2")],
+        raw_merchants=[merchant("m1")],
+        merchant_feed_lines=lines({"f": ['{"merchant_id": "m1", "merchant_category": "fuel"}']}),
+    )
+    found = sorted_tuples(queries.stage_rerun(spark, landing))
+    tables = {"merchants": (1, None), GOLD_TABLE: (2, 200.0), "merchants_mart": (1, 200.0)}
+    assert found == sorted(
+        (stage, table, "Fuel" if reached >= place else "Grocery", *tables[table])
+        for reached, stage in enumerate(["silver", "gold", "marts"])
+        for place, table in enumerate(tables)
+    )
+
+
+def test_a_report_needs_only_its_own_mart(unbroken, tmp_path):
+    shutil.copytree(f"{unbroken.root}/gold/merchants_mart", tmp_path / "gold/merchants_mart")
+    command = ["report", "--warehouse", str(tmp_path), "--output", str(tmp_path / "out")]
+    with pytest.raises(UnfinishedTableError):
+        cli.main(command)
+    cli.main([*command, "--only", "report_top_categories"])
+    assert tuples(pq.read_table(tmp_path / "out")) == [("report_top_categories", "Grocery", 300, 1)]
 
 
 def test_exported_marts_equal_the_stored_ones(spark, unbroken, tmp_path):
@@ -127,7 +187,7 @@ def test_gold_can_be_partitioned(spark, unbroken, tmp_path):
     silver = [unbroken.read("silver", feed) for feed in FEEDS]
     report = enrich(*silver, Warehouse(spark, str(tmp_path)), partition_by=["transaction_month"])
     assert tuples(report) == [(GOLD_TABLE, 3, 30)]
-    assert len(list(tmp_path.glob("gold/*/transaction_month=*"))) == 3
+    assert len(list(tmp_path.glob("gold/*/*/transaction_month=*"))) == 3
 
 
 def test_refresh_of_the_supplied_feeds(spark, data_dir, tmp_path):

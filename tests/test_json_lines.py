@@ -3,13 +3,16 @@
 import json
 import random
 
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.catalog import QUERIES
 from tallyhouse.functions import json_text
 from tallyhouse.plans import bronze
 from tallyhouse.schemas import TRANSACTION_FEED
 from tests.comparing import sorted_tuples
-from tests.rows import frame, lines
+from tests.rows import arrow_table, frame, lines
 
 SAMPLES = [
     '{"a": 1}',
@@ -113,3 +116,19 @@ def test_one_malformed_line_rejects_only_its_file(spark):
         ("broken", 2, 0, 1, "rejected", 0),
         ("sound", 4, 2, 0, "landed", 2),
     ]
+
+
+@pytest.mark.parametrize("parts", [1, 2])
+def test_the_ingest_job_judges_a_line_alike_wherever_it_stands(spark, tmp_path, parts):
+    files = {f"first{n}": [trap, "{}"] for n, trap in enumerate(TRAPS)}
+    files |= {f"later{n}": ["{}", trap] for n, trap in enumerate(TRAPS)}
+    for table, rows in (("transaction_feed_lines", lines(files)), ("merchant_feed_lines", [])):
+        (folder := tmp_path / f"{table}.parquet").mkdir()
+        for part in range(parts):
+            pq.write_table(arrow_table(table, rows[part::parts]), folder / f"{part}.parquet")
+
+    report = QUERIES["feeds_to_bronze"](spark, str(tmp_path)).select("file_name", "malformed_lines")
+    quarantine = QUERIES["feed_line_quarantine"](spark, str(tmp_path)).groupBy("file_name").count()
+    expected = sorted((name, 1) for name, texts in files.items() if all(texts))
+    assert sorted_tuples(report.where("malformed_lines > 0")) == expected
+    assert sorted_tuples(quarantine) == expected

@@ -5,10 +5,12 @@ from datetime import date, datetime
 import pytest
 
 from tallyhouse import schemas
-from tallyhouse.plans import marts, reports
+from tallyhouse.plans import marts, reports, silver
+from tallyhouse.plans.gold import enrich_transactions
+from tallyhouse.rules import DEFAULT_RULES, PAYMENT_METHODS, CleansingRules
 from tallyhouse.sources.scratch import materialize
 from tests.comparing import sorted_tuples, tuples
-from tests.rows import START, at, gold_frame, merchant, payment
+from tests.rows import START, at, frame, gold_frame, merchant, payment
 
 
 @pytest.fixture(scope="module")
@@ -87,3 +89,15 @@ def test_sums_are_exact(spark):
 def test_kpis_of_no_payments(spark):
     kpis = marts.executive_kpis(gold_frame(spark, []))
     assert tuples(kpis) == [(0, None, None, None, 0, 0, None, None)]
+
+
+@pytest.mark.parametrize("mart", [marts.executive_kpis, marts.customer_behavior])
+def test_an_added_method_can_be_the_favourite(spark, mart):
+    rules = CleansingRules(payment_methods={**PAYMENT_METHODS, "BNPL": ("bnpl",)})
+    rows = [payment(f"t{n}", payment_method="bnpl" if n else "UPI") for n in range(6)]
+    payments = silver.clean_transactions(frame(spark, "raw_transactions", rows), rules=rules)
+    gold = enrich_transactions(payments, silver.clean_merchants(frame(spark, "raw_merchants", [])))
+
+    assert "BNPL" in tuple(mart(gold).first())
+    with pytest.raises(Exception, match="payment_method has values other than"):
+        mart(gold, DEFAULT_RULES).collect()

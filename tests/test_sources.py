@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 from tallyhouse.session import temporary_settings
 from tallyhouse.sources.csv_files import read_csv, write_csv
 from tallyhouse.sources.feeds import read_feed_lines, write_feed_files
+from tallyhouse.sources.numbered import GrowingTable
 from tallyhouse.sources.scratch import keep_only_result, materialize, scratch_folder
 from tallyhouse.sources.versioned import VersionedTable
 from tallyhouse.sources.warehouse import UnfinishedTableError, Warehouse
 from tests.comparing import sorted_tuples
-from tests.rows import frame, lines
+from tests.rows import at, frame, lines
 
 
 def test_csv_keeps_every_value(spark, tmp_path):
@@ -67,13 +68,28 @@ def test_replacing_a_table_replaces_rows_schema_and_partitions(spark, tmp_path,
     assert warehouse.read("gold", "t").toArrow().to_pylist() == [{"part": 2, "new": 7}]
 
 
-def test_a_table_whose_write_failed_is_not_read(spark, tmp_path):
+def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path))
-    warehouse.replace("gold", "t", spark.range(3))
-    with pytest.raises(Exception, match="lost"):
-        warehouse.replace("gold", "t", spark.range(3).select(F.raise_error("lost").cast("int")))
+
+    def fail_to_write() -> None:
+        with pytest.raises(Exception, match="lost"):
+            warehouse.replace("gold", "t", spark.range(3).select(F.raise_error("lost").cast("int")))
+
+    fail_to_write()
     with pytest.raises(UnfinishedTableError):
         warehouse.read("gold", "t")
+    warehouse.replace("gold", "t", spark.range(2))
+    fail_to_write()
+    assert warehouse.read("gold", "t").toArrow().to_pylist() == [{"id": 0}, {"id": 1}]
+
+
+def test_a_growing_table_is_read_from_few_folders(spark, tmp_path):
+    table = GrowingTable(spark, str(tmp_path / "log"), lambda rows: rows.coalesce(1), fan_in=2)
+    for step in (0, 1, 2, 3, 3, 4, 5):
+        table.add(step, spark.range(step, step + 1, 1, 1))
+    for steps in (3, 4, 6):
+        assert sorted_tuples(table.read(steps)) == [(step,) for step in range(steps)]
+        assert len(table.read(steps).inputFiles()) == steps.bit_count()
 
 
 def test_scratch_folders_are_new_and_lie_in_the_checkpoint_folder(spark):
@@ -121,11 +137,28 @@ class TestVersionedTable:
         table.put(rows(("b", 3)))
 
         assert sorted_tuples(table.read()) == [("a", 1), ("b", 3), ("c", 2), (None, 5)]
-        assert {Path(name).parent.name[-1] for name in table.read().inputFiles()} == {"3", "4"}
+        assert {Path(name).parents[1].name[-1] for name in table.read().inputFiles()} == {"3", "4"}
         assert sorted_tuples(table.read(1)) == [("a", 1), (None, 5)]
         wanted = rows(("c", 0), (None, 0))
         assert sorted_tuples(table.read(matching=wanted)) == [("c", 2), (None, 5)]
 
+    def test_only_the_partitions_with_most_changes_are_rewritten(self, spark, tmp_path):
+        def dated(**days: int | None):
+            values = [(key, None if day is None else at(days=day)) for key, day in days.items()]
+            return spark.createDataFrame(values, "key string, time timestamp")
+
+        def opened(partition_days: int) -> VersionedTable:
+            layout = {"partition_days": partition_days, "max_superseded": 2}
+            return VersionedTable(spark, str(tmp_path), ["key"], "time", **layout)
+
+        opened(1).create(dated(a=0, b=0, c=0, d=1, e=1, f=None))
+        table = opened(7)
+        table.merge(dated(a=1, b=5, d=5, e=0, f=0), [F.desc_nulls_last("time")])
+
+        assert sorted_tuples(table.read()) == sorted_tuples(dated(a=1, b=5, c=0, d=5, e=1, f=0))
+        assert sum("/compacted/" in folder for folder in table.layers_in_use()) == 1
+        assert sorted_tuples(table.read(matching=dated(a=9, c=9))) == sorted_tuples(dated(a=1, c=0))
+
     def test_an_interrupted_write_is_invisible_and_is_redone(self, spark, table, rows, tmp_path):
         torn = tmp_path / "changes" / "0000000001"
         torn.mkdir()
