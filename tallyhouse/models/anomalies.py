@@ -5,11 +5,11 @@ payment ten times rarer. The scores add up, and the largest one names the reason
 always compared with the *other* payments, so an outlier cannot hide by shifting its own baseline.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.predicates import has_customer, has_merchant, has_time
-from tallyhouse.functions.times import HOUR, period_number
+from tallyhouse.functions.times import DAY, HOUR
 from tallyhouse.operators.group_stats import with_group_stats
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.rules import UNKNOWN_CITY, UNKNOWN_DEVICE
@@ -27,13 +27,14 @@ _DESCRIPTION = [
 _HABITS = ("time", "device", "city")
 # Log amounts follow a Student distribution whose variance starts at 1 with this much weight.
 _PRIOR_PAYMENTS = 4
-# Twice a customer's usual number of payments in one hour is taken to be 2**3 times rarer.
+# Twice the usual number of payments in one hour is taken to be 2**3 times rarer.
 _PACE_EXPONENT = 3
 
 
 def anomaly_scores(gold: DataFrame) -> DataFrame:
-    """One row per payment with six scores, their sum ``anomaly_score`` and the ``main_reason``.
+    """One row per payment with ten scores, their sum ``anomaly_score`` and the ``main_reason``.
 
+    Amount, time, device, city and pace are each scored for the customer and for the merchant.
     What is unknown about a payment, or has no other payments to be compared with, scores 0.
     """
     scores = {aspect: F.greatest(value, F.lit(0.0)) for aspect, value in _surprises().items()}
@@ -52,40 +53,86 @@ def _with_baselines(gold: DataFrame) -> DataFrame:
         gold.select(
             *_DESCRIPTION,
             F.log("amount").alias("size"),
-            period_number("transaction_timestamp", HOUR).alias("hour"),
+            F.unix_seconds("transaction_timestamp").alias("second"),
             F.when(has_time(), F.col("time_segment")).alias("time"),
             F.nullif("device_type", F.lit(UNKNOWN_DEVICE)).alias("device"),
             F.nullif("customer_city", F.lit(UNKNOWN_CITY)).alias("city"),
         )
     )
-    traits = (*_HABITS, "hour")
-    span = {"first_hour": F.min("hour"), "last_hour": F.max("hour")}
     per_customer = {
-        (): span | {f"with_{trait}": F.count(trait) for trait in traits},
+        (): {f"with_{trait}": F.count(trait) for trait in _HABITS},
         ("transaction_currency",): _moments("customer"),
-        **{(trait,): {f"same_{trait}": F.count(trait)} for trait in traits},
+        **{(trait,): {f"same_{trait}": F.count(trait)} for trait in _HABITS},
     }
-    till = ["merchant_id", "transaction_currency"]
+    rows = with_group_stats(payments, "customer_id", per_customer, spread_by="transaction_id")
+
+    till = ("merchant_id", "transaction_currency")
     moments = (aggregate.alias(name) for name, aggregate in _moments("merchant").items())
-    return lookup_join(
-        with_group_stats(payments, "customer_id", per_customer, spread_by="transaction_id"),
-        materialize(payments.groupBy(till).agg(*moments)),
-        till,
-        spread_by="transaction_id",
+    baselines = {
+        till: payments.groupBy(*till).agg(*moments),
+        **{("merchant_id", trait): _merchant_rarity(payments, trait) for trait in _HABITS},
+        **{(f"{owner}_id", "second"): _rush(payments, owner) for owner in ("customer", "merchant")},
+    }
+    for keys, baseline in baselines.items():
+        rows = lookup_join(rows, materialize(baseline), keys, spread_by="transaction_id")
+    return rows
+
+
+def _merchant_rarity(payments: DataFrame, trait: str) -> DataFrame:
+    """How many times rarer each value of ``trait`` is at a merchant than its commonest.
+
+    Days are counted and not payments, so that a burst cannot make its own traits look usual.
+    """
+    days = (
+        payments.dropna(subset=[trait, "second"])
+        .groupBy("merchant_id", trait)
+        .agg(F.count_distinct(F.floor(F.col("second") / DAY)).alias("days"))
+    )
+    rarity = F.max("days").over(Window.partitionBy("merchant_id")) / F.col("days")
+    name = f"{trait}_rarity"
+    return days.select("merchant_id", trait, rarity.alias(name)).where(F.col(name) > 1)
+
+
+def _rush(payments: DataFrame, owner: str) -> DataFrame:
+    """The owner's payments in the hour around each second, over their mean in an active hour.
+
+    The hour slides, so no burst is split. Each day is counted on its own, with copies of the
+    seconds next to it, so no group has many more rows than a day has seconds.
+    """
+    key, second, reach = f"{owner}_id", F.col("second"), HOUR // 2
+    seconds = materialize(payments.dropna(subset="second").groupBy(key, second).count())
+    usual = seconds.groupBy(key).agg(
+        (F.sum("count") / F.count_distinct(F.floor(second / HOUR))).alias("usual")
     )
+    days_in_reach = F.sequence(F.floor((second - reach) / DAY), F.floor((second + reach) / DAY))
+    timeline = Window.partitionBy(key, "day").orderBy(second)
+    earlier, up_to_end = (
+        F.sum("count").over(timeline.rangeBetween(Window.unboundedPreceding, offset))
+        for offset in (-reach, reach)
+    )
+    crowded = (
+        seconds.withColumn("day", F.explode(days_in_reach))
+        .withColumn("nearby", up_to_end - F.zeroifnull(earlier))
+        .where((F.col("day") == F.floor(second / DAY)) & (F.col("nearby") > 1))
+    )
+    rush = (F.col("nearby") / F.col("usual")).alias(f"{owner}_rush")
+    return lookup_join(crowded, usual, [key], "second").select(key, second, rush)
 
 
 def _surprises() -> dict[str, Column]:
-    hours_observed = F.col("last_hour") - F.col("first_hour") + 24
-    usual_per_hour = 1 + F.col("with_hour") / hours_observed
     for_customer = {
         "customer_amount": _amount_surprise("customer"),
         **{trait: F.log(F.try_divide(f"with_{trait}", f"same_{trait}")) for trait in _HABITS},
-        "pace": _PACE_EXPONENT * F.log(F.col("same_hour") / usual_per_hour),
+        "pace": _PACE_EXPONENT * F.log("customer_rush"),
+    }
+    for_merchant = {
+        "merchant_amount": _amount_surprise("merchant"),
+        **{f"merchant_{trait}": F.log(f"{trait}_rarity") for trait in _HABITS},
+        "merchant_pace": _PACE_EXPONENT * F.log("merchant_rush"),
     }
     return {
-        "merchant_amount": F.when(has_merchant(), _amount_surprise("merchant")),
         **{aspect: F.when(has_customer(), value) for aspect, value in for_customer.items()},
+        **{aspect: F.when(has_merchant(), value) for aspect, value in for_merchant.items()},
     }
 
 

@@ -12,7 +12,6 @@ from tallyhouse.models.learning import first_held_out_day
 from tallyhouse.operators.calendars import fill_gaps
 from tallyhouse.sources.scratch import materialize
 
-_TREND_DAYS = 364
 # Spending is higher on the first days of a month, after payday.
 _PAYDAY_DAYS = 4
 # A day with this many times its expected volume is a one-off, which says little of other days.
@@ -20,7 +19,7 @@ _PEAK_RATIO = 2.0
 
 
 def forecast_volumes(payments: DataFrame, days: int = 28) -> DataFrame:
-    """Forecast the last ``days`` dates from the earlier ones, beside what really happened."""
+    """Forecast the last ``days`` dates from all earlier ones, beside what really happened."""
     counts = materialize(
         payments.where(has_time())
         .groupBy("payment_method", "transaction_date")
@@ -36,7 +35,7 @@ def forecast_volumes(payments: DataFrame, days: int = 28) -> DataFrame:
     adjusted = F.try_divide("actual_payments", "index")
     trends = (
         history.join(calendar, "transaction_date")
-        .withColumn("adjusted", F.when((ahead >= -_TREND_DAYS) & ~F.col("is_peak"), adjusted))
+        .withColumn("adjusted", F.when(~F.col("is_peak"), adjusted))
         .groupBy("payment_method")
         .agg(
             F.coalesce(F.regr_intercept("adjusted", ahead), F.avg("adjusted")).alias("level"),

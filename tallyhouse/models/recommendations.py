@@ -1,11 +1,11 @@
 """New merchants for each customer, from what the customers of the same city have been paying.
 
-Scoring every merchant for every customer would be a cross join. Each city instead has a short
-list of favourites, which serves nearly all of its customers. Anyone who has exhausted theirs is
-served from the complete ranking of all merchants, so every list is as long as it can be.
+Scoring every merchant for every customer would be a cross join. Instead, each city's merchants are
+ranked in full, and a customer looks only as far down as is sure to hold enough unpaid ones. Anyone
+who has exhausted their city is served from the ranking of all merchants in the same way.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.predicates import has_time, is_purchase
@@ -17,7 +17,6 @@ from tallyhouse.sources.scratch import materialize
 
 # A customer's vote for a merchant halves with every so many days since they last paid it.
 _HALF_LIFE_DAYS = 120
-_SHORTLIST_FACTOR = 4
 _RANKS_PER_TASK = 10_000
 
 
@@ -34,11 +33,22 @@ def recommend(payments: DataFrame, count: int = 10, held_out_days: int = 90) ->
     )
     age = F.datediff(first_held_out_day(purchases, held_out_days), "transaction_date")
     votes = materialize(_votes(purchases.withColumn("age", age).where(F.col("age") > 0)))
-    customers = materialize(_local_picks(votes, count))
-    local = customers.select("customer_id", F.posexplode("picks")).select(
-        "customer_id", (F.col("pos") + 1).alias("position"), "col.merchant_id", "col.score"
+    customers = materialize(
+        votes.groupBy("customer_id", "customer_city").agg(F.count("*").alias("paid"))
+    )
+    support = F.col("votes").cast("double")
+    local = materialize(_best_unpaid(customers, votes, ["customer_city"], 1 + support, count))
+    served = local.groupBy("customer_id").count().where(F.col("count") == count)
+    unserved = customers.join(served, "customer_id", "left_anti")
+    further = _best_unpaid(unserved, votes, [], support / F.col("total_votes"), count)
+
+    best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "merchant_id")
+    return (
+        local.unionByName(further.join(local, ["customer_id", "merchant_id"], "left_anti"))
+        .withColumn("position", F.row_number().over(best_first))
+        .where(F.col("position") <= count)
+        .select("customer_id", "position", "merchant_id", "score")
     )
-    return local.unionByName(_fill_up(customers.where(F.size("picks") < count), votes, count))
 
 
 def _votes(purchases: DataFrame) -> DataFrame:
@@ -51,40 +61,19 @@ def _votes(purchases: DataFrame) -> DataFrame:
     return lookup_join(votes, materialize(homes.drop("count")), ["customer_id"], "merchant_id")
 
 
-def _local_picks(votes: DataFrame, count: int) -> DataFrame:
-    """Each customer's number of ``paid`` merchants and best unpaid ``picks`` from their city."""
-    scores = votes.groupBy("customer_city", "merchant_id").agg(
-        (1 + F.sum("vote")).cast("double").alias("score")
-    )
-    best_first = [F.desc("score"), F.desc("merchant_id")]
-    listed = materialize(
-        first_per_key(scores, ["customer_city"], best_first, _SHORTLIST_FACTOR * count)
-    )
-    shortlists = listed.groupBy("customer_city").agg(
-        F.sort_array(F.collect_list(F.struct("score", "merchant_id")), asc=False).alias("shortlist")
-    )
-    on_shortlist = F.when(F.col("score").isNotNull(), F.col("merchant_id"))
-    customers = (
-        lookup_join(votes, listed, ["customer_city", "merchant_id"], "customer_id")
-        .groupBy("customer_id", "customer_city")
-        .agg(F.count("*").alias("paid"), F.collect_list(on_shortlist).alias("paid_on_shortlist"))
-    )
-    unpaid = F.filter(
-        "shortlist", lambda entry: ~F.array_contains("paid_on_shortlist", entry["merchant_id"])
-    )
-    return lookup_join(customers, shortlists, ["customer_city"], "customer_id").select(
-        "customer_id", "paid", F.slice(unpaid, 1, count).alias("picks")
-    )
-
+def _best_unpaid(
+    customers: DataFrame, votes: DataFrame, scope: list[str], score: Column, count: int
+) -> DataFrame:
+    """Each customer's best ``count`` unpaid merchants, by the votes of their ``scope``.
 
-def _fill_up(customers: DataFrame, votes: DataFrame, count: int) -> DataFrame:
-    """Complete short lists. The first ``paid + count`` overall ranks always hold enough."""
-    totals = votes.groupBy("merchant_id").agg(F.sum("vote").alias("votes"), F.lit(1).alias("rank"))
-    ranking = with_running_totals(totals, [], [F.desc("votes"), "merchant_id"], ["rank", "votes"])
-    ranking = ranking.select(
-        F.col("running_rank").alias("rank"),
-        "merchant_id",
-        (F.col("votes").cast("double") / F.col("total_votes")).alias("score"),
+    The first ``paid + count`` ranks always hold them.
+    """
+    totals = votes.groupBy(*scope, "merchant_id").agg(
+        F.sum("vote").alias("votes"), F.lit(1).alias("rank")
+    )
+    best_first = [F.desc("votes"), "merchant_id"]
+    ranking = with_running_totals(totals, scope, best_first, ["rank", "votes"]).select(
+        *scope, F.col("running_rank").alias("rank"), "merchant_id", score.alias("score")
     )
     depth, first = F.col("paid") + count, F.col("first_rank")
     wanted = (
@@ -96,14 +85,7 @@ def _fill_up(customers: DataFrame, votes: DataFrame, count: int) -> DataFrame:
             "rank", F.explode(F.sequence(first, F.least(first + _RANKS_PER_TASK - 1, depth)))
         )
     )
-    place = F.row_number().over(Window.partitionBy("customer_id").orderBy("rank"))
-    return (
-        lookup_join(wanted, ranking, ["rank"], "customer_id", "inner")
-        .where(~F.array_contains("picks.merchant_id", F.col("merchant_id")))
-        .join(votes, ["customer_id", "merchant_id"], "left_anti")
-        .withColumn("place", place)
-        .where(F.col("place") <= count)
-        .withColumn("position", F.size("picks") + F.col("place"))
-        .where(F.col("position") <= count)
-        .select("customer_id", "position", "merchant_id", "score")
-    )
+    offers = lookup_join(wanted, ranking, [*scope, "rank"], "customer_id", "inner")
+    unpaid = offers.join(votes, ["customer_id", "merchant_id"], "left_anti")
+    best = first_per_key(unpaid, ["customer_id"], [F.asc("rank")], count)
+    return best.select("customer_id", "merchant_id", "score")

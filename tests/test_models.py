@@ -7,6 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from tallyhouse.finance.queries import fraud_review_yield
 from tallyhouse.models import queries
 from tallyhouse.models.adjusted_risk import adjusted_failure_risk
 from tallyhouse.models.anomalies import anomaly_scores
@@ -86,6 +87,23 @@ def test_churn_period_has_ninety_days_and_needs_no_training_rows(spark):
     ]
 
 
+def test_churn_predictions_do_not_see_the_test_period(spark):
+    history = [
+        payment(f"t{n}-{day}", at(days=day), customer_id=f"c{n}")
+        for n in range(20)
+        for day in range(0, 10 * n + 1, 10)
+    ]
+
+    def chances(returning: range) -> dict[str, float]:
+        recent = [payment(f"r{n}", at(days=290), customer_id=f"c{n}") for n in returning]
+        scored = churn_probabilities(gold_frame(spark, history + recent))
+        return dict(sorted_tuples(scored.select("customer_id", "churn_probability")))
+
+    predicted = chances(range(10))
+    assert predicted == pytest.approx(chances(range(10, 30)))
+    assert predicted["c19"] < predicted["c0"] - 0.05
+
+
 def test_personas_are_tight_and_stable(spark, data_dir, payments):
     found = queries.customer_personas(spark, data_dir).toArrow().to_pandas()
     found = found.set_index("customer_id").sort_index()
@@ -156,6 +174,18 @@ def test_recommendations_are_complete_when_the_local_list_runs_out(spark, as_if_
         assert picks.merchant_id.is_unique and set(picks.merchant_id) <= unpaid
 
 
+def test_a_very_active_customer_gets_the_last_shops_of_their_city(spark):
+    def visits(customer: str, city: str, count: int) -> list[dict]:
+        fields = {"customer_id": customer, "city": city}
+        return [payment(f"{customer}{n}", merchant_id=f"{city}{n}", **fields) for n in range(count)]
+
+    rows = visits("active", "Pune", 40) + visits("neighbour", "Pune", 50)
+    rows += [row for name in "abc" for row in visits(name, "Delhi", 10)]
+    rows.append(payment("held out", at(days=100)))
+    found = recommend(gold_frame(spark, rows)).where("customer_id = 'active'")
+    assert [row[2] for row in sorted_tuples(found)] == [f"Pune{n}" for n in range(40, 50)]
+
+
 def test_forecast_beats_repeating_the_last_week(spark, data_dir, payments):
     found = queries.daily_volume_forecast(spark, data_dir).toArrow().to_pandas()
     found = found.pivot(index="transaction_date", columns="payment_method")
@@ -183,6 +213,19 @@ def test_forecast_learns_the_week_and_nothing_from_held_out_days(spark):
         assert forecast == pytest.approx(3 if date.weekday() == 5 else 2, rel=0.02)
 
 
+def test_the_oldest_day_enters_the_trend(spark):
+    # UPI takes the card payment of the first day, which leaves the seasons as they are.
+    rows = [
+        payment(f"t{day}-{n}", at(days=day), payment_method="CC" if n and day else "UPI")
+        for day in range(800)
+        for n in range(2)
+    ]
+    found = forecast_volumes(gold_frame(spark, rows)).where("payment_method = 'UPI'")
+    line = np.polyfit(range(772), [2] + [1] * 771, 1)
+    expected = np.polyval(line, range(772, 800))
+    assert [row[-1] for row in sorted_tuples(found)] == pytest.approx(expected)
+
+
 def test_categories_are_mostly_right(spark, data_dir):
     found = queries.merchant_category_imputation(spark, data_dir).toArrow().to_pandas()
     labelled = found[found.is_labelled]
@@ -277,3 +320,27 @@ def test_planted_anomalies_rank_first_with_their_reasons(spark, either_size):
     assert scores.nlargest(len(reasons), "anomaly_score").main_reason.to_dict() == reasons
     assert len(scores) == len(usual) + len(reasons) + 1
     assert (scores.anomaly_score["blank"], scores.main_reason["blank"]) == (0, None)
+
+
+def test_a_burst_of_strangers_at_one_shop_ranks_first(spark):
+    usual = [payment(f"t{n}", at(days=n), customer_id=f"c{n % 3}") for n in range(60)]
+    # The burst crosses midnight, and so the ends of both a clock hour and a day.
+    strange = {"device_type": "ussd", "city": "Delhi"}
+    burst = [
+        payment(f"burst{n}", at(days=70, hours=14, seconds=n - 25), customer_id=f"n{n}", **strange)
+        for n in range(50)
+    ]
+    scores = anomaly_scores(gold_frame(spark, usual + burst)).toArrow().to_pandas()
+    top = scores.nlargest(len(burst), "anomaly_score")
+
+    assert top.transaction_id.str.startswith("burst").all()
+    assert set(top.main_reason) == {"merchant_pace"} and top.merchant_pace_score.nunique() == 1
+    assert all(top[f"merchant_{trait}_score"].min() > 3 for trait in ("time", "device", "city"))
+
+
+def test_high_anomaly_scores_are_rich_in_confirmed_fraud(spark, data_dir, payments):
+    bands = fraud_review_yield(spark, data_dir).toArrow().to_pandas().set_index("min_score")
+    everything = bands.loc[0]
+    assert (everything.reviewed, everything.fraud_caught_pct) == (len(payments), 100)
+    affordable = bands[bands.reviewed < 0.05 * len(payments)].sort_index().iloc[0]
+    assert affordable.hit_rate > 3 * everything.hit_rate
