@@ -6,6 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.analytics import queries as analytics
+from tallyhouse.finance import queries as finance
 from tallyhouse.incremental import queries as incremental
 from tallyhouse.jobs import queries as jobs
 from tallyhouse.models import queries as models
@@ -15,7 +16,7 @@ from tallyhouse.streaming import queries as streaming
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: function
-    for module in (jobs, plans, quality, incremental, analytics, models, streaming)
+    for module in (jobs, plans, quality, incremental, finance, analytics, models, streaming)
     for name, function in vars(module).items()
     if inspect.isfunction(function)
     and function.__module__ == module.__name__

@@ -55,6 +55,15 @@ TRANSACTION_UPDATES = _joined(_columns(update_id=_LONG), BRONZE_TRANSACTIONS)
 MERCHANT_UPDATES = _joined(
     _columns(update_id=_LONG), MERCHANT_FEED, _columns(is_deleted=_FLAG, changed_at=_TIME)
 )
+EXCHANGE_RATES = _columns(rate_id=_LONG, rate_date=_DATE, currency=_TEXT, inr_per_unit=_DOUBLE)
+PAYMENT_DISPUTES = _columns(
+    dispute_id=_LONG,
+    transaction_id=_TEXT,
+    reason=_TEXT,
+    opened_at=_TIME,
+    is_upheld=_FLAG,
+    decided_at=_TIME,
+)
 
 LANDED_TABLES = {
     "raw_transactions": BRONZE_TRANSACTIONS,
@@ -63,6 +72,8 @@ LANDED_TABLES = {
     "merchant_updates": MERCHANT_UPDATES,
     "transaction_feed_lines": FEED_LINES,
     "merchant_feed_lines": FEED_LINES,
+    "exchange_rates": EXCHANGE_RATES,
+    "payment_disputes": PAYMENT_DISPUTES,
 }
 
 PAYMENT = _columns(

@@ -58,9 +58,12 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         assert got == wanted or all(map(_is_close, got, wanted)), f"{got} != {wanted}"
 
 
-def assert_matches_definition(result: DataFrame, data_dir: Path | str, name: str) -> None:
+def assert_matches_definition(
+    result: DataFrame | pa.Table, data_dir: Path | str, name: str, allow_empty: bool = False
+) -> None:
     """Compare with a definition. Run times, which no definition can state, must be filled."""
     actual, expected = as_table(result), defined(data_dir, name)
+    assert allow_empty or expected.num_rows > 0, f"These tables give {name} nothing to find"
     run_times = _RUN_TIMES.intersection(actual.column_names).difference(expected.column_names)
     assert all(actual[column].null_count == 0 for column in run_times)
     assert_same_rows(actual.drop_columns(list(run_times)), expected)

@@ -134,6 +134,24 @@ def write_awkward_landing(folder: Path, seed: int = 0) -> str:
             data_source=pick(["master", " Master "]),
         )
 
+    def any_rate(number: int) -> dict:
+        return {
+            "rate_id": number,
+            "rate_date": pick([at(days=pick(days[4:]) + pick([0, 0, 1])).date()] * 9 + [None]),
+            "currency": pick(["JPY", " ¥", "chf", "INR", "usd", "", None]),
+            "inr_per_unit": pick([number / 8] * 9 + [None, float("nan"), float("inf"), 0.0, -1.0]),
+        }
+
+    def any_dispute(number: int) -> dict:
+        return {
+            "dispute_id": number,
+            "transaction_id": pick([f"t{random_source.randrange(500)}"] * 9 + ["hot", None, ""]),
+            "reason": pick(["Fraud", " FRAUD ", "fraud\t", "Not Received", "", None]),
+            "opened_at": START,
+            "is_upheld": pick([True, True, False, None]),
+            "decided_at": pick([at(days=pick(days), seconds=pick(seconds))] * 9 + [None]),
+        }
+
     def with_copies(rows: list[dict]) -> list[dict]:
         return rows + random_source.sample(rows, len(rows) // 10)
 
@@ -164,4 +182,6 @@ def write_awkward_landing(folder: Path, seed: int = 0) -> str:
         merchant_updates=with_copies(merchant_changes),
         transaction_feed_lines=feed(any_payment, TRANSACTION_FEED.names, 80),
         merchant_feed_lines=feed(any_merchant, MERCHANT_FEED.names, 15),
+        exchange_rates=with_copies([any_rate(number) for number in range(80)]),
+        payment_disputes=with_copies([any_dispute(number) for number in range(400)]),
     )

@@ -8,6 +8,14 @@ from tests.comparing import assert_matches_definition
 
 EXACT = [name for name in QUERIES if has_definition(name)]
 CORE = ("bronze_transactions", "gold_transactions", "mart_")
+# These find nothing in the awkward tables. The tests of bounds give them something to find.
+RARE_FINDS = [
+    "unreliable_merchants",
+    "dormant_merchants",
+    "suspected_double_charges",
+    "gateway_outage_episodes",
+    "merchant_audience_overlap",
+]
 
 # These do something else once a key is hot or a lookup is too large to broadcast.
 SIZE_DEPENDENT = [
@@ -42,9 +50,10 @@ def test_supplied_tables(spark, data_dir, name):
 
 @pytest.mark.parametrize("name", EXACT)
 def test_awkward_tables(spark, awkward_dir, name):
-    assert_matches_definition(QUERIES[name](spark, awkward_dir), awkward_dir, name)
+    result = QUERIES[name](spark, awkward_dir)
+    assert_matches_definition(result, awkward_dir, name, allow_empty=name in RARE_FINDS)
 
 
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)
 def test_paths_for_large_tables(spark, awkward_dir, as_if_large, name):
-    assert_matches_definition(QUERIES[name](spark, awkward_dir), awkward_dir, name)
+    test_awkward_tables(spark, awkward_dir, name)

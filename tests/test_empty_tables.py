@@ -11,6 +11,7 @@ FIXED_ROW_COUNTS = {
     "full_refresh": 10,
     "mart_executive_kpis": 1,
     "report_kpi_cards": 5,
+    "dashboard_from_marts": 5,
     "raw_column_profile": 15,
 }
 
