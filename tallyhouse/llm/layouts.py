@@ -35,12 +35,16 @@ class _Composer:
     def __init__(self, source: random.Random):
         self._random = source
         self._style = source.choices(["semantic", "named", "bare"], [4, 4, 2])[0]
+        self._unmarked_clutter = 0
         self._paragraph_tag = source.choices(["p", "div", ""], [8, 1, 1])[0]
         # Where markup tells regions apart, length must not: an article may be a single word.
         self._typical_words = 50 if self._style == "bare" else source.choice([2, 8, 25, 60, 120])
 
     def page(self) -> str:
-        article, comments = self._article(), self._maybe(0.4, self._comments)
+        article = self._article()
+        # Around a marked article, clutter often has names that mean nothing to anyone else.
+        self._unmarked_clutter = self._random.choice([0, 0, 0.4])
+        comments = self._maybe(0.4, self._comments)
         middle = self._maybe(0.2, self._menu) + self._maybe(0.2, self._advert) + article
         middle += self._maybe(0.25, self._sidebar) + comments + self._maybe(0.2, self._form)
         if self._style != "bare" and self._chance(0.4):
@@ -96,7 +100,7 @@ class _Composer:
         return inner
 
     def _region(self, hint: Hint, inner: str) -> str:
-        if self._style == "bare":
+        if self._style == "bare" or (hint != Hint.MAIN and self._chance(self._unmarked_clutter)):
             return _element("div", inner)
         name = self._random.choice(HINT_WORDS[hint].split())
         if self._chance(0.25):
@@ -152,7 +156,7 @@ class _Composer:
                 return _element("article", inner)
             if self._chance(0.6):
                 return self._region(Hint.COMMENTS, inner)
-            return _element("li", inner)
+            return _element(self._random.choice(["li", "div"]), inner)
 
         heading = self._maybe(0.7, self._heading)
         return self._region(Hint.COMMENTS, heading + self._several(5, comment))
@@ -189,7 +193,7 @@ class _Composer:
 
         def inset() -> str:
             if self._style == "bare" or self._chance(0.15):
-                return _element("div", self._links(4))
+                return _element("div", self._links(4) if self._chance(0.5) else self._link(7))
             if self._chance(0.15):
                 return _element("p", _element("span", self._words(8), "advert"))
             return self._random.choice([self._advert, self._sidebar, self._form, self._notice])()
