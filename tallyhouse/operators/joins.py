@@ -90,7 +90,7 @@ def fan_out_join(
     return spread_over_tasks(salted, [key, "_salt"]).join(copies, [key, "_salt"]).drop("_salt")
 
 
-def spread_over_tasks(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def spread_over_tasks(rows: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
     """Partition by ``keys`` into all shuffle partitions, which adaptive execution then keeps."""
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
