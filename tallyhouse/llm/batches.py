@@ -12,7 +12,7 @@ from tallyhouse.shipping import ship_library
 
 Batches = Iterable[pa.RecordBatch]
 
-_WORKING_BYTES = 4 << 20
+_WORKING_BYTES = 2 << 20
 _ROW_BYTES = 512
 
 

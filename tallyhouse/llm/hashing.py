@@ -8,6 +8,7 @@ from tallyhouse.llm.batches import byte_view
 
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 _LONG_SPAN = 64
+_PLACED_AT_ONCE = 1 << 16
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
@@ -73,22 +74,25 @@ class FingerprintIndex:
 
     def add(self, keys: np.ndarray) -> np.ndarray:
         """Add distinct fingerprints that are absent, and return their numbers."""
-        added = placing = np.arange(self._count, self._count + keys.shape[1])
-        self._count += len(added)
+        first = unplaced = self._count
+        self._count += keys.shape[1]
         if self._count > self._keys.shape[1]:
             capacity = 1 << (self._count - 1).bit_length()
-            self._keys = np.pad(self._keys, [(0, 0), (0, capacity - self._keys.shape[1])])
-            self._slots = np.full(2 * capacity, -1, np.int32)
-            placing = np.arange(self._count)
-        self._keys[:, added] = keys
-
-        slots = self._wrap(self._keys[0, placing])
-        while len(placing):
+            known, self._keys = self._keys[:, :first], np.zeros((2, capacity), np.uint64)
+            self._keys[:, :first] = known
+            self._slots, unplaced = np.full(2 * capacity, -1, np.int32), 0
+        self._keys[:, first : self._count] = keys
+        for start in range(unplaced, self._count, _PLACED_AT_ONCE):
+            self._place(np.arange(start, min(start + _PLACED_AT_ONCE, self._count)))
+        return np.arange(first, self._count)
+
+    def _place(self, numbers: np.ndarray) -> None:
+        slots = self._wrap(self._keys[0, numbers])
+        while len(numbers):
             free = self._slots[slots] < 0
-            self._slots[slots[free]] = placing[free]
-            lost = self._slots[slots] != placing
-            placing, slots = placing[lost], self._wrap(slots[lost] + 1)
-        return added
+            self._slots[slots[free]] = numbers[free]
+            lost = self._slots[slots] != numbers
+            numbers, slots = numbers[lost], self._wrap(slots[lost] + 1)
 
     def _wrap(self, positions: np.ndarray) -> np.ndarray:
         return (positions & (len(self._slots) - 1)).astype(np.int64)

@@ -48,7 +48,7 @@ def count_tokens(
 
     sample = texts.select("text").sample(min(1.0, sample_documents / max(1, docs.count())), seed=0)
     tabulate = partial(_most_frequent, tokenizer, table_entries)
-    listed = map_batches(sample.repartition(1), tabulate, "pretoken binary, n long").toArrow()
+    listed = map_batches(sample.repartition(1), tabulate, "pretoken binary, n int").toArrow()
     index = FingerprintIndex()
     index.add(fingerprints(listed["pretoken"].combine_chunks()))
     frequent = context.broadcast(_FrequentLengths(index, listed["n"].to_numpy().astype(np.uint16)))

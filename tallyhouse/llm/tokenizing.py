@@ -10,8 +10,8 @@ import functools
 import hashlib
 import json
 import os
+from array import array
 from dataclasses import dataclass, field
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -25,7 +25,7 @@ from tallyhouse.llm.hashing import FingerprintIndex, fingerprints
 
 TOKEN_ID = np.dtype("<u4")
 
-# A worker's cache is emptied at either limit, which keeps it under about 130 MB.
+# A worker's cache is emptied at either limit, which keeps it at about 80 MB.
 _CACHED_PRETOKENS, _CACHED_IDS = 1_900_000, 12_000_000
 _PRETOKENS_PER_CALL = 4096
 
@@ -86,8 +86,9 @@ class CachingEncoder:
         """The ids of all ``texts`` end to end, and the bounds between the texts."""
         pretokens, text_bounds = self.pretokenize(texts)
         entries = self._entries(pretokens.dictionary)
-        starts, lengths = self._bounds[entries], self._lengths(entries)
-        encoded = binary_array(self._ids[joined_ranges(starts, lengths)], bounds_of(lengths))
+        starts, lengths = self._spans(entries)
+        ids = np.asarray(self._ids)[joined_ranges(starts, lengths)]
+        encoded = binary_array(ids.astype(TOKEN_ID), bounds_of(lengths))
         data, bounds = byte_view(encoded.take(pretokens.indices))
         return data.view(TOKEN_ID), bounds[text_bounds] // TOKEN_ID.itemsize
 
@@ -108,15 +109,16 @@ class CachingEncoder:
 
     def count(self, pretokens: pa.Array) -> np.ndarray:
         """The number of ids of each of the distinct ``pretokens``."""
-        return self._lengths(self._entries(pretokens))
+        return self._spans(self._entries(pretokens))[1]
 
     def _forget(self) -> None:
         self._index = FingerprintIndex()
-        self._ids = np.empty(0, TOKEN_ID)
-        self._bounds = np.zeros(1, np.int64)
+        self._ids = array("H" if self.vocabulary_size <= 1 << 16 else "I")
+        self._bounds = array("i", [0])
 
-    def _lengths(self, entries: np.ndarray) -> np.ndarray:
-        return self._bounds[entries + 1] - self._bounds[entries]
+    def _spans(self, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        bounds = np.asarray(self._bounds)
+        return bounds[entries], bounds[entries + 1] - bounds[entries]
 
     def _entries(self, pretokens: pa.Array) -> np.ndarray:
         """Where the cache holds each of the distinct ``pretokens``, once it has encoded all."""
@@ -125,16 +127,13 @@ class CachingEncoder:
         keys = fingerprints(pretokens)
         entries = self._index.find(keys)
         missing = np.flatnonzero(entries < 0)
-        ids, bounds = [self._ids], [self._bounds]
         for start in range(0, len(missing), _PRETOKENS_PER_CALL):
             some = pretokens.take(missing[start : start + _PRETOKENS_PER_CALL])
             texts = [raw.decode(errors="replace") for raw in some.to_numpy(zero_copy_only=False)]
-            encoded = self._library.encode(texts)
-            ids.append(np.fromiter(chain.from_iterable(encoded), TOKEN_ID))
-            bounds.append(bounds[-1][-1] + np.cumsum(list(map(len, encoded))))
-        if len(missing):
-            self._ids, self._bounds = np.concatenate(ids), np.concatenate(bounds)
-            entries[missing] = self._index.add(keys[:, missing])
+            for ids in self._library.encode(texts):
+                self._ids.fromlist(ids)
+                self._bounds.append(len(self._ids))
+        entries[missing] = self._index.add(keys[:, missing])
         return entries
 
 
