@@ -43,12 +43,13 @@ def pack_documents(
     and an empty table gives no pieces.
     """
     n_groups = max(1, round(docs.count() / group_documents))
+    n_tasks = min(n_groups, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     tokenizer = docs.sparkSession.sparkContext.broadcast(TokenizerFile.read(tokenizer_file))
     cut = partial(_cut_into_pieces, tokenizer, end_id, capacity)
     longest_first = (
         map_batches(ids_and_texts(docs), cut, f"{_PIECE}, lot long")
-        .withColumn("group", F.pmod(F.xxhash64("lot", F.lit(seed)), F.lit(n_groups)))
-        .repartition("group")
+        .withColumn("group", F.pmod(F.xxhash64("lot", F.lit(seed)), F.lit(n_groups)).cast("int"))
+        .repartitionById(n_tasks, "group")
         .sortWithinPartitions("group", F.desc("length"), "doc_id", "start", "lot")
     )
     place = partial(_place_pieces, capacity, n_groups)
