@@ -270,8 +270,10 @@ def _join_blocks(documents: DataFrame, slots: DataFrame, block_words: int) -> Da
     )
     opening = F.col("own_block") * block_words
     begin, end = F.greatest(first, opening), F.least(first + size, opening + F.col("n_words"))
+    # Spark takes the slots to be as few as the shards they come from, and would broadcast them.
     return (
-        slots.join(blocks, "block")
+        slots.hint("merge")
+        .join(blocks, "block")
         .where(begin < end)
         .select(
             "shard",
