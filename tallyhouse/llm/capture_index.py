@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from tallyhouse.llm.batches import Batches, from_rows, map_batches, to_rows
 from tallyhouse.llm.storage import SharedFolder, part_name
 from tallyhouse.llm.warc_records import target_uri
+from tallyhouse.operators.joins import spread_over_tasks
 
 _SHARD = "shard string, first_key string, last_key string"
 _PLACE = pa.schema({"filename": pa.string(), "offset": pa.int64(), "length": pa.int64()})
@@ -72,7 +73,7 @@ def find_captures(wanted: DataFrame, folder: str) -> DataFrame:
     listed = spark.read.schema(_SHARD).parquet(f"{folder}/shards").toArrow().sort_by("shard")
     route = partial(_route, spark.sparkContext.broadcast(listed.to_pydict()))
     requests = map_batches(wanted, route, "shard string, key string")
-    ordered = requests.distinct().repartition("shard").sortWithinPartitions("shard", "key")
+    ordered = spread_over_tasks(requests.distinct(), ["shard"]).sortWithinPartitions("shard", "key")
     search = partial(_search, SharedFolder.at(spark, folder))
     return map_batches(ordered, search, "filename string, offset long, length long")
 

@@ -17,7 +17,7 @@ from tallyhouse.llm.capture_index import find_captures, index_line, write_index
 from tallyhouse.llm.storage import SharedFolder, part_name
 from tallyhouse.llm.warc_records import Page, target_uri
 from tallyhouse.llm.words import or_empty
-from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.joins import lookup_join, spread_over_tasks
 from tallyhouse.sources.scratch import materialize, scratch_scope
 
 _RECORD = pa.schema(
@@ -84,7 +84,7 @@ def read_captures(wanted: DataFrame, folder: str) -> DataFrame:
     its URL. A row without a URL finds the page of its ``page_id`` that had none.
     """
     places = find_captures(wanted.select(*_identity(wanted)), f"{folder}/index")
-    stretches = places.repartition("filename", F.floor(F.col("offset") / _STRETCH_BYTES))
+    stretches = spread_over_tasks(places, ["filename", F.floor(F.col("offset") / _STRETCH_BYTES)])
     ordered = stretches.sortWithinPartitions("filename", "offset")
     read = partial(_read_records, SharedFolder.at(wanted.sparkSession, folder))
     return map_batches(ordered, read, from_arrow_schema(_RECORD))
