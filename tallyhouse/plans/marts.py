@@ -25,6 +25,7 @@ from tallyhouse.functions.measures import (
     value_with_top_count,
 )
 from tallyhouse.functions.money import from_units
+from tallyhouse.operators.joins import join_on
 from tallyhouse.plans.gold import describe_merchants
 from tallyhouse.rules import (
     FAILED,
@@ -117,7 +118,9 @@ def _customer_measures(gold: DataFrame, methods: Sequence[str]) -> DataFrame:
         ),
     )
     top_category = F.min(F.struct(-F.col("rows"), "merchant_category"))["merchant_category"]
-    return by_category.groupBy("customer_id").agg(
+    # Choosing a text takes a sort. A customer has few rows here, so one after the shuffle will do.
+    by_customer = by_category.repartition("customer_id").groupBy("customer_id")
+    return by_customer.agg(
         F.sum("transactions").alias("total_transactions"),
         from_units(F.sum("success_units")).alias("total_spend"),
         (from_units(F.sum("units")) / F.sum("rows")).alias("avg_transaction_value"),
@@ -150,17 +153,21 @@ def daily_volumes(gold: DataFrame) -> DataFrame:
 
 def daily_figures(gold: DataFrame) -> DataFrame:
     """The rows of :func:`daily_trend`, in no particular order."""
-    return gold.groupBy("transaction_date").agg(
+    # Two distinct counts in one aggregation would triple every row, so each has its own scan.
+    days = gold.groupBy("transaction_date")
+    reach = days.agg(F.count_distinct("customer_id").alias("unique_customers"))
+    totals = days.agg(
         F.month("transaction_date").alias("transaction_month"),
         F.year("transaction_date").alias("transaction_year"),
         _transactions().alias("daily_transactions"),
         gmv().alias("daily_gmv"),
         _rate(SUCCESS).alias("daily_success_rate"),
         mean_amount().alias("avg_transaction_value"),
-        F.count_distinct("customer_id").alias("unique_customers"),
         F.count_distinct("merchant_id").alias("unique_merchants"),
         F.count_if("is_peak_hour").alias("peak_hour_volume"),
     )
+    figures = join_on(totals, reach, ["transaction_date"])
+    return figures.select(schemas.MARTS["transaction_trend_mart"].names)
 
 
 def daily_trend(gold: DataFrame) -> DataFrame:
@@ -170,25 +177,21 @@ def daily_trend(gold: DataFrame) -> DataFrame:
 
 def executive_kpis(gold: DataFrame, rules: CleansingRules | None = None) -> DataFrame:
     """One row on the whole network. Without payments, the counts are 0 and the rest is null."""
-    # One pass gives a row for each method and hour, for each customer and for each merchant.
-    sets = [["payment_method", "transaction_hour"], ["customer_id"], ["merchant_id"]]
-    groups = gold.groupingSets(sets, *(column for columns in sets for column in columns)).agg(
-        (F.grouping("payment_method") == 0).alias("is_method_and_hour"),
-        status_count(SUCCESS).alias("successes"),
-        *_subtotals(),
+    groups = gold.groupBy("payment_method", "transaction_hour").agg(
+        status_count(SUCCESS).alias("successes"), *_subtotals()
     )
 
-    def total(column: str) -> Column:
-        return F.sum(F.when(F.col("is_method_and_hour"), F.col(column)))
+    def active(column: str) -> Column:
+        return gold.select(column).distinct().agg(F.count(column)).scalar()
 
     rows = F.col("rows")
     return groups.agg(
-        F.zeroifnull(total("transactions")).alias("total_transactions"),
-        F.when(total("rows") > 0, from_units(total("success_units"))).alias("total_gmv"),
-        percent(total("successes"), total("transactions")).alias("overall_success_rate"),
-        (from_units(total("units")) / total("rows")).alias("avg_transaction_size"),
-        F.count("customer_id").alias("active_customers"),
-        F.count("merchant_id").alias("active_merchants"),
+        F.zeroifnull(F.sum("transactions")).alias("total_transactions"),
+        F.when(F.sum(rows) > 0, from_units(F.sum("success_units"))).alias("total_gmv"),
+        percent(F.sum("successes"), F.sum("transactions")).alias("overall_success_rate"),
+        (from_units(F.sum("units")) / F.sum(rows)).alias("avg_transaction_size"),
+        active("customer_id").alias("active_customers"),
+        active("merchant_id").alias("active_merchants"),
         most_frequent("payment_method", _methods(gold, rules), rows).alias("top_payment_method"),
         most_frequent("transaction_hour", _HOURS, rows).alias("peak_transaction_hour"),
     )

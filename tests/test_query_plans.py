@@ -80,3 +80,8 @@ def test_pagerank_moves_only_the_scores(spark, as_if_large):
 def test_marts_and_reports_stay_in_the_jvm(spark, data_dir, plan_of, name):
     steps = " ".join(operators(plan_of(QUERIES[name](spark, data_dir))))
     assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop|ObjectHashAggregate", steps)
+
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if name.startswith("mart")])
+def test_marts_do_not_multiply_their_rows(spark, data_dir, plan_of, name):
+    assert "Expand" not in operators(plan_of(QUERIES[name](spark, data_dir)))
