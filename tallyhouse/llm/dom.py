@@ -97,6 +97,8 @@ _ENDED_BY = dict.fromkeys(_ALWAYS_ENDED, _ALWAYS_ENDED) | {
     "th": {"p", "td", "th"},
     "tr": {"p", "td", "th", "tr"},
 }
+# Elements that only style their text. Pages often let them overlap a block, which they do not end.
+_STYLING = set("b big code em font i nobr s small strike strong tt u".split())
 
 _ATTRIBUTES = r"""(?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*+"""
 _MARKUP = re.compile(
@@ -114,6 +116,8 @@ _NAMING = {"class", "id", "role", "itemprop", "aria-label"}
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _UNSEEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _TELLING = re.compile(r"class|id|role|itemprop|aria-label|style", re.IGNORECASE)
+# Eight digits are beyond Unicode already, and Python refuses to read thousands of them.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 _IN_LINK, _IN_CLUTTER, _UNSEEN = 1, 2, 4
 
@@ -176,6 +180,8 @@ class _PageBuilder:
             return
         is_telling = attributes and _TELLING.search(attributes)
         hints, is_hidden = _read_attributes(attributes) if is_telling else (0, False)
+        if tag in _STYLING and not (is_hidden or hints & _CLUTTER or self._n_open.get(tag)):
+            return
         kind = _KIND_OF.get(tag)
         if kind:
             while self._block[1] in _ENDED_BY.get(tag, ("p",)):
@@ -211,7 +217,7 @@ class _PageBuilder:
     def add_text(self, text: str) -> None:
         if self._state & _UNSEEN:
             return
-        self._pieces.append(text := unescape(text))
+        self._pieces.append(text := unescape(_LONG_REFERENCE.sub(r"&#\1", text)))
         self._follows_break = self._follows_break and text.isspace()
         if self._state & _IN_LINK:
             self._in_links += len(text.strip())

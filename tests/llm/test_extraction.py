@@ -65,12 +65,19 @@ def pages(spark, rows):
         ("<a title='x>y' href=z>1 < 2</a> <3", ["1 < 2 <3"]),
         ('<div hidden>a</div><p style="display: none">b</p><select><option>c</select>d', ["d"]),
         ("<svg/>a<svg><text>b</text></svg></div></b>c<script>never closed", ["ac"]),
+        ("<b><p>a</b> b</p><font><div>c</font> d</div>", ["a b", "c d"]),
+        ("<i hidden>a<i>b</i>c</i>d", ["d"]),
     ],
 )
 def test_markup_becomes_blocks_of_text(page, expected):
     assert blocks(page) == expected
 
 
+def test_a_character_reference_may_have_any_number_of_digits():
+    zeros, nines = "0" * 5000, "9" * 5000
+    assert blocks(f"&#{zeros}65; &#{nines}; &#{zeros}; &#1{zeros}") == ["A \ufffd \ufffd \ufffd"]
+
+
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_hand_written_layouts(layout):
     [text] = main_texts([LAYOUTS[layout]], general_extractor())
