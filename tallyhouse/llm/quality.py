@@ -4,6 +4,8 @@ Everything here is Spark SQL. Each text is measured where it is read, and only i
 are stored and summed.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -112,23 +114,41 @@ def _measure(docs: DataFrame, carried: Column) -> DataFrame:
 
 
 def _repeated_words(words: Column) -> Column:
-    """How many words lie in a repeated window. Sorting makes equal windows neighbours."""
+    """How many words lie in a repeated window."""
+    places = once(words, _repeated_windows)
+    covered = F.transform(places, lambda place: F.array(place, place + 1, place + 2))
+    return F.size(F.array_distinct(F.flatten(covered)))
+
+
+def _repeated_windows(words: Column) -> Column:
+    """Where the three-word windows start that occur more than once.
+
+    Numbers sort much faster than texts. So a window first becomes one number, half hash and half
+    place, and only those that share a hash are compared as texts. The last two windows are short,
+    and so equal to no other.
+    """
+
+    def hashed(word: Column, place: Column) -> Column:
+        digest = F.xxhash64(word, F.get(words, place + 1), F.get(words, place + 2))
+        return F.shiftleft(digest, 32).bitwiseOR(place)
+
+    def spelt(number: Column) -> Column:
+        place = number.bitwiseAND(0xFFFFFFFF).cast("int")
+        text = F.concat_ws(" ", *(F.get(words, place + step) for step in range(3)))
+        return F.struct(text.alias("text"), place.alias("place"))
 
-    def windows(words: Column) -> Column:
-        # The last two windows are short, and so equal to no other.
-        def window(word: Column, place: Column) -> Column:
-            text = F.concat_ws(" ", word, F.get(words, place + 1), F.get(words, place + 2))
-            return F.struct(text.alias("text"), place.alias("place"))
+    suspects = _twins(F.transform(words, hashed), lambda number: F.shiftright(number, 32))
+    return _twins(F.transform(suspects, spelt), lambda window: window["text"])["place"]
 
-        return F.sort_array(F.transform(words, window))
+
+def _twins(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items that share their leading ``key`` with another. Sorting makes those neighbours."""
 
     def repeated(ordered: Column) -> Column:
-        def has_twin(window: Column, rank: Column) -> Column:
-            before, after = (F.get(ordered, rank + step)["text"] for step in (-1, 1))
-            return (window["text"] == before) | (window["text"] == after)
+        def has_twin(item: Column, rank: Column) -> Column:
+            before, after = (key(F.get(ordered, rank + step)) for step in (-1, 1))
+            return (key(item) == before) | (key(item) == after)
 
-        return F.filter(ordered, has_twin)["place"]
+        return F.filter(ordered, has_twin)
 
-    places = once(once(words, windows), repeated)
-    covered = F.transform(places, lambda place: F.array(place, place + 1, place + 2))
-    return F.size(F.array_distinct(F.flatten(covered)))
+    return once(F.sort_array(items), repeated)
