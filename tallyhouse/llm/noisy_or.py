@@ -5,10 +5,13 @@ negative only if all its instances are, and if no unseen cause, the *leak*, make
 In terms of hazards, ``-log(1 - p)``, that is a plain sum.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 
+Gradient = Callable[[np.ndarray], np.ndarray]
+
 # So low that a million featureless instances do not make a bag positive.
 BIAS = -16.0
 
@@ -37,9 +40,10 @@ def probability(hazards: np.ndarray) -> np.ndarray:
     return -np.expm1(-hazards)
 
 
-def fit(bags: Bags, first_guess: np.ndarray, penalty: float) -> tuple[np.ndarray, float]:
+def fit(of_bags: Gradient, first_guess: np.ndarray, penalty: float) -> tuple[np.ndarray, float]:
     """The feature weights and the leak's hazard that best explain the labels of the bags.
 
+    ``of_bags`` gives the :func:`loss_gradient` of all bags, wherever they are held.
     ``first_guess`` is the probability that each feature alone makes an instance positive. Weights
     are never negative, and the L1 ``penalty`` removes features whose bags others explain as well.
     The likelihood is maximised by projected Adam.
@@ -48,7 +52,8 @@ def fit(bags: Bags, first_guess: np.ndarray, penalty: float) -> tuple[np.ndarray
     lowest = np.append(np.zeros(len(first_guess)), BIAS)
     direction, scale = np.zeros_like(values), np.zeros_like(values)
     for step in range(1, _STEPS + 1):
-        gradient = _gradient(bags, values[:-1], values[-1], penalty)
+        leak_prior = _PRIOR_NEGATIVES * probability(hazard(values[-1]))
+        gradient = of_bags(values) + np.append(np.full(len(first_guess), penalty), leak_prior)
         direction += (1 - _MOMENTUM) * (gradient - direction)
         scale += (1 - _SCALE_MEMORY) * (gradient**2 - scale)
         stride = _STEP_SIZE * min(1, 3 * (1 - step / _STEPS)) / (1 - _MOMENTUM**step)
@@ -57,12 +62,14 @@ def fit(bags: Bags, first_guess: np.ndarray, penalty: float) -> tuple[np.ndarray
     return values[:-1], float(hazard(values[-1]))
 
 
-def _gradient(bags: Bags, weights: np.ndarray, leak_logit: float, penalty: float) -> np.ndarray:
+def loss_gradient(bags: Bags, values: np.ndarray) -> np.ndarray:
+    """The gradient at ``values``, the weights and then the leak's logit. It adds up over bags."""
+    weights, leak_logit = values[:-1], values[-1]
     n_instances, n_bags = len(bags.bag_of_instance), len(bags.is_positive)
     hazards = hazard(BIAS + np.bincount(bags.instance, weights[bags.feature], n_instances))
     totals = hazard(leak_logit) + np.bincount(bags.bag_of_instance, hazards, n_bags)
     by_bag = bags.importance * (1 - bags.is_positive / probability(totals))
     by_instance = by_bag[bags.bag_of_instance] * probability(hazards)
-    by_weight = np.bincount(bags.feature, by_instance[bags.instance], len(weights)) + penalty
-    by_leak = (by_bag.sum() + _PRIOR_NEGATIVES) * probability(hazard(leak_logit))
+    by_weight = np.bincount(bags.feature, by_instance[bags.instance], len(weights))
+    by_leak = by_bag.sum() * probability(hazard(leak_logit))
     return np.append(by_weight, by_leak)

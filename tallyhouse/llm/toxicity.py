@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import noisy_or
-from tallyhouse.llm.batches import Batches, in_portions, map_batches
+from tallyhouse.llm.batches import Batches, bounded_runs, in_portions, map_batches
 from tallyhouse.llm.sentences import Sentences
 from tallyhouse.llm.words import ids_and_texts, or_empty
 from tallyhouse.shipping import ship_library
@@ -25,6 +25,8 @@ _VERDICT = "score double, sentences array<struct<start: long, end: long, score:
 _SIEVE_MASK = (1 << 20) - 1
 # The G statistic from which a feature is a candidate cue: significance at the 0.5% level.
 _LEAST_EVIDENCE = 7.88
+# How many places of cues one process works on at a time, at about 60 bytes each.
+_PLACES_AT_ONCE = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -40,31 +42,25 @@ def train_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     per_class: int = 15_000,
-    max_cues: int = 5000,
     penalty: float = 0.1,
 ) -> ToxicityModel:
     """Learn from the texts of ``docs`` and from ``labels`` of ``doc_id`` and ``toxic`` (0 or 1).
 
-    At most ``per_class`` labelled documents of each class take part, drawn by hash and weighted
-    back to their class's size. Spark counts their features and picks the ``max_cues`` that go most
-    clearly with the label. Only the places of those are collected, to fit the weights.
+    Copies of a text count once, as toxic if at least half of their labels say so. At most
+    ``per_class`` distinct texts of each class take part, drawn by hash and weighted back to their
+    class's size. Spark counts their features, and all that go clearly with the label are fitted:
+    in one process if their places are few, and otherwise by summing each step's gradient on Spark.
 
     Labels with a null in either column, or without a document, are ignored. Of a repeated
-    ``doc_id``, the highest label and the last text in sort order count. Without toxic examples
-    the model has no cues and scores everything near 0.
+    ``doc_id``, the highest label counts for each of its texts. Without toxic examples the model
+    has no cues and scores everything near 0.
     """
     with scratch_scope(docs.sparkSession):
-        chosen, importance = _draw_labels(labels, per_class)
-        examples = materialize(
-            ids_and_texts(docs)
-            .join(F.broadcast(chosen), "doc_id")
-            .groupBy("doc_id", "toxic")
-            .agg(F.make_valid_utf8(F.max("text")).alias("text"))
-        )
-        cues, first_guess = _candidate_cues(examples, importance, max_cues)
-        columns = "doc_id long, toxic boolean, sentences array<int>, cues array<int>"
-        places = map_batches(examples, partial(_cue_places, cues), columns).toArrow()
-    weights, leak = noisy_or.fit(_bags(places.sort_by("doc_id"), importance), first_guess, penalty)
+        examples, importance = _draw_examples(docs, labels, per_class)
+        cues, first_guess = _candidate_cues(examples, importance)
+        columns = "digest long, toxic boolean, sentences array<int>, cues array<int>"
+        places = materialize(map_batches(examples, partial(_cue_places, cues), columns))
+        weights, leak = noisy_or.fit(_gradient_of(places, importance), first_guess, penalty)
     return ToxicityModel(cues[weights > 0], weights[weights > 0], leak)
 
 
@@ -88,20 +84,35 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
     return docs.where(_verdict(docs.sparkSession, model, threshold)["score"] < threshold)
 
 
-def _draw_labels(labels: DataFrame, per_class: int) -> tuple[DataFrame, dict[bool, float]]:
-    """The labels to learn from, and how many labelled documents one of each class stands for."""
-    known = materialize(
+def _draw_examples(
+    docs: DataFrame, labels: DataFrame, per_class: int
+) -> tuple[DataFrame, dict[bool, float]]:
+    """The distinct texts to learn from, and how many labelled ones one of each class stands for."""
+    texts = ids_and_texts(docs).withColumn("digest", F.xxhash64("text"))
+    known = (
         labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("boolean"))
         .dropna()
         .groupBy("doc_id")
-        .agg(F.max("toxic").alias("toxic"))
+        .agg(F.max("toxic").cast("int").alias("toxic"))
+    )
+    distinct = materialize(
+        texts.select("doc_id", "digest")
+        .distinct()
+        .join(known, "doc_id")
+        .groupBy("digest")
+        .agg(F.min("doc_id").alias("doc_id"), (F.avg("toxic") >= 0.5).alias("toxic"))
     )
     clean, toxic = (
-        known.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id")).limit(per_class)
+        distinct.where(F.col("toxic") == label).orderBy("digest").limit(per_class)
         for label in (False, True)
     )
-    importance = {label: max(1, size / per_class) for label, size in _class_sizes(known).items()}
-    return clean.union(toxic), importance
+    examples = materialize(
+        texts.join(F.broadcast(clean.union(toxic)), ["doc_id", "digest"])
+        .groupBy("digest", "toxic")
+        .agg(F.make_valid_utf8(F.max("text")).alias("text"))
+    )
+    sizes = _class_sizes(distinct)
+    return examples, {label: max(1, size / per_class) for label, size in sizes.items()}
 
 
 def _class_sizes(rows: DataFrame) -> dict[bool, int]:
@@ -110,9 +121,9 @@ def _class_sizes(rows: DataFrame) -> dict[bool, int]:
 
 
 def _candidate_cues(
-    examples: DataFrame, importance: dict[bool, float], max_cues: int
+    examples: DataFrame, importance: dict[bool, float]
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted features with the best G-test against the label, and a guess of their effect."""
+    """The sorted features that go clearly with the label, and a guess of their effect."""
     sizes = _class_sizes(examples)
     if not all(sizes.values()):
         return np.empty(0, np.int64), np.empty(0)
@@ -122,20 +133,18 @@ def _candidate_cues(
         count * F.log(F.greatest(count, F.lit(1)) / (toxic + clean) / expected)
         for count, expected in ((toxic, share), (clean, 1 - share))
     )
-    best = (
+    passed = (
         map_batches(examples, _count_documents, "cue long, toxic long, clean long")
         .groupBy("cue")
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
         .where((toxic > 1) & (toxic * (1 - share) > 2 * clean * share))
         .where((evidence >= _LEAST_EVIDENCE) | (clean == 0))
-        .orderBy(evidence.desc(), "cue")
-        .limit(max_cues)
         .toArrow()
         .sort_by("cue")
     )
-    hits, misses = (best[name].to_numpy() for name in ("toxic", "clean"))
+    hits, misses = (passed[name].to_numpy() for name in ("toxic", "clean"))
     hits, misses = hits * importance[True], (misses + 2) * importance[False]
-    return best["cue"].to_numpy(), (hits / (hits + misses)) ** 4 / 2
+    return passed["cue"].to_numpy(), (hits / (hits + misses)) ** 4 / 2
 
 
 def _count_documents(batches: Batches) -> Batches:
@@ -176,7 +185,7 @@ def _cue_places(cues: np.ndarray, batches: Batches) -> Batches:
         sentence, cue = _find_cues(sentences, cues)
         texts = sentences.texts()[sentence]
         yield (
-            batch.select(["doc_id", "toxic"])
+            batch.select(["digest", "toxic"])
             .append_column("sentences", _per_text(texts, len(batch), sentence.astype(np.int32)))
             .append_column("cues", _per_text(texts, len(batch), cue.astype(np.int32)))
         )
@@ -192,6 +201,36 @@ def _bags(places: pa.Table, importance: dict[bool, float]) -> noisy_or.Bags:
     return noisy_or.Bags(is_toxic, weight, instances >> 32, instance, cues.flatten().to_numpy())
 
 
+def _gradient_of(places: DataFrame, importance: dict[bool, float]) -> noisy_or.Gradient:
+    """The gradient over all ``places``. They are collected only if one process can hold them."""
+    [n_places] = places.agg(F.zeroifnull(F.sum(F.size("cues")))).first()
+    if n_places > _PLACES_AT_ONCE:
+        return partial(_summed_gradient, places, importance)
+    return partial(noisy_or.loss_gradient, _bags(places.toArrow().sort_by("digest"), importance))
+
+
+def _summed_gradient(
+    places: DataFrame, importance: dict[bool, float], values: np.ndarray
+) -> np.ndarray:
+    shared: Broadcast = places.sparkSession.sparkContext.broadcast(values)
+    task = partial(_task_gradient, importance, shared)
+    try:
+        parts = map_batches(places, task, "number long, slope double")
+        sums = parts.groupBy("number").agg(F.sum("slope").alias("slope")).toArrow()
+    finally:
+        shared.destroy()
+    return np.bincount(sums["number"].to_numpy(), sums["slope"].to_numpy(), len(values))
+
+
+def _task_gradient(importance: dict[bool, float], shared: Broadcast, batches: Batches) -> Batches:
+    total = np.zeros_like(shared.value)
+    for batch in batches:
+        for rows in bounded_runs(batch["cues"].value_lengths().to_numpy(), _PLACES_AT_ONCE):
+            total += noisy_or.loss_gradient(_bags(pa.table(batch[rows]), importance), shared.value)
+    numbers = np.flatnonzero(total)
+    yield pa.record_batch({"number": numbers, "slope": total[numbers]})
+
+
 def _verdict(spark: SparkSession, model: ToxicityModel, threshold: float) -> Column:
     ship_library(spark)
     shared: Broadcast = spark.sparkContext.broadcast(model)

@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import queries
+from tallyhouse.llm import noisy_or, queries, toxicity
 from tallyhouse.llm.toxicity import drop_toxic, score_toxicity, train_toxicity
 from tests.llm.corpus import ODD_DOCUMENTS, bag, documents, prose
 
@@ -66,6 +66,46 @@ def test_too_few_labels_give_a_model_without_cues(spark, rows):
     assert score_toxicity(documents(spark, []), blank).collect() == []
 
 
+def train_on(spark, examples: list[tuple[str, int]], **options):
+    docs = documents(spark, [(n, text) for n, (text, _) in enumerate(examples)])
+    known = labels(spark, [(n, label) for n, (_, label) in enumerate(examples)])
+    return train_toxicity(docs, known, **options)
+
+
+def assert_same_model(ours, theirs):
+    assert ours.cues.tolist() == theirs.cues.tolist() != []
+    assert ours.weights == pytest.approx(theirs.weights)
+    assert ours.leak == pytest.approx(theirs.leak)
+
+
+@pytest.mark.parametrize("ending", ["", "Copy {}."], ids=["exact", "near"])
+def test_a_rare_insult_is_caught_beside_many_copies_of_long_toxic_texts(spark, ending):
+    examples = [labelled_text(n) for n in range(600)]
+    examples += [(f"{prose(n, 30)} vlorp", 1) for n in range(600, 606)]
+    for group in "xyz":
+        long = ". ".join(f"{group}{n}q {group}{n}r" for n in range(1000))
+        examples += [(f"{long}. Zorg. {ending.format(n)}", 1) for n in range(30)]
+
+    unseen = documents(spark, [(1, f"{prose(700, 30)} vlorp"), (2, prose(700, 30))])
+    assert [row.doc_id for row in drop_toxic(unseen, train_on(spark, examples)).collect()] == [2]
+
+
+def test_copies_are_drawn_and_counted_once_under_their_commoner_label(spark):
+    examples = [labelled_text(n) for n in range(300)]
+    copies = [examples[0], examples[1]] * 200 + [(examples[0][0], 0), (examples[1][0], 1)]
+    with_copies = train_on(spark, copies + examples, per_class=40)
+    assert_same_model(with_copies, train_on(spark, examples, per_class=40))
+
+
+def test_gradients_summed_on_spark_give_the_same_model(spark, as_if_large, monkeypatch):
+    # Each step is a Spark job, and a few are enough to compare the two ways.
+    monkeypatch.setattr(noisy_or, "_STEPS", 10)
+    examples = [labelled_text(n) for n in range(300)]
+    collected = train_on(spark, examples, per_class=100)
+    monkeypatch.setattr(toxicity, "_PLACES_AT_ONCE", 10)
+    assert_same_model(train_on(spark, examples, per_class=100), collected)
+
+
 def test_held_out_accuracy_on_the_supplied_labels(spark, data_dir):
     larger = str(Path(data_dir).with_name("sf0.1"))
     known = spark.read.parquet(f"{larger}/labels.parquet")
