@@ -24,7 +24,8 @@ _LEAST_SPREADS = {
     "asin(sqrt(n_symbols / word_chars))": 0.045,
     "asin(sqrt(n_capitals / word_chars))": 0.05,
     "asin(sqrt(n_non_letters / word_chars))": 0.08,
-    "asin(sqrt(n_dup_lines / n_lines))": 0.2,
+    # Two imagined further lines, since one repeat in three lines says less than ten in thirty.
+    "asin(sqrt(n_dup_lines / (n_lines + 2)))": 0.14,
     "asin(sqrt(n_repeat_words / n_words))": 0.22,
 }
 

@@ -60,6 +60,22 @@ def test_outliers_are_judged_by_their_own_language_and_source(spark):
     assert {row.doc_id for row in judged if row.kept} == {row[0] for row in usual}
 
 
+def test_many_short_repeated_lines_make_an_outlier(spark):
+    def with_repeats(n_repeats: int, n_lines: int) -> str:
+        parts = np.array_split(words(prose(n_lines, 600)), n_lines - n_repeats - 1)
+        lines = [" ".join(part) for part in parts]
+        for n in range(n_repeats + 1):
+            lines[n % len(lines)] += "\nmulo"
+        return "\n".join(lines)
+
+    sound, junk = [(1, 3), (2, 5), (12, 40), (16, 40)], [(20, 40), (24, 40), (28, 40), (6, 10)]
+    texts = [with_repeats(*shape) for shape in junk + sound] + [prose(n, 300) for n in range(200)]
+
+    judged = assess_quality(documents(spark, enumerate(texts))).collect()
+    assert not any(row.base_failed for row in judged)
+    assert {row.doc_id for row in judged if not row.kept} == set(range(len(junk)))
+
+
 def test_estimates_withstand_a_third_of_outliers(spark):
     random, covariance = np.random.default_rng(0), np.array([[900.0, 500], [500, 400]])
     sound = random.multivariate_normal([10, -20], covariance, size=(2, 4000))
