@@ -5,13 +5,14 @@ payment ten times rarer. The scores add up, and the largest one names the reason
 always compared with the *other* payments, so an outlier cannot hide by shifting its own baseline.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.predicates import has_customer, has_merchant, has_time
 from tallyhouse.functions.times import DAY, HOUR
-from tallyhouse.operators.group_stats import with_group_stats
+from tallyhouse.operators.group_stats import peers, with_group_stats
 from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.sizing import bounded_tasks
 from tallyhouse.rules import UNKNOWN_CITY, UNKNOWN_DEVICE
 from tallyhouse.sources.scratch import materialize
 
@@ -29,6 +30,7 @@ _HABITS = ("time", "device", "city")
 _PRIOR_PAYMENTS = 4
 # Twice the usual number of payments in one hour is taken to be 2**3 times rarer.
 _PACE_EXPONENT = 3
+_REACH = HOUR // 2
 
 
 def anomaly_scores(gold: DataFrame) -> DataFrame:
@@ -37,45 +39,101 @@ def anomaly_scores(gold: DataFrame) -> DataFrame:
     Amount, time, device, city and pace are each scored for the customer and for the merchant.
     What is unknown about a payment, or has no other payments to be compared with, scores 0.
     """
-    scores = {aspect: F.greatest(value, F.lit(0.0)) for aspect, value in _surprises().items()}
-    scored = _with_baselines(gold).select(
-        *_DESCRIPTION, *(score.alias(f"{aspect}_score") for aspect, score in scores.items())
+    traits = gold.select(
+        *_DESCRIPTION,
+        F.unix_seconds("transaction_timestamp").alias("second"),
+        F.when(has_time(), F.col("time_segment")).alias("time"),
+        F.nullif("device_type", F.lit(UNKNOWN_DEVICE)).alias("device"),
+        F.nullif("customer_city", F.lit(UNKNOWN_CITY)).alias("city"),
     )
+    with bounded_tasks(gold):
+        payments = materialize(traits)
+        scored = _with_customer_scores(_with_merchant_scores(payments), payments)
+    scores = [*_customer_surprises(), *_merchant_surprises()]
     parts = [F.col(f"{aspect}_score") for aspect in scores]
     strongest = F.array_position(F.array(*parts), F.greatest(*parts)).cast("int")
     reason = F.when(sum(parts) > 0, F.element_at(F.lit(list(scores)), strongest))
-    return scored.withColumns({"anomaly_score": sum(parts), "main_reason": reason})
-
-
-def _with_baselines(gold: DataFrame) -> DataFrame:
-    """Each payment's traits, with counts and sums over its customer's and merchant's payments."""
-    payments = materialize(
-        gold.select(
-            *_DESCRIPTION,
-            F.log("amount").alias("size"),
-            F.unix_seconds("transaction_timestamp").alias("second"),
-            F.when(has_time(), F.col("time_segment")).alias("time"),
-            F.nullif("device_type", F.lit(UNKNOWN_DEVICE)).alias("device"),
-            F.nullif("customer_city", F.lit(UNKNOWN_CITY)).alias("city"),
-        )
+    return scored.select(
+        *_DESCRIPTION, *parts, sum(parts).alias("anomaly_score"), reason.alias("main_reason")
     )
-    per_customer = {
+
+
+def _with_merchant_scores(payments: DataFrame) -> DataFrame:
+    """Add the five scores for the merchant, in one shuffle of the stored ``payments``."""
+    rows = with_group_stats(
+        payments,
+        "merchant_id",
+        {("transaction_currency",): _moments("merchant")},
+        spread_by="transaction_id",
+        whole=lambda ordinary: _with_rush(_with_merchant_rarities(ordinary), "merchant"),
+        in_parts=lambda hot: {
+            ("merchant_id", "second"): _rush(hot, "merchant"),
+            **{("merchant_id", trait): _merchant_rarity(hot, trait) for trait in _HABITS},
+        },
+    )
+    return rows.select(*payments.columns, *_scores(_merchant_surprises(), has_merchant()))
+
+
+def _with_customer_scores(payments: DataFrame, source: DataFrame) -> DataFrame:
+    """Add the five scores for the customer to ``payments``, which come from a stored table."""
+    groupings = {
         (): {f"with_{trait}": F.count(trait) for trait in _HABITS},
         ("transaction_currency",): _moments("customer"),
         **{(trait,): {f"same_{trait}": F.count(trait)} for trait in _HABITS},
     }
-    rows = with_group_stats(payments, "customer_id", per_customer, spread_by="transaction_id")
-
-    till = ("merchant_id", "transaction_currency")
-    moments = (aggregate.alias(name) for name, aggregate in _moments("merchant").items())
-    baselines = {
-        till: payments.groupBy(*till).agg(*moments),
-        **{("merchant_id", trait): _merchant_rarity(payments, trait) for trait in _HABITS},
-        **{(f"{owner}_id", "second"): _rush(payments, owner) for owner in ("customer", "merchant")},
-    }
-    for keys, baseline in baselines.items():
-        rows = lookup_join(rows, materialize(baseline), keys, spread_by="transaction_id")
-    return rows
+    rows = with_group_stats(
+        payments,
+        "customer_id",
+        groupings,
+        spread_by="transaction_id",
+        whole=lambda ordinary: _with_rush(ordinary, "customer"),
+        in_parts=lambda hot: {("customer_id", "second"): _rush(hot, "customer")},
+        source=source,
+    )
+    return rows.select(*payments.columns, *_scores(_customer_surprises(), has_customer()))
+
+
+def _scores(surprises: dict[str, Column], is_known: Column) -> list[Column]:
+    return [
+        F.greatest(F.when(is_known, value), F.lit(0.0)).alias(f"{aspect}_score")
+        for aspect, value in surprises.items()
+    ]
+
+
+def _with_merchant_rarities(payments: DataFrame) -> DataFrame:
+    """Add each :func:`_merchant_rarity` to the payments of merchants that fit in a task."""
+    day = F.col("day")
+    payments = payments.withColumn("day", F.floor(F.col("second") / DAY))
+    for trait in _HABITS:
+        alike, name = peers("merchant_id", trait), f"{trait}_rarity"
+        counted = F.when(F.col(trait).isNotNull() & day.isNotNull(), F.col(name))
+        ranked = payments.withColumn(name, F.dense_rank().over(alike.orderBy(day.asc_nulls_last())))
+        payments = ranked.withColumn(name, F.max(counted).over(alike))
+    names = [f"{trait}_rarity" for trait in _HABITS]
+    rarities = {name: F.max(name).over(peers("merchant_id")) / F.col(name) for name in names}
+    return payments.withColumns(rarities).drop("day")
+
+
+def _with_rush(payments: DataFrame, owner: str) -> DataFrame:
+    """Add the :func:`_rush` to the payments of owners that fit in a task."""
+    second, owned = F.col("second"), peers(f"{owner}_id")
+    timeline = owned.orderBy(second)
+    timed = payments.withColumns(
+        {"nearby": _within_reach(F.count(second), timeline), "before": F.lag(second).over(timeline)}
+    )
+    opens_hour = ~F.floor(second / HOUR).eqNullSafe(F.floor(F.col("before") / HOUR))
+    usual = F.try_divide(F.count(second).over(owned), F.count_if(opens_hour).over(owned))
+    rush = F.when(F.col("nearby") > 1, F.col("nearby") / usual)
+    return timed.withColumn(f"{owner}_rush", rush).drop("nearby", "before")
+
+
+def _within_reach(total: Column, timeline: WindowSpec) -> Column:
+    """A total over the hour around each row, from two running ones, which a burst cannot slow."""
+    earlier, up_to_end = (
+        total.over(timeline.rangeBetween(Window.unboundedPreceding, offset))
+        for offset in (-_REACH, _REACH)
+    )
+    return up_to_end - F.zeroifnull(earlier)
 
 
 def _merchant_rarity(payments: DataFrame, trait: str) -> DataFrame:
@@ -99,45 +157,40 @@ def _rush(payments: DataFrame, owner: str) -> DataFrame:
     The hour slides, so no burst is split. Each day is counted on its own, with copies of the
     seconds next to it, so no group has many more rows than a day has seconds.
     """
-    key, second, reach = f"{owner}_id", F.col("second"), HOUR // 2
+    key, second = f"{owner}_id", F.col("second")
     seconds = materialize(payments.dropna(subset="second").groupBy(key, second).count())
     usual = seconds.groupBy(key).agg(
         (F.sum("count") / F.count_distinct(F.floor(second / HOUR))).alias("usual")
     )
-    days_in_reach = F.sequence(F.floor((second - reach) / DAY), F.floor((second + reach) / DAY))
+    days_in_reach = F.sequence(F.floor((second - _REACH) / DAY), F.floor((second + _REACH) / DAY))
     timeline = Window.partitionBy(key, "day").orderBy(second)
-    earlier, up_to_end = (
-        F.sum("count").over(timeline.rangeBetween(Window.unboundedPreceding, offset))
-        for offset in (-reach, reach)
-    )
     crowded = (
         seconds.withColumn("day", F.explode(days_in_reach))
-        .withColumn("nearby", up_to_end - F.zeroifnull(earlier))
+        .withColumn("nearby", _within_reach(F.sum("count"), timeline))
         .where((F.col("day") == F.floor(second / DAY)) & (F.col("nearby") > 1))
     )
     rush = (F.col("nearby") / F.col("usual")).alias(f"{owner}_rush")
     return lookup_join(crowded, usual, [key], "second").select(key, second, rush)
 
 
-def _surprises() -> dict[str, Column]:
-    for_customer = {
+def _customer_surprises() -> dict[str, Column]:
+    return {
         "customer_amount": _amount_surprise("customer"),
         **{trait: F.log(F.try_divide(f"with_{trait}", f"same_{trait}")) for trait in _HABITS},
         "pace": _PACE_EXPONENT * F.log("customer_rush"),
     }
-    for_merchant = {
+
+
+def _merchant_surprises() -> dict[str, Column]:
+    return {
         "merchant_amount": _amount_surprise("merchant"),
         **{f"merchant_{trait}": F.log(f"{trait}_rarity") for trait in _HABITS},
         "merchant_pace": _PACE_EXPONENT * F.log("merchant_rush"),
     }
-    return {
-        **{aspect: F.when(has_customer(), value) for aspect, value in for_customer.items()},
-        **{aspect: F.when(has_merchant(), value) for aspect, value in for_merchant.items()},
-    }
 
 
 def _moments(owner: str) -> dict[str, Column]:
-    size = F.col("size")
+    size = F.log("amount")
     return {
         f"{owner}_rows": F.count(size),
         f"{owner}_sum": F.sum(size),
@@ -147,7 +200,7 @@ def _moments(owner: str) -> dict[str, Column]:
 
 def _amount_surprise(owner: str) -> Column:
     """How much less likely the amount is than the typical one of the owner's other payments."""
-    size, others = F.col("size"), F.nullifzero(F.col(f"{owner}_rows") - 1)
+    size, others = F.log("amount"), F.nullifzero(F.col(f"{owner}_rows") - 1)
     mean = (F.col(f"{owner}_sum") - size) / others
     scatter = F.col(f"{owner}_squares") - size * size - others * mean * mean
     variance = (scatter + _PRIOR_PAYMENTS) / (others - 1 + _PRIOR_PAYMENTS) * (1 + 1 / others)

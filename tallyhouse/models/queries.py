@@ -10,7 +10,7 @@ from tallyhouse.models.failures import failure_probabilities
 from tallyhouse.models.forecast import forecast_volumes
 from tallyhouse.models.personas import assign_personas
 from tallyhouse.models.recommendations import recommend
-from tallyhouse.plans.inputs import load_enriched_payments, load_merchants, load_payments
+from tallyhouse.plans.inputs import load_enriched_payments, load_gold, load_merchants, load_payments
 
 
 def merchant_adjusted_failure_risk(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,4 +50,4 @@ def merchant_category_imputation(spark: SparkSession, data_dir: str) -> DataFram
 
 def payment_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each payment is in amount, time, device, city and pace."""
-    return anomaly_scores(load_enriched_payments(spark, data_dir, through="device_type"))
+    return anomaly_scores(load_gold(spark, data_dir))

@@ -6,6 +6,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import bloom_split, fits_broadcast
+
 
 def least_first(columns: Iterable[str]) -> list[Column]:
     """Ascending order by each column in turn, with nulls last."""
@@ -24,6 +26,30 @@ def first_per_key(
     return rows.withColumn("_place", place).where(F.col("_place") <= count).drop("_place")
 
 
+def split_repeated(
+    rows: DataFrame, keys: Sequence[str], others: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may occur again, in ``rows`` or ``others``, and those that are alone.
+
+    Only hashes of the keys are shuffled. ``rows`` is read three times, and must not change.
+    """
+    digest = F.xxhash64(*keys).alias("_digest")
+    digests = rows.select(digest)
+    if others is not None:
+        digests = digests.union(others.select(digest))
+    repeated = digests.groupBy("_digest").count().where(F.col("count") > 1)
+    doubtful, alone = bloom_split(rows.select("*", digest), repeated, ["_digest"])
+    return doubtful.drop("_digest"), alone.drop("_digest")
+
+
+def without_repeats(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """:func:`first_per_key` for stored rows. Those that are alone with their key do not move."""
+    if fits_broadcast(rows):
+        return first_per_key(rows, keys, order)
+    doubtful, alone = split_repeated(rows, keys)
+    return alone.unionByName(first_per_key(doubtful, keys, order))
+
+
 def drop_nearby_copies(rows: DataFrame) -> DataFrame:
     """Drop, without a shuffle, the exact copies that lie close together in a task's input.
 

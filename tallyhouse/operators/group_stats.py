@@ -1,36 +1,61 @@
 """Giving each row statistics of the groups that it belongs to."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup_join
-from tallyhouse.operators.skew import split_hot_keys
+from tallyhouse.operators.skew import hot_key_filter, rows_per_task
 from tallyhouse.sources.scratch import materialize
 
+_DIGEST = "_key_digest"
+
+
+def peers(key: str, *columns: str) -> WindowSpec:
+    """The rows with equal ``key`` and ``columns``, for ``whole`` in :func:`with_group_stats`."""
+    # Ids tend to begin alike, so sorting by a hash first spares most comparisons of texts.
+    return Window.partitionBy(_DIGEST, key, *columns)
+
 
 def with_group_stats(
     rows: DataFrame,
     key: str,
     groupings: Mapping[tuple[str, ...], Mapping[str, Column]],
     spread_by: str,
+    whole: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    in_parts: Callable[[DataFrame], Mapping[tuple[str, ...], DataFrame]] = lambda _: {},
+    source: DataFrame | None = None,
 ) -> DataFrame:
     """Add named aggregates over the rows that share ``key`` and a grouping's further columns.
 
     Ordinary keys need one shuffle for all groupings. The rows of a hot key stay where they are:
-    they are aggregated in parts, and the results are joined back. ``rows`` should be stored.
+    they are aggregated in parts, and the results are joined back. ``rows`` should be stored, or
+    else come row for row from the stored table ``source``.
+
+    A statistic that is more than an aggregate is given in both forms: ``whole`` adds it to the
+    ordinary rows over :func:`peers`, and ``in_parts`` makes lookup tables, by their keys, of the
+    hot rows.
     """
-    ordinary, hot = split_hot_keys(rows, [key])
-    ordinary = ordinary.repartition(key)
+    spark, stored = rows.sparkSession, rows if source is None else source
+    is_hot = hot_key_filter(stored, [key])
+    if is_hot is not None and rows is not stored:
+        rows = materialize(rows)
+    tasks = max(spark.sparkContext.defaultParallelism, stored.count() // rows_per_task(spark))
+
+    ordinary = rows if is_hot is None else rows.where(~is_hot)
+    ordinary = whole(ordinary.repartition(tasks, key).withColumn(_DIGEST, F.xxhash64(key)))
     for columns, aggregates in groupings.items():
-        peers = Window.partitionBy(key, *columns)
-        ordinary = ordinary.withColumns({name: agg.over(peers) for name, agg in aggregates.items()})
-    if hot is None:
-        return ordinary
+        group = peers(key, *columns)
+        ordinary = ordinary.withColumns({name: agg.over(group) for name, agg in aggregates.items()})
+    if is_hot is None:
+        return ordinary.drop(_DIGEST)
 
-    joined = hot
+    joined = hot = materialize(rows.where(is_hot))
+    lookups = list(in_parts(hot).items())
     for columns, aggregates in groupings.items():
-        group = [key, *columns]
-        stats = hot.groupBy(group).agg(*(agg.alias(name) for name, agg in aggregates.items()))
-        joined = lookup_join(joined, materialize(stats), group, spread_by)
-    return ordinary.unionByName(joined)
+        named = (agg.alias(name) for name, agg in aggregates.items())
+        lookups.append(((key, *columns), hot.groupBy(key, *columns).agg(*named)))
+    for keys, stats in lookups:
+        joined = lookup_join(joined, materialize(stats), keys, spread_by)
+    return ordinary.drop(_DIGEST).unionByName(joined)

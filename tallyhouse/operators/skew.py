@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 HOT_KEY_ROWS = "spark.tallyhouse.hotKeyRows"
@@ -24,6 +24,12 @@ def split_hot_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Dat
     All rows of a key end up on the same side, so the split changes no result. ``rows`` is read
     several times, so it should be a stored table.
     """
+    is_hot = hot_key_filter(rows, keys)
+    return (rows, None) if is_hot is None else (rows.where(~is_hot), rows.where(is_hot))
+
+
+def hot_key_filter(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """The condition by which :func:`split_hot_keys` divides; ``None`` without hot keys."""
     settings = rows.sparkSession.conf
     buckets = max(_MIN_BUCKETS, _HOT_FACTOR * int(settings.get("spark.sql.shuffle.partitions")))
     floor = rows_per_task(rows.sparkSession)
@@ -32,6 +38,4 @@ def split_hot_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Dat
     large = dict(rows.groupBy(bucket).count().where(F.col("count") > floor).collect())
     fair_share = rows.count() / buckets if large else 0
     hot = [number for number, size in large.items() if size > _HOT_FACTOR * fair_share]
-    if not hot:
-        return rows, None
-    return rows.where(~bucket.isin(hot)), rows.where(bucket.isin(hot))
+    return bucket.isin(hot) if hot else None

@@ -29,3 +29,9 @@ def load_enriched_payments(
     """:func:`load_payments` with the merchant's attributes."""
     payments = load_payments(spark, data_dir, through)
     return gold.with_merchant_attributes(payments, load_merchants(spark, data_dir))
+
+
+def load_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of the gold table, for a job that stores them before it reads them again."""
+    cleaned = silver.clean_transactions(read_landed(spark, data_dir, "raw_transactions"))
+    return gold.enrich_transactions(cleaned, load_merchants(spark, data_dir))

@@ -16,7 +16,7 @@ from tallyhouse.functions.text import (
     title_case,
 )
 from tallyhouse.functions.times import parse_time
-from tallyhouse.operators.dedup import first_per_key, least_first
+from tallyhouse.operators.dedup import first_per_key, least_first, without_repeats
 from tallyhouse.operators.shaping import enforce_types, stamp_layer
 from tallyhouse.rules import DEFAULT_RULES, MERCHANT_DEFAULTS, TRANSACTION_DEFAULTS, CleansingRules
 
@@ -99,7 +99,8 @@ def clean_transactions(
     bronze: DataFrame, run_time: datetime | None = None, rules: CleansingRules = DEFAULT_RULES
 ) -> DataFrame:
     """The silver fact table. Amounts are checked first: no invalid copy displaces a valid one."""
-    kept = preferred_copies(valid_copies(bronze, rules))
+    copies = valid_copies(bronze, rules).select("transaction_id", *TRANSACTION_PREFERENCE)
+    kept = without_repeats(copies, ["transaction_id"], least_first(TRANSACTION_PREFERENCE))
     return stamp_layer(kept, "silver", run_time).select(schemas.SILVER_TRANSACTIONS.names)
 
 

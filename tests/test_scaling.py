@@ -1,10 +1,16 @@
 """What the jobs broadcast, shuffle and give to one task. All rows are made up for the tests."""
 
+import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.models.anomalies import anomaly_scores
 from tallyhouse.operators.skew import HOT_KEY_ROWS
+from tallyhouse.plans.silver import clean_transactions
 from tallyhouse.session import temporary_settings
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.versioned import VersionedTable
+from tests.comparing import sorted_tuples
+from tests.rows import at, frame, gold_frame, merchant, payment
 
 
 def exchanged(rows, kind: str = "Exchange") -> list[tuple[set[str], int]]:
@@ -42,3 +48,41 @@ def test_many_superseded_keys_are_not_broadcast(spark, tmp_path):
     assert dict(current.collect()) == {n or None: int(n < 10) for n in range(100)}
     assert moved(current, "key", "BroadcastExchange") == 0
     assert moved(current, "value") == 20
+
+
+@pytest.fixture(scope="module")
+def gold(spark):
+    payments = [
+        payment(
+            f"t{n}" if n else None,
+            at(days=n % 4, hours=13, minutes=10 * (n % 13)) if n % 17 else None,
+            customer_id=f"c{n % 7}" if n % 7 else None,
+            merchant_id=f"m{n % 3}" if n % 19 else None,
+            amount=1.0 + n * n % 97,
+            city=f"Town {n % 23}" if n % 5 else None,
+            device_type="web" if n % 11 else "ussd",
+        )
+        for n in range(200)
+    ]
+    return materialize(gold_frame(spark, payments, [merchant("m1")]).coalesce(1))
+
+
+def test_anomaly_scores_shuffle_a_payment_once_for_each_party(spark, gold):
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert moved(anomaly_scores(gold), "transaction_id") == 2 * 200
+
+
+def test_hot_and_ordinary_parties_get_the_same_anomaly_scores(spark, gold):
+    ordinary = sorted_tuples(anomaly_scores(gold))
+    with temporary_settings(spark, {HOT_KEY_ROWS: "28"}):
+        mixed = sorted_tuples(anomaly_scores(gold))
+    assert [row[:7] for row in mixed] == [row[:7] for row in ordinary]
+    assert [row[7:] for row in mixed] == [pytest.approx(row[7:]) for row in ordinary]
+
+
+def test_stored_cleansing_shuffles_only_repeated_payments(spark, as_if_large):
+    singles = [payment(f"t{n}") for n in range(50)]
+    copies = [payment(name, amount=amount) for name in ("twice", None) for amount in (2.0, 1.0)]
+    cleaned = clean_transactions(frame(spark, "raw_transactions", singles + copies))
+    assert sorted(row.amount for row in cleaned.collect()) == [1, 1] + [100] * 50
+    assert moved(cleaned, "amount") <= len(copies)
