@@ -49,9 +49,11 @@ def review_yield(scored: DataFrame, disputes: DataFrame) -> DataFrame:
     One row per ``min_score`` that occurs, with the payments to review, the confirmed fraud among
     them, and that as a percentage of the reviews and of all confirmed fraud.
     """
+    # Unlike the scores, their few whole parts take next to no room in the shuffle of the join.
+    banded = scored.select("transaction_id", F.floor("anomaly_score").alias("min_score"))
     bands = (
-        with_dispute_flags(scored, disputes)
-        .groupBy(F.floor("anomaly_score").alias("min_score"))
+        with_dispute_flags(banded, disputes)
+        .groupBy("min_score")
         .agg(F.count("*").alias("payments"), F.count_if("is_fraud").alias("fraud"))
     )
     # Scores are logarithms, so there are only dozens of bands, and one task will do.

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.finance.disputes import review_yield
 from tallyhouse.models.anomalies import anomaly_scores
 from tallyhouse.operators.skew import HOT_KEY_ROWS
 from tallyhouse.plans.silver import clean_transactions
@@ -80,6 +81,18 @@ def test_hot_and_ordinary_parties_get_the_same_anomaly_scores(spark, gold):
     assert [row[7:] for row in mixed] == [pytest.approx(row[7:]) for row in ordinary]
 
 
+def test_the_review_yield_shuffles_bands_and_not_scores(spark, as_if_large):
+    scored = materialize(
+        spark.range(4).selectExpr("string(id) AS transaction_id", "id / 2 AS anomaly_score")
+    )
+    disputes = materialize(
+        spark.sql("SELECT '3' AS transaction_id, true AS is_upheld, 'fraud' AS reason")
+    )
+    bands = review_yield(scored, disputes)
+    assert sorted_tuples(bands) == [(0, 4, 1, 25, 100), (1, 2, 1, 50, 100)]
+    assert moved(bands, "anomaly_score") == 0
+
+
 def test_stored_cleansing_shuffles_only_repeated_payments(spark, as_if_large):
     singles = [payment(f"t{n}") for n in range(50)]
     copies = [payment(name, amount=amount) for name in ("twice", None) for amount in (2.0, 1.0)]
