@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.jobs.together import for_each_table
+from tallyhouse.operators.sizing import bounded_tasks
 from tallyhouse.plans import silver
 from tallyhouse.rules import DEFAULT_RULES, CleansingRules
 from tallyhouse.sources.warehouse import Warehouse
@@ -28,9 +29,10 @@ def cleanse(
         "transactions": silver.clean_transactions(transactions, run_time, rules),
         "merchants": silver.clean_merchants(merchants, run_time),
     }
-    stored = for_each_table(
-        warehouse.spark, cleaned, lambda name: warehouse.replace("silver", name, cleaned[name])
-    )
+    with bounded_tasks(transactions, merchants):
+        stored = for_each_table(
+            warehouse.spark, cleaned, lambda name: warehouse.replace("silver", name, cleaned[name])
+        )
 
     def removals(name: str, source: DataFrame, invalid: Column) -> DataFrame:
         counts = source.agg(F.count("*").alias("rows_read"), invalid.alias("invalid_rows"))

@@ -6,6 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.sizing import bounded_tasks
 from tallyhouse.plans.gold import enrich_transactions
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -27,7 +28,8 @@ def enrich(
     rows = enrich_transactions(transactions, merchants, run_time)
     if partition_by:
         rows = rows.hint("rebalance", *partition_by)
-    stored = warehouse.replace("gold", GOLD_TABLE, rows, partition_by)
+    with bounded_tasks(transactions, merchants):
+        stored = warehouse.replace("gold", GOLD_TABLE, rows, partition_by)
     return stored.agg(
         F.lit(GOLD_TABLE).alias("table_name"),
         F.count("*").alias("row_count"),

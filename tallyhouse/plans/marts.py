@@ -26,6 +26,7 @@ from tallyhouse.functions.measures import (
 )
 from tallyhouse.functions.money import from_units
 from tallyhouse.operators.joins import join_on
+from tallyhouse.operators.skew import split_hot_keys
 from tallyhouse.plans.gold import describe_merchants
 from tallyhouse.rules import (
     FAILED,
@@ -68,7 +69,14 @@ def _methods(gold: DataFrame, rules: CleansingRules | None) -> Sequence[str]:
 
 
 def _merchant_measures(payments: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return payments.groupBy(*keys).agg(
+    # Beside a distinct count, every counter would be kept and shuffled once for each customer.
+    # For the same reason, a hash stands in for the texts that describe a merchant.
+    attributes = [F.col(key) for key in keys if key != "merchant_id"]
+    variant = F.xxhash64(F.lit(0), *attributes, *map(F.isnull, attributes)).alias("variant")
+    reach = payments.groupBy("merchant_id", variant).agg(
+        F.count_distinct("customer_id").alias("unique_customers")
+    )
+    totals = payments.groupBy(*keys).agg(
         _transactions().alias("total_transactions"),
         status_count(SUCCESS).alias("successful_transactions"),
         status_count(FAILED).alias("failed_transactions"),
@@ -77,9 +85,10 @@ def _merchant_measures(payments: DataFrame, keys: Sequence[str]) -> DataFrame:
         gmv().alias("total_gross_merchandise_value"),
         status_amount(REFUNDED).alias("total_refunded_amount"),
         mean_amount().alias("avg_transaction_value"),
-        F.count_distinct("customer_id").alias("unique_customers"),
         most_frequent("transaction_hour", _HOURS).alias("peak_transaction_hour"),
     )
+    measures = join_on(totals.select("*", variant), reach.hint("merge"), ["merchant_id", "variant"])
+    return measures.select(*totals.columns[:-1], "unique_customers", "peak_transaction_hour")
 
 
 def merchant_performance(gold: DataFrame) -> DataFrame:
@@ -99,18 +108,34 @@ def customer_behavior(gold: DataFrame, rules: CleansingRules | None = None) -> D
     return _customer_measures(gold, _methods(gold, rules)).orderBy("customer_id")
 
 
-def _customer_measures(gold: DataFrame, methods: Sequence[str]) -> DataFrame:
+def _stored_customer_measures(gold: DataFrame, methods: Sequence[str]) -> DataFrame:
+    """Few payments of an ordinary customer share a task, so only hot ones are totalled in parts."""
+    ordinary, hot = split_hot_keys(gold, ["customer_id"])
+    measures = _customer_measures(ordinary, methods, in_parts=False)
+    return measures if hot is None else measures.unionByName(_customer_measures(hot, methods))
+
+
+def _customer_measures(gold: DataFrame, methods: Sequence[str], in_parts: bool = True) -> DataFrame:
     domains = {"payment_method": methods, "time_segment": TIME_SEGMENTS}
 
     def favorite(column: str) -> Column:
         counts = {value: F.sum(f"{column}_{at}") for at, value in enumerate(domains[column])}
         return value_with_top_count(column, counts, total=F.sum("rows"))
 
+    payments = gold.withColumns(
+        {
+            # Ids are only counted.
+            "transaction_id": F.when(F.col("transaction_id").isNotNull(), True),
+            "is_high_value": F.col("amount_bucket") == HIGH_VALUE_BUCKET,
+        }
+    )
+    if not in_parts:
+        payments = payments.repartition("customer_id")
     # Categories are an open set, so they are counted by grouping and not by one counter each.
-    by_category = gold.groupBy("customer_id", "merchant_category").agg(
+    by_category = payments.groupBy("customer_id", "merchant_category").agg(
         *_subtotals(),
         F.count_if("is_weekend").alias("weekend_rows"),
-        F.count_if(F.col("amount_bucket") == HIGH_VALUE_BUCKET).alias("high_value_rows"),
+        F.count_if("is_high_value").alias("high_value_rows"),
         *(
             F.count_if(F.col(column) == value).alias(f"{column}_{at}")
             for column, values in domains.items()
@@ -119,8 +144,8 @@ def _customer_measures(gold: DataFrame, methods: Sequence[str]) -> DataFrame:
     )
     top_category = F.min(F.struct(-F.col("rows"), "merchant_category"))["merchant_category"]
     # Choosing a text takes a sort. A customer has few rows here, so one after the shuffle will do.
-    by_customer = by_category.repartition("customer_id").groupBy("customer_id")
-    return by_customer.agg(
+    by_customer = by_category.repartition("customer_id") if in_parts else by_category
+    return by_customer.groupBy("customer_id").agg(
         F.sum("transactions").alias("total_transactions"),
         from_units(F.sum("success_units")).alias("total_spend"),
         (from_units(F.sum("units")) / F.sum("rows")).alias("avg_transaction_value"),
@@ -153,20 +178,21 @@ def daily_volumes(gold: DataFrame) -> DataFrame:
 
 def daily_figures(gold: DataFrame) -> DataFrame:
     """The rows of :func:`daily_trend`, in no particular order."""
-    # Two distinct counts in one aggregation would triple every row, so each has its own scan.
+    # Two distinct counts in one aggregation would triple every row, and one would shuffle the
+    # totals for each distinct value, so each has its own scan.
     days = gold.groupBy("transaction_date")
-    reach = days.agg(F.count_distinct("customer_id").alias("unique_customers"))
-    totals = days.agg(
+    figures = days.agg(
         F.month("transaction_date").alias("transaction_month"),
         F.year("transaction_date").alias("transaction_year"),
         _transactions().alias("daily_transactions"),
         gmv().alias("daily_gmv"),
         _rate(SUCCESS).alias("daily_success_rate"),
         mean_amount().alias("avg_transaction_value"),
-        F.count_distinct("merchant_id").alias("unique_merchants"),
         F.count_if("is_peak_hour").alias("peak_hour_volume"),
     )
-    figures = join_on(totals, reach, ["transaction_date"])
+    for party in ("customer", "merchant"):
+        reach = days.agg(F.count_distinct(f"{party}_id").alias(f"unique_{party}s"))
+        figures = join_on(figures, reach, ["transaction_date"])
     return figures.select(schemas.MARTS["transaction_trend_mart"].names)
 
 
@@ -198,10 +224,13 @@ def executive_kpis(gold: DataFrame, rules: CleansingRules | None = None) -> Data
 
 
 def all_marts(gold: DataFrame, rules: CleansingRules | None = None) -> dict[str, DataFrame]:
-    """Every mart under the name of its stored table, unsorted, since storing keeps no order."""
+    """Every mart under the name of its stored table, unsorted, since storing keeps no order.
+
+    ``gold`` is read several times, so it should be a stored table.
+    """
     return {
         "merchants_mart": _merchant_measures(gold, schemas.MERCHANT.names),
-        "customers_mart": _customer_measures(gold, _methods(gold, rules)),
+        "customers_mart": _stored_customer_measures(gold, _methods(gold, rules)),
         "payment_behavior_mart": _behavior_measures(gold),
         "transaction_trend_mart": daily_figures(gold),
         "executive_kpi_mart": executive_kpis(gold, rules),

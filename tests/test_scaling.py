@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from tallyhouse.finance.disputes import review_yield
 from tallyhouse.models.anomalies import anomaly_scores
 from tallyhouse.operators.skew import HOT_KEY_ROWS
+from tallyhouse.plans.marts import all_marts
 from tallyhouse.plans.silver import clean_transactions
+from tallyhouse.rules import DEFAULT_RULES
 from tallyhouse.session import temporary_settings
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.versioned import VersionedTable
@@ -99,3 +101,10 @@ def test_stored_cleansing_shuffles_only_repeated_payments(spark, as_if_large):
     cleaned = clean_transactions(frame(spark, "raw_transactions", singles + copies))
     assert sorted(row.amount for row in cleaned.collect()) == [1, 1] + [100] * 50
     assert moved(cleaned, "amount") <= len(copies)
+
+
+def test_marts_shuffle_no_counters_beside_a_party(gold):
+    marts = all_marts(gold, DEFAULT_RULES)
+    for name in ("merchants_mart", "customers_mart", "transaction_trend_mart"):
+        party = "merchant_id" if name == "transaction_trend_mart" else "customer_id"
+        assert not any({party, "count"} <= columns for columns, _ in exchanged(marts[name]))
