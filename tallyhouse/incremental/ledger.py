@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.incremental.derived import refresh_daily_trend, refresh_merchant_totals
-from tallyhouse.incremental.progress import process_new_rows
+from tallyhouse.incremental.progress import new_rows
 from tallyhouse.incremental.transactions import (
     apply_corrections,
     merge_landed_payments,
@@ -32,17 +32,15 @@ class Ledger:
 
     def catch_up(self, bronze: DataFrame, updates: DataFrame, until: datetime) -> None:
         """Take in the payments and corrections that landed up to ``until``. Safe to repeat."""
-        process_new_rows(
-            bronze,
-            until,
-            f"{self.payments.folder}/loaded_until.txt",
-            lambda landed: merge_landed_payments(self.payments, landed, self._rules),
-        )
-        process_new_rows(
-            updates,
-            until,
-            f"{self.payments.folder}/corrected_until.txt",
-            lambda new_updates: apply_corrections(self.payments, new_updates, self._rules),
-        )
+        folder = self.payments.folder
+        with (
+            new_rows(updates, until, f"{folder}/corrected_until.txt") as new_updates,
+            new_rows(bronze, until, f"{folder}/loaded_until.txt") as landed,
+        ):
+            # One version for both, since each version has its days and merchants recomputed.
+            if landed is not None:
+                merge_landed_payments(self.payments, landed, self._rules, new_updates)
+            elif new_updates is not None:
+                apply_corrections(self.payments, new_updates, self._rules)
         refresh_daily_trend(self.daily_trend, self.payments)
         refresh_merchant_totals(self.merchant_totals, self.payments)

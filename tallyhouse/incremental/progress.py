@@ -1,7 +1,8 @@
 """Taking from a growing table only what has landed since the last run."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
@@ -20,6 +21,14 @@ def process_new_rows(
     All rows up to ``until``, in UTC if it is naive, must be there already. The mark moves only
     after ``process`` returns, so after a stop it gets the same rows again and must allow that.
     """
+    with new_rows(landed, until, mark_file) as rows:
+        if rows is not None:
+            process(rows)
+
+
+@contextmanager
+def new_rows(landed: DataFrame, until: datetime, mark_file: str) -> Iterator[DataFrame | None]:
+    """:func:`process_new_rows` for a block, which gets ``None`` if the mark is not behind."""
     spark = landed.sparkSession
     until = until if until.tzinfo else until.replace(tzinfo=UTC)
     mark = read_text(spark, mark_file)
@@ -27,8 +36,9 @@ def process_new_rows(
     if mark and mark.endswith("\n"):
         done_until = datetime.fromisoformat(mark.strip())
         if done_until >= until:
+            yield None
             return
         landed = landed.where(F.col("ingested_at") > done_until)
-    process(landed.where(F.col("ingested_at") <= until))
+    yield landed.where(F.col("ingested_at") <= until)
     write_text(spark, mark_file, f"{until.isoformat()}\n")
     logger.info("Moved %s to %s", mark_file, until)

@@ -4,6 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.finance.disputes import review_yield
+from tallyhouse.incremental.derived import read_merchant_totals
+from tallyhouse.incremental.ledger import Ledger
 from tallyhouse.models.anomalies import anomaly_scores
 from tallyhouse.operators.skew import HOT_KEY_ROWS
 from tallyhouse.plans.marts import all_marts
@@ -108,3 +110,12 @@ def test_marts_shuffle_no_counters_beside_a_party(gold):
     for name in ("merchants_mart", "customers_mart", "transaction_trend_mart"):
         party = "merchant_id" if name == "transaction_trend_mart" else "customer_id"
         assert not any({party, "count"} <= columns for columns, _ in exchanged(marts[name]))
+
+
+def test_a_ledger_run_merges_payments_and_corrections_once(spark, tmp_path, as_if_large):
+    ledger = Ledger(spark, str(tmp_path))
+    landed = frame(spark, "raw_transactions", [payment("t1"), payment("t2")])
+    images = [payment("t2", update_id=n, amount=float(n)) for n in (1, 2)]
+    ledger.catch_up(landed, frame(spark, "transaction_updates", images), at(days=1))
+    assert sorted_tuples(read_merchant_totals(ledger.merchant_totals)) == [("m1", 2, 102, 0, 0)]
+    assert ledger.payments.next_version() == 1
