@@ -4,6 +4,8 @@ Copies of a transaction can come any time apart, so no watermark could bound a s
 The stored table is the state, and each batch is merged into it.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -46,8 +48,8 @@ def maintain_gold(
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
         with cached(silver.clean_transactions(batch, rules=rules)) as cleaned:
-            enriched = enrich_transactions(cleaned, merchants_for(cleaned, merchants))
-            gold.merge(enriched, least_first(silver.TRANSACTION_PREFERENCE))
+            enrich = partial(enrich_transactions, merchants=merchants_for(cleaned, merchants))
+            gold.merge(cleaned, least_first(silver.TRANSACTION_PREFERENCE), widen=enrich)
 
     return for_each_batch(landed, gold.folder, merge)
 

@@ -6,15 +6,18 @@ from pyspark.sql import functions as F
 from tallyhouse.finance.disputes import review_yield
 from tallyhouse.incremental.derived import read_merchant_totals
 from tallyhouse.incremental.ledger import Ledger
+from tallyhouse.incremental.transactions import payments_table
 from tallyhouse.models.anomalies import anomaly_scores
 from tallyhouse.operators.skew import HOT_KEY_ROWS
 from tallyhouse.plans.marts import all_marts
-from tallyhouse.plans.silver import clean_transactions
+from tallyhouse.plans.silver import clean_merchants, clean_transactions
 from tallyhouse.rules import DEFAULT_RULES
 from tallyhouse.session import temporary_settings
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.versioned import VersionedTable
 from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.streaming.layers import maintain_gold
+from tallyhouse.streaming.running import replay
 from tests.comparing import sorted_tuples
 from tests.rows import at, frame, gold_frame, merchant, payment
 
@@ -127,3 +130,22 @@ def test_editions_are_packed_tightly_unless_the_session_names_a_codec(spark, tmp
     assert warehouse.replace("gold", "rows", gold).inputFiles()[0].endswith(".zstd.parquet")
     with temporary_settings(spark, {"spark.sql.parquet.compression.codec": "snappy"}):
         assert warehouse.replace("gold", "rows", gold).inputFiles()[0].endswith(".snappy.parquet")
+
+
+def test_new_gold_rows_are_shuffled_only_into_their_partitions(
+    spark, tmp_path, as_if_large, monkeypatch
+):
+    table, shuffled = payments_table(spark, str(tmp_path)), []
+    table.create(gold_frame(spark, [payment("t0", amount=200.0), payment("t1", amount=1.0)]))
+    commit = table._commit
+
+    def recording_commit(changes, supersedes):
+        shuffled.append(moved(changes, "amount_bucket"))
+        commit(changes, supersedes)
+
+    monkeypatch.setattr(table, "_commit", recording_commit)
+    merchants = clean_merchants(frame(spark, "raw_merchants", [merchant("m1")]))
+    landed = frame(spark, "raw_transactions", [payment(f"t{n}") for n in range(50)])
+    replay([landed], "ingested_at", lambda rows: maintain_gold(rows, merchants, table))
+    assert sorted(row.amount for row in table.read().collect()) == [1] + [100] * 49
+    assert shuffled == [4]
