@@ -10,7 +10,11 @@ from tallyhouse.rules import DEFAULT_RULES, OTHER_METHOD, UNKNOWN_DEVICE, Aliase
 
 def title_case(text: Column | str) -> Column:
     """Strip outer spaces and capitalise each space-separated word."""
-    return F.initcap(F.trim(text))
+    text = F.trim(text)
+    # ``initcap`` is slow, and one ASCII word needs none of its Unicode rules.
+    is_plain = (F.octet_length(text) == F.char_length(text)) & ~text.contains(" ")
+    plain = F.concat(F.upper(F.substring(text, 1, 1)), F.lower(F.substr(text, F.lit(2))))
+    return F.when(is_plain, plain).otherwise(F.initcap(text))
 
 
 def resolve_alias(spelling: Column, aliases: Aliases) -> Column:

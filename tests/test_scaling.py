@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.finance.disputes import review_yield
+from tallyhouse.functions.text import title_case
 from tallyhouse.incremental.derived import read_merchant_totals
 from tallyhouse.incremental.ledger import Ledger
 from tallyhouse.incremental.transactions import payments_table
@@ -149,3 +150,14 @@ def test_new_gold_rows_are_shuffled_only_into_their_partitions(
     replay([landed], "ingested_at", lambda rows: maintain_gold(rows, merchants, table))
     assert sorted(row.amount for row in table.read().collect()) == [1] + [100] * 49
     assert shuffled == [4]
+
+
+def test_plain_words_get_their_title_case_without_unicode_rules(spark, monkeypatch):
+    plain = [f"{chr(code)}aB{chr(code)}cD" for code in range(128) if code != 32] + ["", " sUCCESS "]
+    others = [None, "new  dELHI", "élanPUR", "ǆa", "ßa", "ΟΔΟΣ"]
+    texts = spark.createDataFrame([(text,) for text in plain + others], "text string")
+    expected = texts.select(F.initcap(F.trim("text"))).collect()
+    assert texts.select(title_case("text")).collect() == expected
+
+    monkeypatch.setattr(F, "initcap", lambda _: F.lit("by Unicode rules"))
+    assert texts.select(title_case("text")).collect()[: len(plain)] == expected[: len(plain)]
