@@ -1,6 +1,7 @@
 """What the jobs broadcast, shuffle and give to one task. All rows are made up for the tests."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tallyhouse.finance.disputes import review_yield
@@ -8,6 +9,7 @@ from tallyhouse.functions.text import title_case
 from tallyhouse.incremental.derived import read_merchant_totals
 from tallyhouse.incremental.ledger import Ledger
 from tallyhouse.incremental.transactions import payments_table
+from tallyhouse.jobs.publish import publish_marts
 from tallyhouse.models.anomalies import anomaly_scores
 from tallyhouse.operators.skew import HOT_KEY_ROWS
 from tallyhouse.plans.marts import all_marts
@@ -152,6 +154,32 @@ def test_new_gold_rows_are_shuffled_only_into_their_partitions(
     assert shuffled == [4]
 
 
+@pytest.fixture
+def tasks_of_writes(spark, monkeypatch):
+    """Calls a job at some bytes per task, and tells the scan tasks that ``rows`` get in a write."""
+
+    def run(job, rows, task_bytes: str, method: str) -> int:
+        write, tasks = getattr(DataFrameWriter, method), []
+
+        def recording_write(writer, *arguments, **options):
+            tasks.append(rows.select("*").rdd.getNumPartitions())
+            write(writer, *arguments, **options)
+
+        with monkeypatch.context() as patch:
+            patch.setattr(DataFrameWriter, method, recording_write)
+            with temporary_settings(spark, {"spark.tallyhouse.taskBytes": task_bytes}):
+                job()
+        assert rows.select("*").rdd.getNumPartitions() == 1
+        return min(tasks)
+
+    return run
+
+
+def test_marts_are_built_in_bounded_tasks(spark, tmp_path, gold, tasks_of_writes):
+    warehouse = Warehouse(spark, str(tmp_path))
+    assert tasks_of_writes(lambda: publish_marts(gold, warehouse), gold, "4k", "save") > 2
+
+
 def test_plain_words_get_their_title_case_without_unicode_rules(spark, monkeypatch):
     plain = [f"{chr(code)}aB{chr(code)}cD" for code in range(128) if code != 32] + ["", " sUCCESS "]
     others = [None, "new  dELHI", "élanPUR", "ǆa", "ßa", "ΟΔΟΣ"]
