@@ -180,6 +180,23 @@ def test_marts_are_built_in_bounded_tasks(spark, tmp_path, gold, tasks_of_writes
     assert tasks_of_writes(lambda: publish_marts(gold, warehouse), gold, "4k", "save") > 2
 
 
+def test_a_larger_gold_table_gets_more_shuffle_partitions(spark, tmp_path, gold):
+    partitions = []
+
+    class Recording(Warehouse):
+        def replace(self, layer, table, rows):
+            partitions.append(gold.repartition("customer_id").rdd.getNumPartitions())
+            return rows
+
+    settings = {
+        "spark.tallyhouse.taskBytes": "1k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1",
+    }
+    with temporary_settings(spark, settings | {"spark.sql.shuffle.partitions": "1"}):
+        publish_marts(gold, Recording(spark, str(tmp_path)), DEFAULT_RULES)
+    assert min(partitions) > 1
+
+
 def test_plain_words_get_their_title_case_without_unicode_rules(spark, monkeypatch):
     plain = [f"{chr(code)}aB{chr(code)}cD" for code in range(128) if code != 32] + ["", " sUCCESS "]
     others = [None, "new  dELHI", "élanPUR", "ǆa", "ßa", "ΟΔΟΣ"]
