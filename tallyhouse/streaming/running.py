@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.operators.batching import range_filters
+from tallyhouse.operators.sizing import bounded_tasks, source_bytes, task_bytes
 from tallyhouse.session import temporary_settings
 from tallyhouse.sources.scratch import scratch_folder, scratch_scope
 
@@ -14,6 +15,8 @@ StreamJob = Callable[..., DataStreamWriter | Sequence[DataStreamWriter]]
 _PARTITIONS = "spark.sql.shuffle.partitions"
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Each partition of the state has buffers of its own, so there are fewer of them than of tasks.
+_TASKS_PER_STATE = 2
 
 
 def stream_settings(spark: SparkSession, state_partitions: int | None = None) -> dict[str, str]:
@@ -60,15 +63,18 @@ def replay(tables: Sequence[DataFrame], order_by: str, job: StreamJob, batches:
 
     ``job`` receives one stream per table. Each range is delivered as Parquet files to the
     streams' inboxes. The job is then started from its checkpoint and stopped when it has caught
-    up, just as a scheduled run would be.
+    up, just as a scheduled run would be. Larger ranges get more tasks and state partitions.
     """
     spark = tables[0].sparkSession
-    with scratch_scope(spark):
+    tasks = sum(map(source_bytes, tables)) // batches // task_bytes(spark)
+    partitions = max(int(stream_settings(spark)[_PARTITIONS]), tasks // _TASKS_PER_STATE)
+    with scratch_scope(spark), bounded_tasks(*tables):
         inboxes = {scratch_folder(spark, "inbox"): table for table in tables}
         writers = job(
             *(spark.readStream.schema(table.schema).parquet(box) for box, table in inboxes.items())
         )
+        writers = writers if isinstance(writers, Sequence) else [writers]
         for in_batch in range_filters(tables[0], order_by, batches):
             for inbox, table in inboxes.items():
                 table.where(in_batch).write.parquet(inbox, mode="append")
-            drain(spark, *(writers if isinstance(writers, Sequence) else [writers]))
+            drain(spark, *writers, state_partitions=partitions)

@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tallyhouse.operators.sizing import FIRST_PARTITIONS, PARTITIONS
+from tallyhouse.session import temporary_settings
 from tallyhouse.sources.numbered import GrowingTable
 
 _SETTLED = "_is_settled"
@@ -16,7 +18,16 @@ def for_each_batch(
     stream: DataFrame, folder: str, handle: Callable[[DataFrame, int], None], mode: str = "append"
 ) -> DataStreamWriter:
     """Pass each batch and its number to ``handle``, with a checkpoint in the output ``folder``."""
-    writer = stream.writeStream.outputMode(mode).foreachBatch(handle)
+
+    def handle_in_bounded_tasks(batch: DataFrame, batch_id: int) -> None:
+        # A stream with state runs without adaptive execution, and would shuffle a batch of any
+        # size into as few partitions as its state has.
+        settings = batch.sparkSession.conf
+        partitions = settings.get(FIRST_PARTITIONS, None) or settings.get(PARTITIONS)
+        with temporary_settings(batch.sparkSession, {PARTITIONS: partitions}):
+            handle(batch, batch_id)
+
+    writer = stream.writeStream.outputMode(mode).foreachBatch(handle_in_bounded_tasks)
     return writer.option("checkpointLocation", f"{folder}/checkpoint")
 
 

@@ -19,8 +19,10 @@ from tallyhouse.session import temporary_settings
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.versioned import VersionedTable
 from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.streaming.events import timely_events
 from tallyhouse.streaming.layers import maintain_gold
 from tallyhouse.streaming.running import replay
+from tallyhouse.streaming.sinks import for_each_batch
 from tests.comparing import sorted_tuples
 from tests.rows import at, frame, gold_frame, merchant, payment
 
@@ -197,6 +199,23 @@ def test_a_larger_gold_table_gets_more_shuffle_partitions(spark, tmp_path, gold)
     assert min(partitions) > 1
 
 
+def test_a_larger_backfill_gets_more_partitions(spark, tmp_path):
+    landed = materialize(frame(spark, "raw_transactions", [payment("t1")]).coalesce(1))
+    partitions = []
+
+    def job(stream):
+        def handle(batch, _):
+            totals = batch.groupBy("customer_id").count()
+            partitions.append(len(totals.rdd.glom().collect()))
+
+        return for_each_batch(timely_events(stream), str(tmp_path), handle)
+
+    settings = {"spark.tallyhouse.taskBytes": "512", "spark.sql.shuffle.partitions": "1"}
+    with temporary_settings(spark, settings):
+        replay([landed], "ingested_at", job, batches=1)
+    assert 1 < len(list(tmp_path.glob("checkpoint/state/0/[0-9]*"))) < partitions[0]
+
+
 def test_plain_words_get_their_title_case_without_unicode_rules(spark, monkeypatch):
     plain = [f"{chr(code)}aB{chr(code)}cD" for code in range(128) if code != 32] + ["", " sUCCESS "]
     others = [None, "new  dELHI", "élanPUR", "ǆa", "ßa", "ΟΔΟΣ"]
