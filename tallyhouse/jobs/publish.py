@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.money import sum_of_totals
 from tallyhouse.jobs.together import for_each_table
 from tallyhouse.operators.shaping import union_all
-from tallyhouse.operators.sizing import bounded_tasks
+from tallyhouse.operators.sizing import bounded_tasks, source_bytes
 from tallyhouse.plans.marts import all_marts
 from tallyhouse.rules import CleansingRules
 from tallyhouse.schemas import MARTS
@@ -64,7 +64,8 @@ def export_marts(
     Marts that disagree on the number of transactions, as when one is left from an earlier
     refresh, would give a dashboard that contradicts itself, so that is an error.
     """
-    for_each_table(spark, MARTS, lambda name: write_csv(marts[name], f"{folder}/{name}"))
+    with bounded_tasks(max(marts.values(), key=source_bytes)):
+        for_each_table(spark, MARTS, lambda name: write_csv(marts[name], f"{folder}/{name}"))
     exported = read_exported_marts(spark, folder)
     totals = dict(control_totals(exported).select("mart_name", "transactions").collect())
     if len(set(totals.values())) > 1:

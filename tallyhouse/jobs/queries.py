@@ -13,6 +13,7 @@ from tallyhouse.jobs.publish import export_marts, publish_marts
 from tallyhouse.jobs.refresh import FullRefresh
 from tallyhouse.jobs.stages import STAGES, categories_by_table, run_stage
 from tallyhouse.operators.shaping import union_all
+from tallyhouse.operators.sizing import bounded_tasks
 from tallyhouse.plans import silver
 from tallyhouse.plans.inputs import load_enriched_payments, load_merchants
 from tallyhouse.plans.marts import all_marts
@@ -121,5 +122,7 @@ def dashboard_from_marts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the five marts as CSV and return the merchants mart as it is read back."""
-    marts = all_marts(materialize(load_enriched_payments(spark, data_dir)), DEFAULT_RULES)
+    gold = load_enriched_payments(spark, data_dir)
+    with bounded_tasks(gold):
+        marts = all_marts(materialize(gold), DEFAULT_RULES)
     return export_marts(spark, marts, scratch_folder(spark, "dashboard"))["merchants_mart"]

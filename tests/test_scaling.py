@@ -9,7 +9,7 @@ from tallyhouse.functions.text import title_case
 from tallyhouse.incremental.derived import read_merchant_totals
 from tallyhouse.incremental.ledger import Ledger
 from tallyhouse.incremental.transactions import payments_table
-from tallyhouse.jobs.publish import publish_marts
+from tallyhouse.jobs.publish import export_marts, publish_marts
 from tallyhouse.models.anomalies import anomaly_scores
 from tallyhouse.operators.skew import HOT_KEY_ROWS
 from tallyhouse.plans.marts import all_marts
@@ -216,6 +216,11 @@ def test_a_larger_backfill_gets_more_partitions(spark, tmp_path):
     assert 1 < len(list(tmp_path.glob("checkpoint/state/0/[0-9]*"))) < partitions[0]
 
 
+def test_marts_are_exported_in_bounded_tasks(spark, tmp_path, gold, tasks_of_writes):
+    marts = all_marts(gold, DEFAULT_RULES)
+    assert tasks_of_writes(lambda: export_marts(spark, marts, str(tmp_path)), gold, "4k", "csv") > 2
+
+
 def test_plain_words_get_their_title_case_without_unicode_rules(spark, monkeypatch):
     plain = [f"{chr(code)}aB{chr(code)}cD" for code in range(128) if code != 32] + ["", " sUCCESS "]
     others = [None, "new  dELHI", "élanPUR", "ǆa", "ßa", "ΟΔΟΣ"]
