@@ -6,12 +6,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
+from tallyhouse.operators.sizing import bounded_tasks
+from tallyhouse.sources.scratch import materialize
+
 
 def profile_columns(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per column with its missing, distinct, blank and padded values and greatest length.
 
     One scan and one large shuffle serve all columns: values are counted first, and every
     statistic is taken from those counts. In a number column, NaN counts as missing.
+    The profile is computed at once, in tasks that each hold a bounded number of values.
     """
     numbers = [name for name in columns if table.schema[name].dataType == DoubleType()]
 
@@ -35,7 +39,7 @@ def profile_columns(table: DataFrame, columns: Sequence[str]) -> DataFrame:
         return F.when(~F.col("column_name").isin(numbers), statistic)
 
     value, trimmed = F.col("value"), F.trim("value")
-    return counts.groupBy("column_name").agg(
+    profile = counts.groupBy("column_name").agg(
         F.sum("count").alias("row_count"),
         rows_where(value.isNull()).alias("null_count"),
         F.count(value).alias("distinct_count"),
@@ -43,3 +47,5 @@ def profile_columns(table: DataFrame, columns: Sequence[str]) -> DataFrame:
         for_text(rows_where((trimmed != "") & (trimmed != value))).alias("padded_count"),
         for_text(F.max(F.char_length(value))).alias("max_length"),
     )
+    with bounded_tasks(table):
+        return materialize(profile)

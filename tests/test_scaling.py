@@ -14,6 +14,7 @@ from tallyhouse.models.anomalies import anomaly_scores
 from tallyhouse.operators.skew import HOT_KEY_ROWS
 from tallyhouse.plans.marts import all_marts
 from tallyhouse.plans.silver import clean_merchants, clean_transactions
+from tallyhouse.quality.profile import profile_columns
 from tallyhouse.rules import DEFAULT_RULES
 from tallyhouse.session import temporary_settings
 from tallyhouse.sources.scratch import materialize
@@ -221,6 +222,14 @@ def test_marts_are_exported_in_bounded_tasks(spark, tmp_path, gold, tasks_of_wri
     assert tasks_of_writes(lambda: export_marts(spark, marts, str(tmp_path)), gold, "4k", "csv") > 2
 
 
+def test_columns_are_profiled_in_bounded_tasks(gold, tasks_of_writes):
+    def profile():
+        [row] = profile_columns(gold, ["transaction_id"]).collect()
+        assert tuple(row) == ("transaction_id", 200, 1, 199, 0, 0, 4)
+
+    assert tasks_of_writes(profile, gold, "4k", "parquet") > 2
+
+
 def test_plain_words_get_their_title_case_without_unicode_rules(spark, monkeypatch):
     plain = [f"{chr(code)}aB{chr(code)}cD" for code in range(128) if code != 32] + ["", " sUCCESS "]
     others = [None, "new  dELHI", "élanPUR", "ǆa", "ßa", "ΟΔΟΣ"]
