@@ -230,6 +230,15 @@ def test_columns_are_profiled_in_bounded_tasks(gold, tasks_of_writes):
     assert tasks_of_writes(profile, gold, "4k", "parquet") > 2
 
 
+def test_a_table_is_not_rewritten_for_a_small_share_of_changes(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), ["id"], max_superseded=2)
+    table.create(spark.range(100))
+    for changes, is_rewritten in ((10, False), (30, True)):
+        table.put(spark.range(changes))
+        assert any("/compacted/" in folder for folder in table.layers_in_use()) == is_rewritten
+        assert table.read().count() == 100
+
+
 def test_plain_words_get_their_title_case_without_unicode_rules(spark, monkeypatch):
     plain = [f"{chr(code)}aB{chr(code)}cD" for code in range(128) if code != 32] + ["", " sUCCESS "]
     others = [None, "new  dELHI", "élanPUR", "ǆa", "ßa", "ΟΔΟΣ"]
