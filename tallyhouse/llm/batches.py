@@ -1,6 +1,7 @@
 """Working on Arrow batches as flat NumPy arrays, a bounded number of bytes at a time."""
 
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -8,23 +9,36 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from tallyhouse.llm.workers import release_freed_memory, working_for
 from tallyhouse.shipping import ship_library
 
 Batches = Iterable[pa.RecordBatch]
 
 _WORKING_BYTES = 2 << 20
 _ROW_BYTES = 512
+# The positions and hashes of a text's words take up to fifty times as much as the text.
+_PORTION_BYTES = 512 << 10
 
 
 def map_batches(
     rows: DataFrame, task: Callable[[Batches], Batches], schema: StructType | str
 ) -> DataFrame:
-    """``mapInArrow`` for a ``task`` that uses modules of this library."""
+    """``mapInArrow`` for a ``task`` of this library. Tasks of one module share their caches."""
     ship_library(rows.sparkSession)
-    return rows.mapInArrow(task, schema)
+    return rows.mapInArrow(partial(_run_task, task), schema)
 
 
-def in_portions(batches: Batches, *columns: str, limit: int = _WORKING_BYTES) -> Batches:
+def _run_task(task: Callable[[Batches], Batches], batches: Batches) -> Batches:
+    def releasing() -> Batches:
+        for batch in batches:
+            yield batch
+            release_freed_memory()
+
+    with working_for(getattr(task, "func", task).__module__):
+        yield from task(releasing())
+
+
+def in_portions(batches: Batches, *columns: str, limit: int = _PORTION_BYTES) -> Batches:
     """Slice batches so that ``columns`` hold at most ``limit`` bytes, or else one row."""
     for batch in batches:
         sizes = sum(pc.binary_length(batch[name]).fill_null(0).to_numpy() for name in columns)

@@ -6,7 +6,6 @@ from the worker's cache. The ids are those that the library gives for the whole
 whose rules are not known to allow such cuts is given whole texts.
 """
 
-import functools
 import hashlib
 import json
 import os
@@ -22,6 +21,7 @@ from tokenizers import Tokenizer
 
 from tallyhouse.llm.batches import binary_array, bounds_of, byte_view, joined_ranges
 from tallyhouse.llm.hashing import FingerprintIndex, fingerprints
+from tallyhouse.llm.workers import worker_cache
 
 TOKEN_ID = np.dtype("<u4")
 
@@ -67,9 +67,9 @@ def tokenizer_path(name: str, folder: str | None = None) -> Path:
     return Path(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-@functools.lru_cache(maxsize=1)
+@worker_cache
 def worker_encoder(file: TokenizerFile) -> "CachingEncoder":
-    """This process's encoder for ``file``. Its cache serves all tasks that the process runs."""
+    """This process's encoder for ``file``. Its cache serves all of an operator's tasks there."""
     library = _SentencePiece if file.suffix == ".model" else _Tokenizers
     return CachingEncoder(library(file.content))
 
