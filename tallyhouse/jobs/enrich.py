@@ -11,6 +11,8 @@ from tallyhouse.plans.gold import enrich_transactions
 from tallyhouse.sources.warehouse import Warehouse
 
 GOLD_TABLE = "gold_enriched_transactions"
+# The join shuffles whole rows of tightly packed tables. Partitions that stay small are merged.
+_JOIN_EXPANSION = 12
 
 
 def enrich(
@@ -28,7 +30,7 @@ def enrich(
     rows = enrich_transactions(transactions, merchants, run_time)
     if partition_by:
         rows = rows.hint("rebalance", *partition_by)
-    with bounded_tasks(transactions, merchants):
+    with bounded_tasks(transactions, merchants, expansion=_JOIN_EXPANSION):
         stored = warehouse.replace("gold", GOLD_TABLE, rows, partition_by)
     return stored.agg(
         F.lit(GOLD_TABLE).alias("table_name"),

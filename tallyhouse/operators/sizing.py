@@ -10,7 +10,13 @@ from tallyhouse.session import temporary_settings
 TASK_BYTES = "spark.tallyhouse.taskBytes"
 PARTITIONS = "spark.sql.shuffle.partitions"
 FIRST_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
-_SIZES = ("spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes")
+_SIZES = (
+    "spark.sql.files.maxPartitionBytes",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes",
+)
+_SKEW_FACTOR = "spark.sql.adaptive.skewJoin.skewedPartitionFactor"
+_MAX_SKEW = 1.5
 
 
 def task_bytes(spark: SparkSession) -> int:
@@ -26,18 +32,21 @@ def source_bytes(rows: DataFrame) -> int:
 
 
 @contextmanager
-def bounded_tasks(*inputs: DataFrame) -> Iterator[None]:
+def bounded_tasks(*inputs: DataFrame, expansion: int = 2) -> Iterator[None]:
     """Within a block, give larger ``inputs`` more tasks instead of larger ones.
 
     Spark sizes tasks by compressed bytes, and payments take over ten times as much in a sort or
-    a hash table. Settings of the session that already make tasks smaller are kept.
+    a hash table. So a join also divides the partition of a hot key long before Spark would by
+    itself. Settings of the session that already make tasks smaller are kept.
+
+    ``expansion`` is how many times larger the inputs are in a shuffle than in their files.
     """
     spark = inputs[0].sparkSession
     limit = task_bytes(spark)
     settings = {key: min(limit, _as_bytes(spark, spark.conf.get(key))) for key in _SIZES}
+    settings[_SKEW_FACTOR] = min(_MAX_SKEW, float(spark.conf.get(_SKEW_FACTOR)))
     partitions = spark.conf.get(FIRST_PARTITIONS, None) or spark.conf.get(PARTITIONS)
-    # Shuffled rows are at least twice as large as stored ones.
-    if (needed := 2 * sum(map(source_bytes, inputs)) // limit) > int(partitions):
+    if (needed := expansion * sum(map(source_bytes, inputs)) // limit) > int(partitions):
         settings[FIRST_PARTITIONS] = needed
     with temporary_settings(spark, {key: str(value) for key, value in settings.items()}):
         yield

@@ -9,6 +9,7 @@ from tallyhouse.functions.text import title_case
 from tallyhouse.incremental.derived import read_merchant_totals
 from tallyhouse.incremental.ledger import Ledger
 from tallyhouse.incremental.transactions import payments_table
+from tallyhouse.jobs.enrich import GOLD_TABLE, enrich
 from tallyhouse.jobs.publish import export_marts, publish_marts
 from tallyhouse.models.anomalies import anomaly_scores
 from tallyhouse.operators.skew import HOT_KEY_ROWS
@@ -200,6 +201,26 @@ def test_a_larger_gold_table_gets_more_shuffle_partitions(spark, tmp_path, gold)
     assert min(partitions) > 1
 
 
+def test_a_dominant_merchants_payments_are_enriched_by_several_tasks(spark, tmp_path, as_if_large):
+    one = materialize(clean_transactions(frame(spark, "raw_transactions", [payment("t")])))
+    ids = {
+        "transaction_id": F.expr("md5(string(id))"),
+        "merchant_id": F.expr("concat('m', if(id % 3 = 0, 0, id))"),
+    }
+    copies = spark.range(6000, numPartitions=12).crossJoin(F.broadcast(one))
+    payments = materialize(copies.withColumns(ids).drop("id"))
+    merchants = materialize(clean_merchants(frame(spark, "raw_merchants", [merchant("m0")])))
+    warehouse = Warehouse(spark, str(tmp_path))
+    with temporary_settings(spark, {"spark.tallyhouse.taskBytes": "48k"}):
+        enrich(payments, merchants, warehouse)
+
+    stored = warehouse.read("gold", GOLD_TABLE)
+    dominant = stored.where(F.col("merchant_name") == merchants.first().merchant_name)
+    per_task = [count for _, count in dominant.groupBy(F.input_file_name()).count().collect()]
+    assert (stored.count(), sum(per_task)) == (6000, 2000)
+    assert max(per_task) <= 1200
+
+
 def test_a_larger_backfill_gets_more_partitions(spark, tmp_path):
     landed = materialize(frame(spark, "raw_transactions", [payment("t1")]).coalesce(1))
     partitions = []
