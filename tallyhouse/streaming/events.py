@@ -5,7 +5,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.times import DAY, seconds_between
+from tallyhouse.functions.times import DAY, HOUR, period_number, seconds_between
 from tallyhouse.operators.dedup import drop_nearby_copies
 from tallyhouse.plans.silver import valid_copies
 from tallyhouse.rules import DEFAULT_RULES, CleansingRules
@@ -27,7 +27,22 @@ def timely_events(landed: DataFrame, rules: CleansingRules = DEFAULT_RULES) -> D
     )
     timely = drop_nearby_copies(copies).where("is_timely").drop("is_timely")
     # One second more, because Spark counts a row that lies exactly on the watermark as late.
-    return timely.withWatermark("transaction_timestamp", f"{MAX_DELAY + 1} seconds").distinct()
+    return _distinct(timely.withWatermark("transaction_timestamp", f"{MAX_DELAY + 1} seconds"))
+
+
+def _distinct(events: DataFrame) -> DataFrame:
+    """Each event once. The state holds its time and id, and a 64-bit hash of all its columns.
+
+    So the hash has to tell apart only the copies of one id at one time, and columns that the job
+    does not use are not shuffled.
+    """
+    # Nulls leave a hash as it is, so their places are hashed too.
+    content = F.xxhash64(*events.columns, *map(F.isnull, events.columns))
+    # The state is sorted by key. With the hour first, events that land together lie together.
+    hour = period_number("transaction_timestamp", HOUR)
+    keyed = events.withColumns({"_hour": hour, "_content": content})
+    key = ["_hour", "transaction_timestamp", "_content", "transaction_id"]
+    return keyed.dropDuplicates(key).select(events.columns)
 
 
 def horizon(seen: DataFrame, second: Column) -> Column:

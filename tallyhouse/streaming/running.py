@@ -14,6 +14,7 @@ StreamJob = Callable[..., DataStreamWriter | Sequence[DataStreamWriter]]
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
 _STATE_STORE = "spark.sql.streaming.stateStore"
+_CHANGELOG = f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 # Each partition of the state has buffers of its own, so there are fewer of them than of tasks.
 _TASKS_PER_STATE = 2
@@ -32,7 +33,7 @@ def stream_settings(spark: SparkSession, state_partitions: int | None = None) ->
     preferred = {
         # A day of events need not fit on the heap.
         f"{_STATE_STORE}.providerClass": _ROCKSDB,
-        f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+        _CHANGELOG: "true",
         f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
         # No job waits for the watermark to emit a row, so a batch without data has no use.
         "spark.sql.streaming.noDataMicroBatches.enabled": "false",
@@ -68,7 +69,9 @@ def replay(tables: Sequence[DataFrame], order_by: str, job: StreamJob, batches:
     spark = tables[0].sparkSession
     tasks = sum(map(source_bytes, tables)) // batches // task_bytes(spark)
     partitions = max(int(stream_settings(spark)[_PARTITIONS]), tasks // _TASKS_PER_STATE)
-    with scratch_scope(spark), bounded_tasks(*tables):
+    # A restart repeats every logged change of the state, so large ranges store snapshots instead.
+    checkpoints = {_CHANGELOG: spark.conf.get(_CHANGELOG, "false")} if tasks else {}
+    with scratch_scope(spark), bounded_tasks(*tables), temporary_settings(spark, checkpoints):
         inboxes = {scratch_folder(spark, "inbox"): table for table in tables}
         writers = job(
             *(spark.readStream.schema(table.schema).parquet(box) for box, table in inboxes.items())

@@ -8,7 +8,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from tallyhouse.incremental.transactions import payments_table
 from tallyhouse.plans.inputs import load_merchants
 from tallyhouse.schemas import LANDED_TABLES
+from tallyhouse.session import temporary_settings
 from tallyhouse.sources.landing import read_landed
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.versioned import VersionedTable
 from tallyhouse.streaming import layers, pending, sessions, streaks, windows
 from tallyhouse.streaming.events import timely_events
@@ -192,3 +194,32 @@ def test_settling_tables_do_not_depend_on_the_batches(spark, tmp_path, awkward_d
     }
     for name, rows in results.items():
         assert_matches_definition(rows, awkward_dir, name)
+
+
+def test_the_state_is_narrow_and_still_tells_conflicting_copies_apart(spark, tmp_path, inbox):
+    table = VersionedTable(spark, str(tmp_path / "health"), windows.METHOD_WINDOW_KEYS)
+    writer = windows.maintain_method_health(timely_events(inbox.stream), table)
+    parties = [{"customer_id": "x", "merchant_id": None}, {"customer_id": None, "merchant_id": "x"}]
+    copies = [payment(name, **some) for name in ("t1", None) for some in (*parties, {"amount": 2.0})]
+    for batch in (copies[:4], copies):
+        inbox.deliver(*batch)
+        drain(spark, writer, state_partitions=1)
+
+    assert [row.payments for row in table.read().collect()] == [6] * 4
+    state = spark.read.format("statestore").load(f"{table.folder}/checkpoint", operatorId=1)
+    assert len(state.select("key.*").columns) == 4
+
+
+def test_a_large_backfill_leaves_no_state_changes_to_repeat(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), windows.METHOD_WINDOW_KEYS)
+    payments = [payment("t1"), payment("t1", ingested_at=at(hours=9))]
+    landed = materialize(frame(spark, "raw_transactions", payments).coalesce(1))
+
+    def job(stream):
+        return windows.maintain_method_health(timely_events(stream), table)
+
+    settings = {"spark.tallyhouse.taskBytes": "1k", "spark.sql.shuffle.partitions": "1"}
+    with temporary_settings(spark, settings):
+        replay([landed], "ingested_at", job, batches=2)
+    assert [row.payments for row in table.read().collect()] == [1] * 4
+    assert not list(tmp_path.rglob("*.changelog"))
